@@ -425,3 +425,45 @@ def sheet_driver_standings(spark: SparkSession, base: str) -> DataFrame:
     entries = loader.entries_from_facts(quali, race)
     return conform(loader.sheet_driver_standings(entries),
                    "year int, driver_id string, constructor_id string, total_points bigint, races bigint")
+
+
+# --- streaming -------------------------------------------------------------
+
+def stream_final_positions(spark: SparkSession, base: str) -> DataFrame:
+    """Each driver's final per session, kept by a stream over the position feed."""
+    from pitwall.streaming.positions import run_final_positions
+    out = run_final_positions(spark, base, work_dir(spark, "stream-finals"))
+    return conform(out, "session_key string, driver_number int, position int, last_seq bigint, "
+                        "first_seq bigint, samples bigint")
+
+
+def stream_sample_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Samples and drivers per session and minute, kept by a stream."""
+    from pitwall.streaming.positions import run_sample_rate
+    out = run_sample_rate(spark, base, work_dir(spark, "stream-rate"))
+    return conform(out, "session_key string, window_start timestamp, samples bigint, drivers bigint")
+
+
+def stream_late_arrivals_watermarked(spark: SparkSession, base: str) -> DataFrame:
+    """Per-minute counts that close after a two-minute allowance; later samples are diverted."""
+    from pitwall.streaming.positions import run_late_arrival_windows
+    out = run_late_arrival_windows(spark, base, work_dir(spark, "stream-late"))
+    return conform(out, "session_key string, window_start timestamp, samples bigint, diverted bigint, "
+                        "closed boolean")
+
+
+def incremental_sheet_load(spark: SparkSession, base: str) -> DataFrame:
+    """Sheet files loaded as they land, each line once, resumable."""
+    from pitwall.streaming.sheets import run_incremental_load
+    out = run_incremental_load(spark, base, _sheets(spark, base), work_dir(spark, "stream-sheets"))
+    return conform(out, "session string, year int, track_code string, driver_code string, "
+                        "constructor_code string, position string, starting_grid int, file_name string, "
+                        "line_no int")
+
+
+def stream_race_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Race documents kept current while all four feeds stream in."""
+    from pitwall.streaming.documents import run_document_stream
+    out = run_document_stream(spark, base, work_dir(spark, "stream-documents"))
+    return conform(out, "year int, race_id int, meeting_key string, circuit_key string, date string, "
+                        "quali_positions string, race_positions string")

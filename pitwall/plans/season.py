@@ -109,13 +109,14 @@ def season_meetings(feed_meetings: DataFrame) -> DataFrame:
 
 
 def classified_slots(feed_meetings: DataFrame, feed_sessions: DataFrame, feed_drivers: DataFrame,
-                     position_samples: DataFrame, meetings: DataFrame | None = None,
-                     driver_ids: DataFrame | None = None) -> DataFrame:
+                     position_samples: DataFrame | None, meetings: DataFrame | None = None,
+                     driver_ids: DataFrame | None = None, finals: DataFrame | None = None) -> DataFrame:
     """One row per held place: ``year, race_id, kind, place, driver_id, constructor_id``.
 
     Finals are computed for every session first (a partial aggregate over the
     largest table, no shuffle of raw samples), then joined to the chosen
-    sessions, which are small.
+    sessions, which are small. Precomputed ``finals`` (``session_key,
+    driver_number, final, first_seq``), such as a stream keeps, skip that step.
     """
     if meetings is None:
         meetings = season_meetings(feed_meetings)
@@ -123,7 +124,8 @@ def classified_slots(feed_meetings: DataFrame, feed_sessions: DataFrame, feed_dr
         driver_ids = driver_constructor_ids(feed_drivers)
     chosen = chosen_sessions_long(pick_sessions(feed_meetings, feed_sessions)) \
         .where(F.col("session_key").isNotNull())
-    finals = final_positions(position_samples)
+    if finals is None:
+        finals = final_positions(position_samples)
     located = finals.join(chosen, "session_key", "inner") \
         .join(meetings.select("meeting_key", "year", "race_id"), "meeting_key", "inner")
     with_team = located.join(
@@ -136,7 +138,7 @@ def classified_slots(feed_meetings: DataFrame, feed_sessions: DataFrame, feed_dr
 
 
 def race_documents(feed_meetings: DataFrame, feed_sessions: DataFrame, feed_drivers: DataFrame,
-                   position_samples: DataFrame) -> DataFrame:
+                   position_samples: DataFrame | None, finals: DataFrame | None = None) -> DataFrame:
     """One document per (year, meeting): both classifications as compact JSON.
 
     Every meeting gets a document; a missing session or classification is
@@ -144,7 +146,7 @@ def race_documents(feed_meetings: DataFrame, feed_sessions: DataFrame, feed_driv
     """
     meetings = season_meetings(feed_meetings)
     slots = classified_slots(feed_meetings, feed_sessions, feed_drivers, position_samples,
-                             meetings=meetings)
+                             meetings=meetings, finals=finals)
     slots = slots.withColumn("element", F.struct("driver_id", "constructor_id"))
     packed = pack_places(slots, ["year", "race_id", "kind"])
     wide = packed.groupBy("year", "race_id").agg(
