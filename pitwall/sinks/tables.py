@@ -24,9 +24,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a stored table exists with at least one data file (an empty or
+    missing folder is an empty table)."""
+    if not path_exists(spark, path):
+        return False
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.getFileStatus(hpath).isDirectory():
+        return True
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        name = files.next().getPath().getName()
+        if not name.startswith(("_", ".")):
+            return True
+    return False
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
     """The stored table, or an empty one of the given schema when none exists."""
-    if path_exists(spark, path):
+    if has_data(spark, path):
         return spark.read.parquet(path)
     struct = T.DataType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame([], struct)
@@ -40,7 +58,7 @@ def append_with_ids(spark: SparkSession, rows: DataFrame, target: str, file_col:
     in both take consecutive ids. An empty load stores nothing. Returns the
     appended rows as written.
     """
-    if path_exists(spark, target):
+    if has_data(spark, target):
         stored_max = spark.read.parquet(target).agg(F.max(id_col)).head()[0] or 0
     else:
         stored_max = 0
@@ -67,7 +85,7 @@ def insert_new_keys(spark: SparkSession, rows: DataFrame, target: str, keys: Seq
         batch = rows.groupBy(*keys).agg(F.min_by(F.struct(*others), order).alias("_r")) \
             .select(*keys, *[F.col("_r")[c].alias(c) for c in others])
     batch = batch.select(*rows.columns)
-    if path_exists(spark, target):
+    if has_data(spark, target):
         stored = spark.read.parquet(target).select(*keys)
         batch = batch.join(stored, list(keys), "left_anti")
     # Materialise the new rows before writing into the folder the anti-join reads.
