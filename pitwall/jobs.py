@@ -467,3 +467,12 @@ def stream_race_documents(spark: SparkSession, base: str) -> DataFrame:
     out = run_document_stream(spark, base, work_dir(spark, "stream-documents"))
     return conform(out, "year int, race_id int, meeting_key string, circuit_key string, date string, "
                         "quali_positions string, race_positions string")
+
+
+def race_finish_model(spark: SparkSession, base: str) -> DataFrame:
+    """Predicted race finish for every aligned driver, trained on most races."""
+    from pitwall.plans.model import race_finish_model as fit_and_predict
+    return conform(fit_and_predict(_season(spark, base)),
+                   "year int, race_id int, driver_id int, quali_position double, driver_form double, "
+                   "team_form double, races_before double, field double, predicted_finish double, "
+                   "race_position double, held_out boolean")
