@@ -40,15 +40,17 @@ def kept_finals(finals: DataFrame) -> DataFrame:
     return finals.where(F.col("final").isNotNull() & (F.col("final") >= 1))
 
 
-def resolve_clashes(finals: DataFrame, group: Sequence[str], element: Column | None = None) -> DataFrame:
+def resolve_clashes(finals: DataFrame, group: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     """One row per (group, place): the claimant whose first sample came latest.
 
-    ``finals`` needs ``final``, ``first_seq`` and ``driver_number``; ``element``
-    is the value kept for the winner (default: the driver number).
+    ``finals`` needs ``final``, ``first_seq`` and ``driver_number``; the
+    winner's ``driver_number`` becomes ``element``, and each ``carry`` column
+    is taken from the same winner. One ``max_by`` per column keeps every
+    buffer fixed-width, so the aggregation stays hash-based.
     """
-    value = element if element is not None else F.col("driver_number")
     return kept_finals(finals).groupBy(*group, F.col("final").alias("place")).agg(
-        F.max_by(value, F.col("first_seq")).alias("element"))
+        F.max_by("driver_number", "first_seq").alias("element"),
+        *[F.max_by(c, "first_seq").alias(c) for c in carry])
 
 
 def pack_places(placed: DataFrame, group: Sequence[str], place: str = "place",

@@ -89,8 +89,7 @@ def driver_constructor_ids(feed_drivers: DataFrame, constructors: DataFrame | No
     constructor id (null when the name is null, empty or unknown)."""
     if constructors is None:
         constructors = season_constructors(feed_drivers)
-    last = feed_drivers.where(F.col("driver_number").isNotNull()).groupBy("year", "driver_number") \
-        .agg(F.max_by("team_name", "seq").alias("team_name"))
+    last = season_drivers(feed_drivers).select("year", F.col("driver_id").alias("driver_number"), "team_name")
     ids = constructors.select("year", F.col("constructor_name").alias("team_name"), "constructor_id")
     return last.join(ids, ["year", "team_name"], "left") \
         .select("year", "driver_number", "team_name", "constructor_id")
@@ -130,11 +129,9 @@ def classified_slots(feed_meetings: DataFrame, feed_sessions: DataFrame, feed_dr
         .join(meetings.select("meeting_key", "year", "race_id"), "meeting_key", "inner")
     with_team = located.join(
         driver_ids.select("year", "driver_number", "constructor_id"), ["year", "driver_number"], "left")
-    slot = F.struct(F.col("driver_number").alias("driver_id"), F.col("constructor_id")).cast(SLOT_SCHEMA)
-    placed = resolve_clashes(with_team, ["year", "race_id", "kind"], element=slot)
-    return placed.select("year", "race_id", "kind", "place",
-                         F.col("element.driver_id").alias("driver_id"),
-                         F.col("element.constructor_id").alias("constructor_id"))
+    placed = resolve_clashes(with_team, ["year", "race_id", "kind"], carry=["constructor_id"])
+    return placed.select("year", "race_id", "kind", "place", F.col("element").alias("driver_id"),
+                         "constructor_id")
 
 
 def race_documents(feed_meetings: DataFrame, feed_sessions: DataFrame, feed_drivers: DataFrame,
