@@ -25,7 +25,7 @@ def year_from_file_name(file_name: str | Column) -> Column:
 
 def is_ascii_digits(text: str | Column) -> Column:
     """True for a non-empty run of ASCII digits only (null stays null)."""
-    return _col(text).rlike("^[0-9]+$")
+    return _col(text).rlike(r"^[0-9]+\z")
 
 
 def ascii_int(text: str | Column, dtype: str = "bigint") -> Column:
@@ -45,7 +45,7 @@ def counting_position(text: str | Column) -> Column:
 
 def is_signed_int(text: str | Column) -> Column:
     """True for an optionally signed run of ASCII digits (null stays null)."""
-    return _col(text).rlike("^[+-]?[0-9]+$")
+    return _col(text).rlike(r"^[+-]?[0-9]+\z")
 
 
 def signed_int(text: str | Column, dtype: str = "int") -> Column:

@@ -476,3 +476,37 @@ def race_finish_model(spark: SparkSession, base: str) -> DataFrame:
                    "year int, race_id int, driver_id int, quali_position double, driver_form double, "
                    "team_form double, races_before double, field double, predicted_finish double, "
                    "race_position double, held_out boolean")
+
+
+# --- added timing and standings jobs ----------------------------------------
+
+def qualifying_session_times(spark: SparkSession, base: str) -> DataFrame:
+    """Q1-Q3 times in seconds per qualifying line with the gap to pole."""
+    from pitwall.plans.timing import qualifying_session_times as times
+    return conform(times(_sheets(spark, base)),
+                   "year int, track_code string, driver_code string, position string, q1_seconds double, "
+                   "q2_seconds double, q3_seconds double, best_seconds double, gap_to_pole_seconds double, "
+                   "file_name string, line_no int")
+
+
+def race_time_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Finish status, gap to the winner, laps down and race time per race line."""
+    from pitwall.plans.timing import race_time_gaps as gaps
+    return conform(gaps(_sheets(spark, base)),
+                   "year int, track_code string, driver_code string, position string, status string, "
+                   "gap_seconds double, laps_down int, race_seconds double, file_name string, line_no int")
+
+
+def fastest_lap_holders(spark: SparkSession, base: str) -> DataFrame:
+    """Race lines credited with the fastest lap and the bonus points they carry."""
+    from pitwall.plans.timing import fastest_lap_holders as holders
+    return conform(holders(_sheets(spark, base)),
+                   "year int, track_code string, driver_code string, position string, lap_time string, "
+                   "lap_seconds double, official_points bigint, table_points bigint, bonus_points bigint, "
+                   "file_name string, line_no int")
+
+
+def constructor_standings_after_each_round(spark: SparkSession, base: str) -> DataFrame:
+    """Running points and rank of every constructor after each round."""
+    return conform(reports.constructor_standings_after_each_round(_season(spark, base)),
+                   "year int, race_id int, constructor_id int, cumulative_points bigint, rank int")

@@ -596,6 +596,94 @@ REPLACE_SEASON_RESULTS_SQL = _sheets("""
 SELECT DISTINCT * FROM both_ WHERE year = 2024
 """)
 
+# Seconds of a lap time "m:ss.SSS" / "mm:ss.S"; anything else is null.
+_LAP_SECONDS = ("CASE WHEN regexp_full_match({c}, '[0-9]{{1,2}}:[0-9]{{2}}(\\.[0-9]+)?') "
+                "THEN CAST(split_part({c}, ':', 1) AS DOUBLE) * 60 + CAST(split_part({c}, ':', 2) AS DOUBLE) END")
+
+
+def _lap(col: str) -> str:
+    return _LAP_SECONDS.format(c=col)
+
+
+_SHEET_LINES = """
+, qlines AS (SELECT file_name, line_no, any_value(track) AS track, any_value(driver) AS driver,
+                    any_value(position) AS position, any_value(q1) AS q1, any_value(q2) AS q2, any_value(q3) AS q3
+             FROM quali_sheet_rows GROUP BY file_name, line_no),
+rlines AS (SELECT file_name, line_no, any_value(track) AS track, any_value(driver) AS driver,
+                  any_value(position) AS position, any_value(starting_grid) AS starting_grid,
+                  any_value(time_retired) AS time_retired, any_value(points) AS points,
+                  any_value(plus_one_pt) AS plus_one_pt, any_value(set_fastest_lap) AS set_fastest_lap,
+                  any_value(fastest_lap) AS fastest_lap, any_value(fastest_lap_time) AS fastest_lap_time
+           FROM race_sheet_rows
+           WHERE starting_grid IS NULL OR regexp_full_match(starting_grid, '[+-]?[0-9]+')
+           GROUP BY file_name, line_no),
+qcoded AS (SELECT l.*, """ + _YEAR.format(f="l.file_name") + """ AS year, coalesce(t.code, 'UNKNOWN') AS track_code,
+                  coalesce(d.code, 'UNKNOWN') AS driver_code
+           FROM qlines l LEFT JOIN ok_code t ON t.kind = 'track' AND t.name = l.track
+           LEFT JOIN ok_code d ON d.kind = 'driver' AND d.name = l.driver),
+rcoded AS (SELECT l.*, """ + _YEAR.format(f="l.file_name") + """ AS year, coalesce(t.code, 'UNKNOWN') AS track_code,
+                  coalesce(d.code, 'UNKNOWN') AS driver_code
+           FROM rlines l LEFT JOIN ok_code t ON t.kind = 'track' AND t.name = l.track
+           LEFT JOIN ok_code d ON d.kind = 'driver' AND d.name = l.driver)
+"""
+
+QUALIFYING_SESSION_TIMES_SQL = _sheets(_SHEET_LINES + f"""
+, timed AS (SELECT *, {_lap('q1')} AS q1_seconds, {_lap('q2')} AS q2_seconds, {_lap('q3')} AS q3_seconds FROM qcoded),
+best AS (SELECT *, least(q1_seconds, q2_seconds, q3_seconds) AS best_seconds FROM timed),
+pole AS (SELECT year, track_code, min(best_seconds) AS pole FROM best
+         WHERE year IS NOT NULL AND track_code <> 'UNKNOWN' GROUP BY year, track_code)
+SELECT b.year, b.track_code, b.driver_code, b.position, b.q1_seconds, b.q2_seconds, b.q3_seconds, b.best_seconds,
+       b.best_seconds - p.pole AS gap_to_pole_seconds, b.file_name, b.line_no
+FROM best b LEFT JOIN pole p ON p.year = b.year AND p.track_code = b.track_code
+""")
+
+RACE_TIME_GAPS_SQL = _sheets(_SHEET_LINES + """
+, parsed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(time_retired, '[0-9]+:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?')
+         THEN CAST(split_part(time_retired, ':', 1) AS DOUBLE) * 3600
+              + CAST(split_part(time_retired, ':', 2) AS DOUBLE) * 60
+              + CAST(split_part(time_retired, ':', 3) AS DOUBLE) END AS total,
+    CASE WHEN regexp_full_match(time_retired, '\\+[0-9]+(\\.[0-9]+)?')
+         THEN CAST(substr(time_retired, 2) AS DOUBLE) END AS gap,
+    CASE WHEN regexp_full_match(time_retired, '\\+[0-9]+ laps?')
+         THEN CAST(regexp_extract(time_retired, '\\+([0-9]+)', 1) AS INTEGER) END AS laps_down
+  FROM rcoded),
+w AS (SELECT year, track_code, min(total) AS wt FROM parsed
+      WHERE year IS NOT NULL AND track_code <> 'UNKNOWN' AND total IS NOT NULL GROUP BY year, track_code)
+SELECT p.year, p.track_code, p.driver_code, p.position,
+       CASE WHEN p.total IS NOT NULL THEN 'winner' WHEN p.gap IS NOT NULL THEN 'gap'
+            WHEN p.laps_down IS NOT NULL THEN 'lapped' ELSE p.time_retired END AS status,
+       CASE WHEN p.total IS NOT NULL THEN p.total - w.wt ELSE p.gap END AS gap_seconds,
+       p.laps_down, coalesce(p.total, w.wt + p.gap) AS race_seconds, p.file_name, p.line_no
+FROM parsed p LEFT JOIN w ON w.year = p.year AND w.track_code = p.track_code
+""")
+
+FASTEST_LAP_HOLDERS_SQL = _sheets(_SHEET_LINES + f"""
+, f AS (SELECT *, coalesce(fastest_lap, fastest_lap_time) AS lap_time,
+               CASE WHEN regexp_full_match(points, '[0-9]+') THEN coalesce(TRY_CAST(points AS BIGINT), 0) ELSE 0 END
+                 AS official_points,
+               CAST({_points("CASE WHEN regexp_full_match(position, '[0-9]+') AND TRY_CAST(position AS BIGINT) >= 1 THEN TRY_CAST(position AS BIGINT) END")} AS BIGINT) AS table_points
+        FROM rcoded WHERE plus_one_pt = 'Yes' OR set_fastest_lap = 'Yes')
+SELECT year, track_code, driver_code, position, lap_time, {_lap('lap_time')} AS lap_seconds, official_points,
+       table_points, official_points - table_points AS bonus_points, file_name, line_no
+FROM f
+""")
+
+CONSTRUCTOR_STANDINGS_AFTER_EACH_ROUND_SQL = _season(f"""
+, ce AS (SELECT * FROM race_e WHERE constructor_id IS NOT NULL),
+firsts AS (SELECT year, constructor_id, min(race_id) AS first_race FROM ce GROUP BY year, constructor_id),
+rows_ AS (SELECT f.year, m.race_id, f.constructor_id FROM firsts f
+          JOIN meet m ON m.year = f.year AND m.race_id >= f.first_race),
+cum AS (SELECT r.year, r.race_id, r.constructor_id,
+               CAST((SELECT coalesce(sum({_points('e.position')}), 0) FROM ce e
+                     WHERE e.year = r.year AND e.constructor_id = r.constructor_id AND e.race_id <= r.race_id)
+                    AS BIGINT) AS cumulative_points
+        FROM rows_ r)
+SELECT *, CAST(1 + (SELECT count(*) FROM cum o WHERE o.year = cum.year AND o.race_id = cum.race_id
+                    AND o.cumulative_points > cum.cumulative_points) AS INT) AS rank FROM cum
+""")
+
 ORACLE_SQL: dict[str, str] = {
     "season_drivers": SEASON_DRIVERS_SQL,
     "season_tracks": SEASON_TRACKS_SQL,
@@ -650,4 +738,8 @@ ORACLE_SQL: dict[str, str] = {
     "build_entries_from_sheets": BUILD_ENTRIES_FROM_SHEETS_SQL,
     "sheet_driver_standings": SHEET_DRIVER_STANDINGS_SQL,
     "replace_season_results": REPLACE_SEASON_RESULTS_SQL,
+    "qualifying_session_times": QUALIFYING_SESSION_TIMES_SQL,
+    "race_time_gaps": RACE_TIME_GAPS_SQL,
+    "fastest_lap_holders": FASTEST_LAP_HOLDERS_SQL,
+    "constructor_standings_after_each_round": CONSTRUCTOR_STANDINGS_AFTER_EACH_ROUND_SQL,
 }

@@ -186,29 +186,40 @@ def season_constructor_standings(season: Season, scale: tuple[int, ...] = POINTS
     return table.withColumn("rank", rank.cast("int"))
 
 
-def standings_after_each_round(season: Season, scale: tuple[int, ...] = POINTS_BY_POSITION) -> DataFrame:
-    """Running points and rank of every driver after each round of a season.
+def _running_standings(season: Season, entity: str, scale: tuple[int, ...]) -> DataFrame:
+    """Running points and rank per (year, race_id, entity) from its first race on.
 
-    Rounds are the season's races, numbered 1..N. Each driver gets a row for
-    every round from their first race entry on, generated with ``sequence``
-    rather than a join against the race list, so no task pairs drivers with
+    Rounds are the season's races, numbered 1..N. Each entity gets a row for
+    every round from its first race entry on, generated with ``sequence``
+    rather than a join against the race list, so no task pairs entities with
     races of a whole season.
     """
-    race = _race_entries(season).withColumn("points", points_for("position", scale))
+    race = _race_entries(season).where(F.col(entity).isNotNull()) \
+        .withColumn("points", points_for("position", scale))
+    per_round = race.groupBy("year", "race_id", entity).agg(F.sum("points").alias("points"))
     rounds = season.documents.groupBy("year").agg(F.max("race_id").alias("_last_round"))
-    first = race.groupBy("year", "driver_id").agg(F.min("race_id").alias("_first_round"))
+    first = per_round.groupBy("year", entity).agg(F.min("race_id").alias("_first_round"))
     grid = first.join(rounds, "year", "inner").select(
-        "year", "driver_id",
-        F.explode(F.sequence(F.col("_first_round"), F.col("_last_round"))).alias("race_id"))
-    scored = grid.join(race.select("year", "race_id", "driver_id", "points"),
-                       ["year", "race_id", "driver_id"], "left")
-    running = Window.partitionBy("year", "driver_id").orderBy("race_id") \
+        "year", entity, F.explode(F.sequence(F.col("_first_round"), F.col("_last_round"))).alias("race_id"))
+    scored = grid.join(per_round, ["year", "race_id", entity], "left")
+    running = Window.partitionBy("year", entity).orderBy("race_id") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cumulative = scored.withColumn(
         "cumulative_points", F.sum(F.coalesce(F.col("points"), F.lit(0))).over(running).cast("bigint"))
     rank = F.rank().over(Window.partitionBy("year", "race_id").orderBy(F.col("cumulative_points").desc()))
-    return cumulative.select("year", "race_id", "driver_id", "cumulative_points",
-                             rank.cast("int").alias("rank"))
+    return cumulative.select("year", "race_id", entity, "cumulative_points", rank.cast("int").alias("rank"))
+
+
+def standings_after_each_round(season: Season, scale: tuple[int, ...] = POINTS_BY_POSITION) -> DataFrame:
+    """Running points and rank of every driver after each round of a season."""
+    return _running_standings(season, "driver_id", scale)
+
+
+def constructor_standings_after_each_round(season: Season,
+                                           scale: tuple[int, ...] = POINTS_BY_POSITION) -> DataFrame:
+    """Running points and rank of every constructor id after each round; slots
+    without a constructor id count for nobody."""
+    return _running_standings(season, "constructor_id", scale)
 
 
 def teammate_race_h2h(season: Season) -> DataFrame:
