@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.plans.season import Season
+from pitwall.session import checkpoint_root
 
 
 def min_label_components(membership: DataFrame, vertices: DataFrame, max_iterations: int = 100) -> DataFrame:
@@ -18,6 +19,7 @@ def min_label_components(membership: DataFrame, vertices: DataFrame, max_iterati
     session's checkpoint folder, so lineage stays one round deep and a lost
     executor costs one round.
     """
+    checkpoint_root(membership.sparkSession)
     labels = vertices.select("vertex", F.col("vertex").alias("label"))
     for _ in range(max_iterations):
         group_label = membership.join(labels, "vertex", "inner").groupBy("group").agg(F.min("label").alias("glabel"))
@@ -36,6 +38,7 @@ def min_label_components(membership: DataFrame, vertices: DataFrame, max_iterati
 
 def teammate_graph_components(season: Season) -> DataFrame:
     """Networks of drivers who shared a constructor in some race, across seasons."""
+    checkpoint_root(season.entries.sparkSession)
     race = season.entries.where(F.col("session") == "race")
     vertices = race.select(F.col("driver_id").alias("vertex")).distinct()
     membership = race.where(F.col("constructor_id").isNotNull()).select(

@@ -12,6 +12,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitwall.session import checkpoint_root
+
 
 def _read_keys(spark: SparkSession, url: str, table: str, keys: Sequence[str],
                properties: Mapping[str, str]) -> DataFrame | None:
@@ -28,6 +30,7 @@ def deliver_new_keys(spark: SparkSession, rows: DataFrame, url: str, table: str,
     """Insert rows whose key the database table lacks. Returns the rows sent."""
     stored = _read_keys(spark, url, table, keys, properties)
     fresh = rows if stored is None else rows.join(stored, list(keys), "left_anti")
+    checkpoint_root(spark)
     fresh = fresh.checkpoint(eager=True)
     fresh.coalesce(num_partitions).write.jdbc(url, table, mode="append", properties=dict(properties))
     return fresh

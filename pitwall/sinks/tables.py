@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitwall.operators.ordering import sequential_ids
+from pitwall.session import checkpoint_root
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -89,6 +90,7 @@ def insert_new_keys(spark: SparkSession, rows: DataFrame, target: str, keys: Seq
         stored = spark.read.parquet(target).select(*keys)
         batch = batch.join(stored, list(keys), "left_anti")
     # Materialise the new rows before writing into the folder the anti-join reads.
+    checkpoint_root(spark)
     fresh = batch.checkpoint(eager=True)
     writer = fresh.write.mode("append")
     if partition_by:

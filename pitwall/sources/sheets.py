@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pitwall.session import checkpoint_root
+
 # Sheet header cells and the landed column each one fills.
 SHEET_COLUMNS = {
     "Track": "track",
@@ -50,6 +52,7 @@ def numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     The scan with its order columns is checkpointed once, so both uses below
     see the same ids even if a task is retried.
     """
+    checkpoint_root(spark)
     raw = spark.read.text(list(paths)).select(
         "value",
         F.col("_metadata.file_path").alias("file_path"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.plans.season import race_documents
+from pitwall.session import checkpoint_root
 from pitwall.sinks.tables import path_exists
 from pitwall.sources.tables import TABLES
 from pitwall.streaming.common import (
@@ -55,6 +56,7 @@ def _land(folder: str):
 
 def refresh_documents(spark: SparkSession, target: str) -> DataFrame:
     """Rebuild documents from the stream state and rewrite changed seasons."""
+    checkpoint_root(spark)
     landed = {f: read_batches(spark, f"{target}/landed/{f}", TABLES[f]).drop("batch_id") for f in SMALL_FEEDS}
     finals = current_final_positions(spark, target + "/finals") if path_exists(spark, f"{target}/finals/changes") \
         else spark.createDataFrame([], FINALS_SCHEMA)
