@@ -1,10 +1,11 @@
 """Result sheets as CSV files -> landed sheet rows.
 
-Sheets have a header line, commas, no quoting, and CR LF line ends; the
+Sheets have a header line, commas, CR LF line ends and (so far) no quoting; the
 season is only in the file name, and the last two race columns were renamed
 between seasons. Files with different headers are read in one text scan:
-each line is split on commas and its cells are picked by the header of its
-own file, so columns never bind by position across files.
+each line is split by Spark's CSV parser (quoted fields allowed) and its
+cells are picked by the header of its own file, so columns never bind by
+position across files.
 
 Line numbers are restored without a per-file window: within one file split
 the scan yields lines in order, so a line's number is the count of lines in
@@ -68,6 +69,18 @@ def numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return lines.select("file_path", "file_name", line_no.cast("int").alias("line_no"), "value")
 
 
+# Widest sheet accepted: lines are parsed into this many text fields.
+MAX_FIELDS = 32
+_LINE_SCHEMA = ", ".join(f"_c{i} string" for i in range(MAX_FIELDS))
+
+
+def split_line(line: str | Column) -> Column:
+    """Cells of one CSV line as an array, honouring double-quoted fields."""
+    parsed = F.from_csv(F.col(line) if isinstance(line, str) else line, _LINE_SCHEMA,
+                        {"mode": "PERMISSIVE", "nullValue": "", "emptyValue": ""})
+    return F.array(*[parsed[f"_c{i}"] for i in range(MAX_FIELDS)])
+
+
 def _cell(cells: Column, header: Column, name: str) -> Column:
     pos = F.array_position(header, F.lit(name)).cast("int")
     value = F.when(pos > 0, F.try_element_at(cells, pos))
@@ -82,10 +95,10 @@ def read_sheets(spark: SparkSession, paths: Sequence[str], kind: str) -> DataFra
     columns = QUALIFYING_COLUMNS if kind == "qualifying" else RACE_COLUMNS
     lines = numbered_lines(spark, paths)
     headers = lines.where(F.col("line_no") == 1).select(
-        "file_path", F.split(F.regexp_replace("value", "^﻿", ""), ",").alias("_header"))
+        "file_path", split_line(F.regexp_replace("value", "^﻿", "")).alias("_header"))
     rows = lines.where((F.col("line_no") > 1) & (F.col("value") != "")) \
         .join(headers, "file_path", "inner") \
-        .withColumn("_cells", F.split("value", ",", -1))
+        .withColumn("_cells", split_line("value"))
     by_column = {col: header for header, col in SHEET_COLUMNS.items()}
     return rows.select("file_name", "line_no",
                        *[_cell(F.col("_cells"), F.col("_header"), by_column[c]).alias(c) for c in columns])

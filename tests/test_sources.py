@@ -103,3 +103,12 @@ def test_tables_are_created_once(spark, scratch):
     again = create_tables_if_absent(spark, scratch, database="default")
     assert again == names
     assert spark.table("default.race_results").count() == 0
+
+
+def test_quoted_cells_keep_their_commas(spark, scratch):
+    path = _write(os.path.join(scratch, "Formula1_2024season_qualifyingResults.csv"), [
+        "Track,Position,No,Driver,Team,Q1,Q2,Q3,Laps",
+        'Harbour,1,7,"Vale, Ada",Amber,1:20.000,,,12',
+    ])
+    rows = read_sheets(spark, [path], "qualifying").collect()
+    assert [(r.driver, r.team, r.q2, r.laps) for r in rows] == [("Vale, Ada", "Amber", None, "12")]
