@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators.slots import align_sessions
 from pitwall.plans.season import Season
+from pitwall.session import checkpoint_root
 
 FEATURES = ["quali_position", "driver_form", "team_form", "races_before", "field"]
 
@@ -70,7 +71,10 @@ def race_finish_model(season: Season, max_iter: int = 40, max_depth: int = 3, mi
     99 from a corrupt sample) do not drag predictions; leaves need at least
     ``min_leaf`` rows.
     """
-    rows = finish_features(season.entries)
+    # Fitting scans the features once per boosting round; a reliable checkpoint
+    # keeps those scans off the season build.
+    checkpoint_root(season.entries.sparkSession)
+    rows = finish_features(season.entries).checkpoint(eager=True)
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol="race_position", predictionCol="predicted_finish",
                        maxIter=max_iter, maxDepth=max_depth, minInstancesPerNode=min_leaf,
