@@ -69,6 +69,55 @@ def pack_places(placed: DataFrame, group: Sequence[str], place: str = "place",
     return grouped.select(*group, packed.alias(out))
 
 
+def pack_classifications(finals: DataFrame, group: Sequence[str], kinds: Sequence[str] | None = None,
+                         carry: Sequence[str] = ()) -> DataFrame:
+    """Clash resolution and packing in one aggregation per group.
+
+    ``finals`` holds one row per driver and session with ``final``,
+    ``first_seq``, ``driver_number``, the ``carry`` columns and, when
+    ``kinds`` is given, a ``kind`` column. Each group collects its kept finals
+    (at most the field of its sessions), sorts them by place and latest first
+    appearance, keeps the first claimant of each place, and lays the winners
+    out by place. Output: ``group`` plus one array column per kind
+    (``positions`` without kinds); element fields are ``driver_id`` and the
+    ``carry`` columns, or the bare driver number when nothing is carried.
+    """
+    fields = [F.col("final").cast("int").alias("place"), (-F.col("first_seq")).alias("neg_first"),
+              F.col("driver_number").alias("driver_id"), *[F.col(c) for c in carry]]
+    if kinds is not None:
+        fields.insert(0, F.col("kind"))
+    grouped = kept_finals(finals).groupBy(*group).agg(F.collect_list(F.struct(*fields)).alias("_c"))
+
+    def element(x: Column) -> Column:
+        if not carry:
+            return x["driver_id"]
+        return F.struct(x["driver_id"].alias("driver_id"), *[x[c].alias(c) for c in carry])
+
+    def ordered(candidates: Column) -> Column:
+        return F.array_sort(F.transform(candidates, lambda x: F.struct(
+            x["place"].alias("place"), x["neg_first"].alias("neg_first"), element(x).alias("e"))))
+
+    def packed(name: str) -> Column:
+        # ``name`` is an already sorted column, so the lambda below reads it
+        # instead of sorting again for every element.
+        arr = F.col(name)
+        winners = F.filter(arr, lambda x, i: (i == 0) | (arr[i - 1]["place"] != x["place"]))
+        by_place = F.map_from_entries(F.transform(winners, lambda x: F.struct(x["place"], x["e"])))
+        length = F.element_at(arr, -1)["place"]
+        laid_out = F.transform(F.sequence(F.lit(1), length), lambda i: F.try_element_at(by_place, i))
+        return F.when(F.size(arr) > 0, laid_out)
+
+    if kinds is None:
+        sorted_ = grouped.select(*group, ordered(F.col("_c")).alias("_o"))
+        return sorted_.select(*group, packed("_o").alias("positions"))
+
+    def of_kind(kind: str) -> Column:
+        return F.filter(F.col("_c"), lambda x: x["kind"] == F.lit(kind))
+
+    sorted_ = grouped.select(*group, *[ordered(of_kind(k)).alias(f"_o_{k}") for k in kinds])
+    return sorted_.select(*group, *[packed(f"_o_{k}").alias(k) for k in kinds])
+
+
 def pick_sessions(meetings: DataFrame, sessions: DataFrame) -> DataFrame:
     """Per distinct meeting_key: the first session (lowest seq) whose name contains
     ``Qualifying``, and the first containing ``Race``; null when none matches.

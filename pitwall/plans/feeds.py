@@ -14,9 +14,8 @@ from pitwall.operators.classification import (
     chosen_sessions_long,
     final_positions,
     kept_finals,
-    pack_places,
+    pack_classifications,
     pick_sessions,
-    resolve_clashes,
 )
 from pitwall.operators.ordering import running_max_before
 
@@ -24,8 +23,7 @@ from pitwall.operators.ordering import running_max_before
 def pack_position_arrays(samples: DataFrame) -> DataFrame:
     """Per session with a known driver: car numbers packed by final place."""
     finals = final_positions(samples)
-    placed = resolve_clashes(finals, ["session_key"])
-    packed = pack_places(placed, ["session_key"])
+    packed = pack_classifications(finals, ["session_key"])
     sessions = finals.select("session_key").distinct()
     empty = F.array().cast("array<int>")
     return sessions.join(packed, "session_key", "left") \

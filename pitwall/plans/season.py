@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from pitwall.operators.classification import (
     chosen_sessions_long,
     final_positions,
-    pack_places,
+    pack_classifications,
     pick_sessions,
     resolve_clashes,
 )
@@ -107,10 +107,11 @@ def season_meetings(feed_meetings: DataFrame) -> DataFrame:
     return number_by_first(first, ["year"], "first_seq", "race_id")
 
 
-def classified_slots(feed_meetings: DataFrame, feed_sessions: DataFrame, feed_drivers: DataFrame,
-                     position_samples: DataFrame | None, meetings: DataFrame | None = None,
-                     driver_ids: DataFrame | None = None, finals: DataFrame | None = None) -> DataFrame:
-    """One row per held place: ``year, race_id, kind, place, driver_id, constructor_id``.
+def located_finals(feed_meetings: DataFrame, feed_sessions: DataFrame, feed_drivers: DataFrame,
+                   position_samples: DataFrame | None, meetings: DataFrame | None = None,
+                   finals: DataFrame | None = None) -> DataFrame:
+    """Finals of the chosen sessions with their race and constructor:
+    ``year, race_id, kind, driver_number, final, first_seq, constructor_id``.
 
     Finals are computed for every session first (a partial aggregate over the
     largest table, no shuffle of raw samples), then joined to the chosen
@@ -119,17 +120,23 @@ def classified_slots(feed_meetings: DataFrame, feed_sessions: DataFrame, feed_dr
     """
     if meetings is None:
         meetings = season_meetings(feed_meetings)
-    if driver_ids is None:
-        driver_ids = driver_constructor_ids(feed_drivers)
+    driver_ids = driver_constructor_ids(feed_drivers)
     chosen = chosen_sessions_long(pick_sessions(feed_meetings, feed_sessions)) \
         .where(F.col("session_key").isNotNull())
     if finals is None:
         finals = final_positions(position_samples)
     located = finals.join(chosen, "session_key", "inner") \
         .join(meetings.select("meeting_key", "year", "race_id"), "meeting_key", "inner")
-    with_team = located.join(
-        driver_ids.select("year", "driver_number", "constructor_id"), ["year", "driver_number"], "left")
-    placed = resolve_clashes(with_team, ["year", "race_id", "kind"], carry=["constructor_id"])
+    return located.join(driver_ids.select("year", "driver_number", "constructor_id"),
+                        ["year", "driver_number"], "left") \
+        .select("year", "race_id", "kind", "driver_number", "final", "first_seq", "constructor_id")
+
+
+def classified_slots(feed_meetings: DataFrame, feed_sessions: DataFrame, feed_drivers: DataFrame,
+                     position_samples: DataFrame | None, finals: DataFrame | None = None) -> DataFrame:
+    """One row per held place: ``year, race_id, kind, place, driver_id, constructor_id``."""
+    located = located_finals(feed_meetings, feed_sessions, feed_drivers, position_samples, finals=finals)
+    placed = resolve_clashes(located, ["year", "race_id", "kind"], carry=["constructor_id"])
     return placed.select("year", "race_id", "kind", "place", F.col("element").alias("driver_id"),
                          "constructor_id")
 
@@ -139,23 +146,20 @@ def race_documents(feed_meetings: DataFrame, feed_sessions: DataFrame, feed_driv
     """One document per (year, meeting): both classifications as compact JSON.
 
     Every meeting gets a document; a missing session or classification is
-    ``[]``. An unresolved constructor id is omitted from its element.
+    ``[]``. An unresolved constructor id is omitted from its element. Clash
+    resolution and packing of both sessions happen in one aggregation per race.
     """
     meetings = season_meetings(feed_meetings)
-    slots = classified_slots(feed_meetings, feed_sessions, feed_drivers, position_samples,
+    located = located_finals(feed_meetings, feed_sessions, feed_drivers, position_samples,
                              meetings=meetings, finals=finals)
-    slots = slots.withColumn("element", F.struct("driver_id", "constructor_id"))
-    packed = pack_places(slots, ["year", "race_id", "kind"])
-    wide = packed.groupBy("year", "race_id").agg(
-        F.first(F.when(F.col("kind") == "qualifying", F.col("positions")), ignorenulls=True).alias("_q"),
-        F.first(F.when(F.col("kind") == "race", F.col("positions")), ignorenulls=True).alias("_r"),
-    )
+    packed = pack_classifications(located, ["year", "race_id"], kinds=["qualifying", "race"],
+                                  carry=["constructor_id"])
     empty = F.array().cast(T.ArrayType(SLOT_SCHEMA))
-    docs = meetings.join(wide, ["year", "race_id"], "left")
+    docs = meetings.join(packed, ["year", "race_id"], "left")
     return docs.select(
         "year", "race_id", "meeting_key", "circuit_key", "date",
-        F.to_json(F.coalesce(F.col("_q"), empty)).alias("quali_positions"),
-        F.to_json(F.coalesce(F.col("_r"), empty)).alias("race_positions"),
+        F.to_json(F.coalesce(F.col("qualifying"), empty)).alias("quali_positions"),
+        F.to_json(F.coalesce(F.col("race"), empty)).alias("race_positions"),
     )
 
 
