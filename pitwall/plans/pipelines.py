@@ -18,7 +18,14 @@ from pitwall.plans.loader import (
     normalize_qualifying,
     rejected_rows,
 )
-from pitwall.plans.season import Season, season_constructors, season_drivers, season_tracks
+from pitwall.plans.season import (
+    Season,
+    StoredSeason,
+    entries_from_documents,
+    season_constructors,
+    season_drivers,
+    season_tracks,
+)
 from pitwall.operators.codes import rejected_map_lines
 from pitwall.sinks.tables import append_with_ids, insert_new_keys, path_exists, replace_partitions
 
@@ -129,6 +136,14 @@ def build_season(spark: SparkSession, season: Season, target: str) -> DataFrame:
     return spark.read.parquet(f"{target}/race_documents")
 
 
+def store_season(spark: SparkSession, season: Season, target: str) -> StoredSeason:
+    """Write every season table, the documents and the slot table flattened from
+    the stored documents, and return the stored season for reports."""
+    docs = build_season(spark, season, target)
+    write_entries(spark, entries_from_documents(docs), f"{target}/entries")
+    return StoredSeason(spark, target)
+
+
 def write_entries(spark: SparkSession, entries: DataFrame, target: str) -> DataFrame:
     """Store the long table of slots partitioned by year and return it."""
     entries.write.mode("overwrite").partitionBy("year").parquet(target)

@@ -200,3 +200,39 @@ class Season:
     @cached_property
     def tracks(self) -> DataFrame:
         return season_tracks(self.feed_meetings)
+
+
+@dataclass
+class StoredSeason:
+    """Season tables read back from a folder written by the season pipeline.
+
+    Reports take it in place of :class:`Season`, so the position feed is
+    reduced once and every report reads the stored long table, which is
+    partitioned by ``year`` (a season filter prunes whole folders).
+    """
+
+    spark: object
+    folder: str
+
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}")
+
+    @cached_property
+    def documents(self) -> DataFrame:
+        return self._read("race_documents")
+
+    @cached_property
+    def entries(self) -> DataFrame:
+        return self._read("entries")
+
+    @cached_property
+    def drivers(self) -> DataFrame:
+        return self._read("season_drivers")
+
+    @cached_property
+    def constructors(self) -> DataFrame:
+        return self._read("season_constructors")
+
+    @cached_property
+    def tracks(self) -> DataFrame:
+        return self._read("season_tracks")

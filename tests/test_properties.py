@@ -115,3 +115,14 @@ def test_season_tables_are_built_once_per_plan(spark):
     season = Season(t.feed_meetings, t.feed_sessions, t.feed_drivers, t.position_samples)
     assert season.documents is season.documents
     assert season.entries is season.entries
+
+
+def test_reports_read_the_same_from_stored_season_tables(spark, odd_base, scratch):
+    from pitwall.plans import reports
+    from pitwall.plans.pipelines import store_season
+
+    live = _season(spark, odd_base)
+    stored = store_season(spark, live, scratch)
+    for report in (reports.driver_standings, reports.best_finish, reports.teammate_quali_h2h,
+                   reports.standings_after_each_round, reports.race_calendar):
+        assert_same_rows(spark_rows(report(stored)), spark_rows(report(live)))
