@@ -15,6 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -182,8 +183,13 @@ class Season:
 
     @cached_property
     def documents(self) -> DataFrame:
-        return race_documents(self.feed_meetings, self.feed_sessions, self.feed_drivers,
+        """Race documents, persisted: one small row per race that every report
+        reads. Later plans over the same feeds find it in Spark's cache instead
+        of reducing the position feed again; lost cached blocks are recomputed
+        from lineage."""
+        docs = race_documents(self.feed_meetings, self.feed_sessions, self.feed_drivers,
                               self.position_samples)
+        return docs.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def entries(self) -> DataFrame:
