@@ -510,3 +510,11 @@ def constructor_standings_after_each_round(spark: SparkSession, base: str) -> Da
     """Running points and rank of every constructor after each round."""
     return conform(reports.constructor_standings_after_each_round(_season(spark, base)),
                    "year int, race_id int, constructor_id int, cumulative_points bigint, rank int")
+
+
+def sprint_classifications(spark: SparkSession, base: str) -> DataFrame:
+    """Sprint-qualifying and sprint classifications of every sprint weekend."""
+    t = Tables(spark, base)
+    out = season_plan.sprint_classifications(t.feed_meetings, t.feed_sessions, t.feed_drivers, t.position_samples)
+    return conform(out, "year int, race_id int, meeting_key string, sprint_quali_session_key string, "
+                        "sprint_session_key string, sprint_quali_positions string, sprint_positions string")

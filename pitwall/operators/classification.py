@@ -122,24 +122,32 @@ def pick_sessions(meetings: DataFrame, sessions: DataFrame) -> DataFrame:
     """Per distinct meeting_key: the first session (lowest seq) whose name contains
     ``Qualifying``, and the first containing ``Race``; null when none matches.
     """
-    def first_matching(mark: str) -> Column:
-        hit = F.col("session_name").contains(mark)
-        return F.min(F.when(hit, F.struct("seq", "session_key")))["session_key"]
+    return pick_sessions_by(meetings, sessions, {
+        "quali_session_key": F.col("session_name").contains(QUALIFYING_MARK),
+        "race_session_key": F.col("session_name").contains(RACE_MARK),
+    })
 
+
+def pick_sessions_by(meetings: DataFrame, sessions: DataFrame, rules: dict[str, Column]) -> DataFrame:
+    """Per distinct meeting_key, one column per rule: the session_key of the
+    meeting's lowest-seq session matching the rule, or null."""
     chosen = sessions.groupBy("meeting_key").agg(
-        first_matching(QUALIFYING_MARK).alias("quali_session_key"),
-        first_matching(RACE_MARK).alias("race_session_key"),
-    )
+        *[F.min(F.when(hit, F.struct("seq", "session_key")))["session_key"].alias(name)
+          for name, hit in rules.items()])
     keys = meetings.select("meeting_key").distinct()
     return keys.join(chosen, "meeting_key", "left")
 
 
-def chosen_sessions_long(picked: DataFrame) -> DataFrame:
-    """``(meeting_key, kind, session_key)`` for both kinds, nulls kept."""
+def chosen_sessions_long(picked: DataFrame, kinds: dict[str, str] | None = None) -> DataFrame:
+    """``(meeting_key, kind, session_key)`` per picked column, nulls kept.
+
+    ``kinds`` maps each kind to its picked column (default: qualifying and race).
+    """
+    if kinds is None:
+        kinds = {"qualifying": "quali_session_key", "race": "race_session_key"}
     return picked.select(
         "meeting_key",
-        F.explode(F.array(
-            F.struct(F.lit("qualifying").alias("kind"), F.col("quali_session_key").alias("session_key")),
-            F.struct(F.lit("race").alias("kind"), F.col("race_session_key").alias("session_key")),
-        )).alias("_k"),
+        F.explode(F.array(*[
+            F.struct(F.lit(kind).alias("kind"), F.col(col).alias("session_key")) for kind, col in kinds.items()
+        ])).alias("_k"),
     ).select("meeting_key", "_k.kind", "_k.session_key")

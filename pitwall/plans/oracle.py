@@ -684,6 +684,43 @@ SELECT *, CAST(1 + (SELECT count(*) FROM cum o WHERE o.year = cum.year AND o.rac
                     AND o.cumulative_points > cum.cumulative_points) AS INT) AS rank FROM cum
 """)
 
+SPRINT_CLASSIFICATIONS_SQL = _season("""
+, spicks AS (
+  SELECT m.meeting_key,
+         (SELECT arg_min(s.session_key, s.seq) FROM feed_sessions s
+          WHERE s.meeting_key = m.meeting_key AND s.session_name = 'Sprint Qualifying') AS sq,
+         (SELECT arg_min(s.session_key, s.seq) FROM feed_sessions s
+          WHERE s.meeting_key = m.meeting_key AND s.session_name = 'Sprint') AS sp
+  FROM (SELECT DISTINCT meeting_key FROM feed_meetings) m),
+schosen AS (SELECT meeting_key, 'sprint_qualifying' AS kind, sq AS session_key FROM spicks
+            UNION ALL SELECT meeting_key, 'sprint', sp FROM spicks),
+sslots AS (
+  SELECT year, race_id, kind, place, driver_id, constructor_id FROM (
+    SELECT m.year, m.race_id, c.kind, f.final AS place, f.driver_number AS driver_id, dc.constructor_id,
+           row_number() OVER (PARTITION BY m.year, m.race_id, c.kind, f.final ORDER BY f.first_seq DESC) AS rn
+    FROM fin f JOIN schosen c ON c.session_key = f.session_key
+    JOIN meet m ON m.meeting_key = c.meeting_key
+    LEFT JOIN dcons dc ON dc.year = m.year AND dc.driver_number = f.driver_number
+    WHERE f.final IS NOT NULL AND f.final >= 1) WHERE rn = 1),
+slens AS (SELECT year, race_id, kind, max(place) AS n FROM sslots GROUP BY year, race_id, kind),
+scells AS (SELECT year, race_id, kind, unnest(generate_series(1, n)) AS i FROM slens),
+sarr AS (
+  SELECT c.year, c.race_id, c.kind,
+         '[' || string_agg(CASE WHEN s.driver_id IS NULL THEN 'null'
+                                ELSE '{"driver_id":' || CAST(s.driver_id AS VARCHAR)
+                                     || coalesce(',"constructor_id":' || CAST(s.constructor_id AS VARCHAR), '')
+                                     || '}' END, ',' ORDER BY c.i) || ']' AS js
+  FROM scells c LEFT JOIN sslots s ON s.year = c.year AND s.race_id = c.race_id AND s.kind = c.kind
+                                  AND s.place = c.i
+  GROUP BY c.year, c.race_id, c.kind)
+SELECT m.year, m.race_id, m.meeting_key, p.sq AS sprint_quali_session_key, p.sp AS sprint_session_key,
+       coalesce(q.js, '[]') AS sprint_quali_positions, coalesce(r.js, '[]') AS sprint_positions
+FROM meet m JOIN spicks p ON p.meeting_key = m.meeting_key
+LEFT JOIN sarr q ON q.year = m.year AND q.race_id = m.race_id AND q.kind = 'sprint_qualifying'
+LEFT JOIN sarr r ON r.year = m.year AND r.race_id = m.race_id AND r.kind = 'sprint'
+WHERE p.sq IS NOT NULL OR p.sp IS NOT NULL
+""")
+
 ORACLE_SQL: dict[str, str] = {
     "season_drivers": SEASON_DRIVERS_SQL,
     "season_tracks": SEASON_TRACKS_SQL,
@@ -742,4 +779,5 @@ ORACLE_SQL: dict[str, str] = {
     "race_time_gaps": RACE_TIME_GAPS_SQL,
     "fastest_lap_holders": FASTEST_LAP_HOLDERS_SQL,
     "constructor_standings_after_each_round": CONSTRUCTOR_STANDINGS_AFTER_EACH_ROUND_SQL,
+    "sprint_classifications": SPRINT_CLASSIFICATIONS_SQL,
 }

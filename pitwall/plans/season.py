@@ -25,6 +25,7 @@ from pitwall.operators.classification import (
     final_positions,
     pack_classifications,
     pick_sessions,
+    pick_sessions_by,
     resolve_clashes,
 )
 from pitwall.operators.ordering import number_by_first
@@ -110,7 +111,7 @@ def season_meetings(feed_meetings: DataFrame) -> DataFrame:
 
 def located_finals(feed_meetings: DataFrame, feed_sessions: DataFrame, feed_drivers: DataFrame,
                    position_samples: DataFrame | None, meetings: DataFrame | None = None,
-                   finals: DataFrame | None = None) -> DataFrame:
+                   finals: DataFrame | None = None, chosen: DataFrame | None = None) -> DataFrame:
     """Finals of the chosen sessions with their race and constructor:
     ``year, race_id, kind, driver_number, final, first_seq, constructor_id``.
 
@@ -122,8 +123,9 @@ def located_finals(feed_meetings: DataFrame, feed_sessions: DataFrame, feed_driv
     if meetings is None:
         meetings = season_meetings(feed_meetings)
     driver_ids = driver_constructor_ids(feed_drivers)
-    chosen = chosen_sessions_long(pick_sessions(feed_meetings, feed_sessions)) \
-        .where(F.col("session_key").isNotNull())
+    if chosen is None:
+        chosen = chosen_sessions_long(pick_sessions(feed_meetings, feed_sessions))
+    chosen = chosen.where(F.col("session_key").isNotNull())
     if finals is None:
         finals = final_positions(position_samples)
     located = finals.join(chosen, "session_key", "inner") \
@@ -164,6 +166,38 @@ def race_documents(feed_meetings: DataFrame, feed_sessions: DataFrame, feed_driv
     )
 
 
+# Exact session names of a sprint weekend's extra sessions.
+SPRINT_SESSIONS = {"sprint_qualifying": "Sprint Qualifying", "sprint": "Sprint"}
+
+
+def sprint_classifications(feed_meetings: DataFrame, feed_sessions: DataFrame, feed_drivers: DataFrame,
+                           position_samples: DataFrame) -> DataFrame:
+    """Sprint-qualifying and sprint classifications of every sprint weekend.
+
+    Sessions match by exact name (the meeting's lowest-seq session of each
+    name); finals, clash rule, constructor ids and JSON layout are those of
+    the race documents. Meetings without either session are left out.
+    """
+    meetings = season_meetings(feed_meetings)
+    rules = {f"{kind}_key": F.col("session_name") == F.lit(name) for kind, name in SPRINT_SESSIONS.items()}
+    picked = pick_sessions_by(feed_meetings, feed_sessions, rules)
+    chosen = chosen_sessions_long(picked, {kind: f"{kind}_key" for kind in SPRINT_SESSIONS})
+    located = located_finals(feed_meetings, feed_sessions, feed_drivers, position_samples,
+                             meetings=meetings, chosen=chosen)
+    packed = pack_classifications(located, ["year", "race_id"], kinds=list(SPRINT_SESSIONS),
+                                  carry=["constructor_id"])
+    empty = F.array().cast(T.ArrayType(SLOT_SCHEMA))
+    weekends = picked.where(F.col("sprint_qualifying_key").isNotNull() | F.col("sprint_key").isNotNull())
+    docs = meetings.join(weekends, "meeting_key", "inner").join(packed, ["year", "race_id"], "left")
+    return docs.select(
+        "year", "race_id", "meeting_key",
+        F.col("sprint_qualifying_key").alias("sprint_quali_session_key"),
+        F.col("sprint_key").alias("sprint_session_key"),
+        F.to_json(F.coalesce(F.col("sprint_qualifying"), empty)).alias("sprint_quali_positions"),
+        F.to_json(F.coalesce(F.col("sprint"), empty)).alias("sprint_positions"),
+    )
+
+
 def entries_from_documents(documents: DataFrame) -> DataFrame:
     """The long table of classified slots: one row per non-null array element."""
     keys = ["year", "race_id"]
