@@ -117,3 +117,32 @@ def test_race_documents_stream_matches_batch_build(spark, small_base):
     t = Tables(spark, small_base)
     batch = race_documents(t.feed_meetings, t.feed_sessions, t.feed_drivers, t.position_samples)
     assert_same_rows(spark_rows(streamed), spark_rows(batch))
+
+
+def test_late_arrival_windows_match_a_replay_of_the_watermark_rule(spark, small_base):
+    from collections import Counter
+    from datetime import timedelta
+
+    chunks = _split("position_samples", small_base, 4)
+    source = tempfile.mkdtemp(prefix="src-")
+    target = tempfile.mkdtemp(prefix="out-")
+    allowance = timedelta(seconds=30)
+    width = timedelta(seconds=60)
+    counted, diverted = Counter(), Counter()
+    seen_max = None
+    for i in range(len(chunks)):
+        _land(chunks, f"{source}/position_samples.parquet", [i])
+        out = run_late_arrival_windows(spark, source, target, lateness_seconds=30)
+        rows = chunks[i][1].to_pylist()
+        for r in rows:
+            start = r["date"].replace(second=0, microsecond=0)
+            late = seen_max is not None and start + width <= seen_max - allowance
+            (diverted if late else counted)[(r["session_key"], start)] += 1
+        batch_max = max(r["date"] for r in rows)
+        seen_max = batch_max if seen_max is None else max(seen_max, batch_max)
+    expected = [(k, start.replace(tzinfo=None), counted[(k, start)], diverted[(k, start)],
+                 start + width <= seen_max - allowance)
+                for k, start in set(counted) | set(diverted)]
+    got = [(r.session_key, r.window_start.replace(tzinfo=None), r.samples, r.diverted, r.closed) for r in out.collect()]
+    assert sum(diverted.values()) > 0
+    assert sorted(got) == sorted(expected)
