@@ -27,7 +27,13 @@ from pitwall.plans.season import (
     season_tracks,
 )
 from pitwall.operators.codes import rejected_map_lines
-from pitwall.sinks.tables import append_with_ids, insert_new_keys, path_exists, replace_partitions
+from pitwall.sinks.tables import (
+    append_with_ids,
+    append_with_unique_ids,
+    insert_new_keys,
+    path_exists,
+    replace_partitions,
+)
 
 DIMENSIONS = ("constructors", "drivers", "tracks")
 
@@ -61,7 +67,7 @@ def stored_dimensions(spark: SparkSession, target: str) -> DataFrame:
 
 
 def load_results(spark: SparkSession, sheets: Sheets, target: str) -> DataFrame:
-    """Load both sheets as coded facts with generated ids, partitioned by year.
+    """Load both sheets as coded facts with unique generated ids, partitioned by year.
 
     Rejected rows go to ``rejected_rows`` with their reason, per-source counts of
     loaded and rejected rows to ``load_counts``, and the code maps to the
@@ -69,8 +75,8 @@ def load_results(spark: SparkSession, sheets: Sheets, target: str) -> DataFrame:
     """
     quali, race = loadable_facts(sheets)
     for session, facts in (("qualifying", quali), ("race", race)):
-        append_with_ids(spark, facts.select(*FACT_COLUMNS), f"{target}/{session}_results",
-                        "file_name", "line_no", partition_by=("year",))
+        append_with_unique_ids(spark, facts.select(*FACT_COLUMNS), f"{target}/{session}_results",
+                               partition_by=("year",))
     rejected = rejected_rows(sheets)
     rejected.write.mode("overwrite").parquet(f"{target}/rejected_rows")
     loaded = spark.read.parquet(f"{target}/qualifying_results").select(F.lit("quali_sheet_rows").alias("source")) \

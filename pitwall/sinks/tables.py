@@ -71,6 +71,28 @@ def append_with_ids(spark: SparkSession, rows: DataFrame, target: str, file_col:
     return numbered
 
 
+def append_with_unique_ids(spark: SparkSession, rows: DataFrame, target: str, id_col: str = "id",
+                           partition_by: Sequence[str] = ()) -> DataFrame:
+    """Append rows with ids that are unique and above the stored maximum.
+
+    The id is ``stored max + 1 + monotonically_increasing_id()``: the partition
+    index in the high bits and the row's index inside it in the low bits, so
+    ids never repeat and no shuffle or global order is needed. Use
+    :func:`append_with_ids` when ids must be dense and follow file order.
+    """
+    if has_data(spark, target):
+        stored_max = spark.read.parquet(target).agg(F.max(id_col)).head()[0] or 0
+    else:
+        stored_max = 0
+    numbered = rows.select((F.lit(stored_max + 1).cast("bigint") + F.monotonically_increasing_id()).alias(id_col),
+                           *rows.columns)
+    writer = numbered.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
+    return numbered
+
+
 def insert_new_keys(spark: SparkSession, rows: DataFrame, target: str, keys: Sequence[str],
                     order: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Insert rows whose key is not stored yet; stored rows win.
@@ -85,13 +107,12 @@ def insert_new_keys(spark: SparkSession, rows: DataFrame, target: str, keys: Seq
         others = [c for c in rows.columns if c not in keys]
         batch = rows.groupBy(*keys).agg(F.min_by(F.struct(*others), order).alias("_r")) \
             .select(*keys, *[F.col("_r")[c].alias(c) for c in others])
-    batch = batch.select(*rows.columns)
+    fresh = batch.select(*rows.columns)
     if has_data(spark, target):
         stored = spark.read.parquet(target).select(*keys)
-        batch = batch.join(stored, list(keys), "left_anti")
-    # Materialise the new rows before writing into the folder the anti-join reads.
-    checkpoint_root(spark)
-    fresh = batch.checkpoint(eager=True)
+        # Materialise the new rows before writing into the folder the anti-join reads.
+        checkpoint_root(spark)
+        fresh = fresh.join(stored, list(keys), "left_anti").checkpoint(eager=True)
     writer = fresh.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -279,3 +279,15 @@ def test_time_cells_parse_or_give_null(spark):
     assert got[6].total == 5853.584 and got[7].gap == 13.548 and (got[8].laps, got[9].laps) == (1, 3)
     assert [r.status for r in got] == [None if c is None else s for c, s in zip(cells, [
         "1:18.512", "01:18.5", "DNF", "", "1:18.512\n", "x1:18.5", "winner", "gap", "lapped", "lapped", None])]
+
+
+def test_unique_ids_stay_unique_across_loads(spark, scratch):
+    from pitwall.sinks.tables import append_with_unique_ids
+    rows = spark.createDataFrame([(f"f{i % 3}.csv", i) for i in range(50)], "file_name string, line_no int") \
+        .repartition(4)
+    append_with_unique_ids(spark, rows, scratch)
+    append_with_unique_ids(spark, rows, scratch)
+    stored = spark.read.parquet(scratch)
+    assert stored.count() == 100
+    assert stored.select("id").distinct().count() == 100
+    assert stored.agg(F.min("id")).head()[0] >= 1
