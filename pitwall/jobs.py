@@ -8,7 +8,6 @@ and return what they stored, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitwall.plans import feeds, graph, loader, pipelines, reports, season as season_plan, sketches
 from pitwall.plans.loader import Sheets
@@ -17,7 +16,6 @@ from pitwall.session import conform, work_dir
 from pitwall.sources.tables import Tables, table_path
 
 SHEET_TABLES = ["quali_sheet_rows", "race_sheet_rows", "team_code_map", "driver_code_map", "track_code_map"]
-FEED_TABLES = ["feed_meetings", "feed_sessions", "feed_drivers", "position_samples"]
 
 
 def _sheets(spark: SparkSession, base: str) -> Sheets:

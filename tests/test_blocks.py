@@ -8,7 +8,6 @@ from datetime import timedelta
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from pitwall.operators.classification import final_positions, pack_classifications
 from pitwall.operators.ordering import running_max_before, sequential_ids
