@@ -10,8 +10,11 @@ from pyspark.sql import types as T
 
 # Settings every job expects. Timestamps are UTC end to end; AQE re-plans joins
 # and coalesces shuffle partitions at runtime; skew-join splitting covers the
-# hot session of the position feed.
+# hot session of the position feed; streaming state lives in RocksDB, off the
+# JVM heap, because per-(session, driver) state grows with the feed.
 SESSION_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
