@@ -25,14 +25,46 @@ def latest_by(df: DataFrame, keys: Sequence[str], order: str, values: Sequence[s
     return out.select(*keys, *[F.col("_latest")[v].alias(v) for v in values], first_col, last_col)
 
 
-def number_by_first(df: DataFrame, partition: Sequence[str], order: str, out: str) -> DataFrame:
-    """Number rows 1.. within each partition by an order column.
-
-    Used on small dimension-sized inputs (meetings, team names), where the
-    partition is a season.
+def number_by_first(df: DataFrame, partition: Sequence[str], order: str, out: str,
+                    block_rows: int = 1 << 16) -> DataFrame:
+    """Number rows 1.. within each partition by a numeric order column.
+
+    ``order`` must be unique within a partition (an arrival number). The
+    numbering is two-level, so no task holds a whole partition (a season):
+    rows are cut into blocks of ``block_rows`` order values, block sizes are
+    counted and summed over earlier blocks on the small block table, and a
+    window bounded by one block adds the row's place inside it.
+    """
+    keyed = df.withColumn("_nblk", F.floor(F.col(order) / F.lit(block_rows)))
+    blocks = keyed.groupBy(*partition, "_nblk").agg(F.count(F.lit(1)).alias("_nrows"))
+    before = Window.partitionBy(*partition).orderBy("_nblk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_noff", F.coalesce(F.sum("_nrows").over(before), F.lit(0))).drop("_nrows")
+    inside = Window.partitionBy(*partition, "_nblk").orderBy(F.col(order).asc())
+    keyed = keyed.withColumn("_nin", F.row_number().over(inside))
+    # Null-safe keys: a row whose partition value is null is numbered among its peers.
+    keys = [*partition, "_nblk"]
+    right = blocks.select(*[F.col(c).alias(f"_b{c}") for c in keys], "_noff")
+    cond = F.col(keys[0]).eqNullSafe(F.col(f"_b{keys[0]}"))
+    for c in keys[1:]:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_b{c}"))
+    joined = keyed.join(right, cond, "inner")
+    return joined.withColumn(out, (F.col("_noff") + F.col("_nin")).cast("int")) \
+        .drop("_nin", "_noff", *keys[-1:], *[f"_b{c}" for c in keys])
+
+
+def rank_desc(df: DataFrame, partition: Sequence[str], value: str, out: str) -> DataFrame:
+    """``1 +`` the number of rows of the same partition with a larger ``value``
+    (ties share a rank), without a window over the whole partition.
+
+    Rows are counted per distinct value first; the running count runs over the
+    distinct values of a partition only (for points totals, a few hundred),
+    then joins back.
     """
-    w = Window.partitionBy(*partition).orderBy(F.col(order).asc())
-    return df.withColumn(out, F.row_number().over(w).cast("int"))
+    hist = df.groupBy(*partition, value).agg(F.count(F.lit(1)).alias("_rcount"))
+    above = Window.partitionBy(*partition).orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    hist = hist.withColumn(out, (F.coalesce(F.sum("_rcount").over(above), F.lit(0)) + 1).cast("int")) \
+        .drop("_rcount")
+    return df.join(hist, [*partition, value], "inner")
 
 
 def sequential_ids(df: DataFrame, file_col: str, line_col: str, start: Column | int = 0,

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.points import POINTS_BY_POSITION, points_for
+from pitwall.operators.ordering import rank_desc
 from pitwall.operators.slots import align_sessions, pair_within
 from pitwall.plans.season import Season
 
@@ -170,8 +171,8 @@ def season_driver_standings(season: Season, scale: tuple[int, ...] = POINTS_BY_P
         F.count_if(F.col("position") <= 3).alias("podiums"),
         F.count(F.lit(1)).alias("races"),
     )
-    rank = F.rank().over(Window.partitionBy("year").orderBy(F.col("points").desc()))
-    return table.withColumn("rank", rank.cast("int"))
+    return rank_desc(table, ["year"], "points", "rank") \
+        .select("year", "driver_id", "points", "wins", "podiums", "races", "rank")
 
 
 def season_constructor_standings(season: Season, scale: tuple[int, ...] = POINTS_BY_POSITION) -> DataFrame:
@@ -182,8 +183,7 @@ def season_constructor_standings(season: Season, scale: tuple[int, ...] = POINTS
         F.sum("points").cast("bigint").alias("points"),
         F.count(F.lit(1)).alias("entries"),
     )
-    rank = F.rank().over(Window.partitionBy("year").orderBy(F.col("points").desc()))
-    return table.withColumn("rank", rank.cast("int"))
+    return rank_desc(table, ["year"], "points", "rank").select("year", "constructor_id", "points", "entries", "rank")
 
 
 def _running_standings(season: Season, entity: str, scale: tuple[int, ...]) -> DataFrame:
@@ -206,8 +206,8 @@ def _running_standings(season: Season, entity: str, scale: tuple[int, ...]) -> D
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cumulative = scored.withColumn(
         "cumulative_points", F.sum(F.coalesce(F.col("points"), F.lit(0))).over(running).cast("bigint"))
-    rank = F.rank().over(Window.partitionBy("year", "race_id").orderBy(F.col("cumulative_points").desc()))
-    return cumulative.select("year", "race_id", entity, "cumulative_points", rank.cast("int").alias("rank"))
+    ranked = rank_desc(cumulative, ["year", "race_id"], "cumulative_points", "rank")
+    return ranked.select("year", "race_id", entity, "cumulative_points", "rank")
 
 
 def standings_after_each_round(season: Season, scale: tuple[int, ...] = POINTS_BY_POSITION) -> DataFrame:

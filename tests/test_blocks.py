@@ -73,3 +73,25 @@ def test_packing_matches_a_plain_replay(spark, moves):
     got = pack_classifications(final_positions(samples), ["session_key"]).collect()
     assert (list(got[0].positions) if got and got[0].positions is not None else None) == expected \
         or (expected is None and not got)
+
+
+def test_numbering_by_first_with_small_blocks(spark):
+    rng = random.Random(5)
+    seqs = rng.sample(range(10_000), 300)
+    rows = [(rng.choice([2030, 2031, None]), s) for s in seqs]
+    df = spark.createDataFrame(rows, "year int, seq long")
+    from pitwall.operators.ordering import number_by_first
+    got = {(r.year, r.seq): r.n for r in number_by_first(df, ["year"], "seq", "n", block_rows=16).collect()}
+    expected = {}
+    for year in (2030, 2031, None):
+        for i, s in enumerate(sorted(s for y, s in rows if y == year), start=1):
+            expected[(year, s)] = i
+    assert got == expected
+
+
+def test_rank_desc_shares_ranks_on_ties(spark):
+    from pitwall.operators.ordering import rank_desc
+    df = spark.createDataFrame([(1, "a", 10), (1, "b", 25), (1, "c", 10), (1, "d", 0), (2, "e", 3)],
+                               "year int, who string, points long")
+    got = {r.who: r.rank for r in rank_desc(df, ["year"], "points", "rank").collect()}
+    assert got == {"b": 1, "a": 2, "c": 2, "d": 4, "e": 1}
