@@ -146,3 +146,23 @@ def test_late_arrival_windows_match_a_replay_of_the_watermark_rule(spark, small_
     got = [(r.session_key, r.window_start.replace(tzinfo=None), r.samples, r.diverted, r.closed) for r in out.collect()]
     assert sum(diverted.values()) > 0
     assert sorted(got) == sorted(expected)
+
+
+def test_a_batch_cut_off_mid_write_is_replaced_on_restart(spark, small_base):
+    source = tempfile.mkdtemp(prefix="src-")
+    target = tempfile.mkdtemp(prefix="out-")
+    race = _split("race_sheet_rows", small_base, 2)
+    quali = _split("quali_sheet_rows", small_base, 1)
+    _land(quali, f"{source}/quali_sheet_rows.parquet", [0])
+    _land(race, f"{source}/race_sheet_rows.parquet", [0])
+    maps = _sheets(spark, small_base)
+    run_incremental_load(spark, source, maps, target)
+    # Made-up leftovers of a run that died while writing the next race batch: wrong rows under batch 1.
+    stale = spark.createDataFrame([(2099, "X", "X", "X", "1", 1, "stale.csv", 2)],
+                                  "year int, track_code string, driver_code string, constructor_code string, "
+                                  "position string, starting_grid int, file_name string, line_no int")
+    stale.write.parquet(f"{target}/race_facts/batch_id=1")
+    _land(race, f"{source}/race_sheet_rows.parquet", [1])
+    streamed = run_incremental_load(spark, source, maps, target)
+    expected = distinct_facts(maps)
+    assert_same_rows(spark_rows(streamed.select(*expected.columns)), spark_rows(expected))
