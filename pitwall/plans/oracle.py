@@ -721,6 +721,15 @@ LEFT JOIN sarr r ON r.year = m.year AND r.race_id = m.race_id AND r.kind = 'spri
 WHERE p.sq IS NOT NULL OR p.sp IS NOT NULL
 """)
 
+# The facts a load stores, without their ids (ids are only required to be unique).
+LOADED_FACTS_SQL = _sheets("""
+SELECT 'qualifying' AS session, year, track_code, driver_code, constructor_code, position,
+       CAST(NULL AS INTEGER) AS starting_grid, file_name, line_no FROM nq
+UNION ALL
+SELECT 'race', year, track_code, driver_code, constructor_code, position, starting_grid, file_name, line_no
+FROM race_f
+""")
+
 ORACLE_SQL: dict[str, str] = {
     "season_drivers": SEASON_DRIVERS_SQL,
     "season_tracks": SEASON_TRACKS_SQL,
