@@ -28,7 +28,7 @@ from pitwall.operators.classification import (
     pick_sessions_by,
     resolve_clashes,
 )
-from pitwall.operators.ordering import number_by_first
+from pitwall.operators.ordering import latest_by, number_by_first
 from pitwall.operators.slots import SLOT_SCHEMA, unnest_positions
 
 
@@ -49,14 +49,14 @@ def season_driver_records(feed_drivers: DataFrame) -> DataFrame:
 
 def season_drivers(feed_drivers: DataFrame) -> DataFrame:
     """The season driver table: the last record per (year, driver_number)."""
-    last = feed_drivers.where(F.col("driver_number").isNotNull()).groupBy("year", "driver_number").agg(
-        F.max_by(F.struct("full_name", "team_name", "country_code"), "seq").alias("_r"))
+    last = latest_by(feed_drivers.where(F.col("driver_number").isNotNull()), ["year", "driver_number"], "seq",
+                     ["full_name", "team_name", "country_code"])
     return last.select(
         "year",
         F.col("driver_number").alias("driver_id"),
-        F.col("_r.full_name").alias("driver_name"),
-        F.col("_r.team_name").alias("team_name"),
-        F.col("_r.country_code").alias("country_code"),
+        F.col("full_name").alias("driver_name"),
+        "team_name",
+        "country_code",
     )
 
 
@@ -229,6 +229,11 @@ class Season:
     def entries(self) -> DataFrame:
         return entries_from_documents(self.documents)
 
+    def release(self) -> None:
+        """Drop the cached documents once no more reports will run."""
+        if "documents" in self.__dict__:
+            self.documents.unpersist()
+
     @cached_property
     def drivers(self) -> DataFrame:
         return season_drivers(self.feed_drivers)
