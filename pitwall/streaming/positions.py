@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from pitwall.streaming.common import (
     BATCH_COL,
-    latest_rows,
     read_batches,
     run_to_end,
     start_available_now,
     table_stream,
     write_batch,
 )
+from pitwall.streaming.compaction import fold_changes
 
 FINALS_SCHEMA = ("session_key string, driver_number int, position int, last_seq bigint, first_seq bigint, "
                  "samples bigint")
@@ -48,8 +48,9 @@ def run_final_positions(spark: SparkSession, source: str, target: str,
 
 
 def current_final_positions(spark: SparkSession, target: str) -> DataFrame:
-    changes = read_batches(spark, f"{target}/changes", FINALS_SCHEMA)
-    return latest_rows(changes, ["session_key", "driver_number"])
+    """Current finals: unseen batches folded into the compact current table."""
+    return fold_changes(spark, f"{target}/changes", f"{target}/state", ["session_key", "driver_number"],
+                        FINALS_SCHEMA)
 
 
 def sample_rate_stream(samples: DataFrame) -> DataFrame:
@@ -74,9 +75,8 @@ def run_sample_rate(spark: SparkSession, source: str, target: str,
         write_batch(batch, f"{target}/changes", batch_id)
 
     run_to_end([start_available_now(stream, f"{target}/checkpoint", handle)])
-    changes = read_batches(spark, f"{target}/changes",
+    current = fold_changes(spark, f"{target}/changes", f"{target}/state", ["session_key", "window_start"],
                            "session_key string, window_start timestamp, samples bigint, driver_set array<int>")
-    current = latest_rows(changes, ["session_key", "window_start"])
     return current.select("session_key", "window_start", "samples",
                           F.size("driver_set").cast("bigint").alias("drivers"))
 

@@ -166,3 +166,30 @@ def test_a_batch_cut_off_mid_write_is_replaced_on_restart(spark, small_base):
     streamed = run_incremental_load(spark, source, maps, target)
     expected = distinct_facts(maps)
     assert_same_rows(spark_rows(streamed.select(*expected.columns)), spark_rows(expected))
+
+
+def test_folding_changes_keeps_one_current_row_per_key(spark):
+    from pitwall.streaming.common import write_batch
+    from pitwall.streaming.compaction import fold_changes
+
+    root = tempfile.mkdtemp(prefix="fold-")
+    schema = "k string, v int"
+
+    def batch(rows, batch_id):
+        write_batch(spark.createDataFrame(rows, schema), f"{root}/changes", batch_id)
+
+    def current():
+        return sorted(tuple(r) for r in fold_changes(spark, f"{root}/changes", f"{root}/state", ["k"], schema,
+                                                     buckets=4).collect())
+
+    batch([("a", 1), ("b", 1)], 0)
+    assert current() == [("a", 1), ("b", 1)]
+    batch([("a", 2)], 1)
+    batch([("a", 3), ("c", 7)], 2)
+    assert current() == [("a", 3), ("b", 1), ("c", 7)]
+    # Made-up leftovers of a refresh that died before recording itself: never read.
+    spark.createDataFrame([("a", 99, 0)], "k string, v int, bucket int").write \
+        .partitionBy("bucket").parquet(f"{root}/state/current/v9-dead")
+    assert current() == [("a", 3), ("b", 1), ("c", 7)]
+    batch([("b", 4)], 3)
+    assert current() == [("a", 3), ("b", 4), ("c", 7)]
