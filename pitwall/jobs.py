@@ -516,3 +516,11 @@ def sprint_classifications(spark: SparkSession, base: str) -> DataFrame:
     out = season_plan.sprint_classifications(t.feed_meetings, t.feed_sessions, t.feed_drivers, t.position_samples)
     return conform(out, "year int, race_id int, meeting_key string, sprint_quali_session_key string, "
                         "sprint_session_key string, sprint_quali_positions string, sprint_positions string")
+
+
+def qualifying_stage_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Qualifying sessions, Q2 and Q3 appearances and timed Q3 laps per driver code and season."""
+    from pitwall.plans.timing import qualifying_stage_counts as stages
+    return conform(stages(_sheets(spark, base)),
+                   "year int, driver_code string, sessions bigint, reached_q2 bigint, reached_q3 bigint, "
+                   "timed_q3 bigint")

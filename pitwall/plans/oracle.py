@@ -730,6 +730,14 @@ SELECT 'race', year, track_code, driver_code, constructor_code, position, starti
 FROM race_f
 """)
 
+QUALIFYING_STAGE_COUNTS_SQL = _sheets(_SHEET_LINES + f"""
+SELECT year, driver_code, count(*) AS sessions,
+       count(*) FILTER (WHERE q2 IS NOT NULL OR q3 IS NOT NULL) AS reached_q2,
+       count(*) FILTER (WHERE q3 IS NOT NULL) AS reached_q3,
+       count(*) FILTER (WHERE {_lap('q3')} IS NOT NULL) AS timed_q3
+FROM qcoded WHERE year IS NOT NULL GROUP BY year, driver_code
+""")
+
 ORACLE_SQL: dict[str, str] = {
     "season_drivers": SEASON_DRIVERS_SQL,
     "season_tracks": SEASON_TRACKS_SQL,
@@ -789,4 +797,5 @@ ORACLE_SQL: dict[str, str] = {
     "fastest_lap_holders": FASTEST_LAP_HOLDERS_SQL,
     "constructor_standings_after_each_round": CONSTRUCTOR_STANDINGS_AFTER_EACH_ROUND_SQL,
     "sprint_classifications": SPRINT_CLASSIFICATIONS_SQL,
+    "qualifying_stage_counts": QUALIFYING_STAGE_COUNTS_SQL,
 }

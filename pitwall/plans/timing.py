@@ -79,3 +79,19 @@ def fastest_lap_holders(sheets: Sheets, scale: tuple[int, ...] = POINTS_BY_POSIT
         "year", "track_code", "driver_code", "position", lap.alias("lap_time"), lap_seconds(lap).alias("lap_seconds"),
         official.alias("official_points"), table.alias("table_points"),
         (official - table).alias("bonus_points"), "file_name", "line_no")
+
+
+def qualifying_stage_counts(sheets: Sheets) -> DataFrame:
+    """How far each driver got in the qualifying knockout, per season.
+
+    A line reached Q2 (Q3) when its Q2 (Q3) cell holds anything, a time or a
+    ``DNF``/``DNS``; repeated landings of a line count once; lines without a
+    season are left out.
+    """
+    rows = _coded(_distinct_lines(sheets.quali_rows), sheets).where(F.col("year").isNotNull())
+    return rows.groupBy("year", "driver_code").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("q2").isNotNull() | F.col("q3").isNotNull()).alias("reached_q2"),
+        F.count_if(F.col("q3").isNotNull()).alias("reached_q3"),
+        F.count_if(lap_seconds("q3").isNotNull()).alias("timed_q3"),
+    )
