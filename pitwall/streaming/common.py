@@ -42,8 +42,12 @@ def table_stream(spark: SparkSession, source: str, name: str, max_files_per_trig
 
 def write_batch(df: DataFrame, target: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write one micro-batch into ``target/batch_id=<id>``, replacing an earlier
-    attempt of the same batch."""
-    writer = df.write.mode("overwrite")
+    attempt of the same batch.
+
+    The overwrite is static: the whole batch folder is replaced, including
+    partitions a failed attempt wrote and this attempt does not.
+    """
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{target}/{BATCH_COL}={batch_id}")

@@ -20,6 +20,9 @@ _SHEETS = {"qualifying": "quali_sheet_rows", "race": "race_sheet_rows"}
 FACT_SCHEMA = ("year int, track_code string, driver_code string, constructor_code string, position string, "
                "starting_grid int, file_name string, line_no int")
 
+# Hash buckets of file names in the stored facts.
+FILE_BUCKETS = 64
+
 
 def run_incremental_load(spark: SparkSession, source: str, maps: Sheets, target: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
@@ -27,7 +30,7 @@ def run_incremental_load(spark: SparkSession, source: str, maps: Sheets, target:
 
     Per micro-batch: rows repeated in the batch collapse on (file, line); lines
     already stored by an earlier batch are dropped with an anti-join that reads
-    only the stored keys of the batch's own files; the rest are coded against
+    only the stored buckets of the batch's own files; the rest are coded against
     the static maps and written under the batch id, with the batch's rejected
     rows and the list of files it touched. ``maps`` supplies the code maps; its
     sheet frames are replaced by each batch.
@@ -48,9 +51,12 @@ def _batch_handler(spark: SparkSession, maps: Sheets, target: str, session: str)
     def handle(batch: DataFrame, batch_id: int) -> None:
         others = [c for c in batch.columns if c not in ("file_name", "line_no")]
         lines = batch.groupBy("file_name", "line_no").agg(*[F.any_value(c).alias(c) for c in others])
-        files = lines.select("file_name").distinct()
-        stored = read_batches(spark, facts_dir, FACT_SCHEMA).where(F.col(BATCH_COL) != batch_id) \
-            .select("file_name", "line_no").join(files, "file_name", "left_semi")
+        files = lines.select("file_name").distinct().withColumn("file_bucket", _file_bucket())
+        buckets = [r.file_bucket for r in files.select("file_bucket").distinct().collect()]
+        # Only the stored buckets of this batch's files are read (partition pruning).
+        stored = read_batches(spark, facts_dir, f"{FACT_SCHEMA}, file_bucket int") \
+            .where((F.col(BATCH_COL) != batch_id) & F.col("file_bucket").isin(buckets)) \
+            .select("file_name", "line_no").join(files.select("file_name"), "file_name", "left_semi")
         fresh = lines.join(stored, ["file_name", "line_no"], "left_anti").cache()
         empty_quali = spark.createDataFrame([], maps.quali_rows.schema)
         empty_race = spark.createDataFrame([], maps.race_rows.schema)
@@ -63,7 +69,8 @@ def _batch_handler(spark: SparkSession, maps: Sheets, target: str, session: str)
             view = Sheets(empty_quali, fresh, maps.team_map, maps.driver_map, maps.track_map)
             facts = loadable_facts(view)[1]
             rejected = rejected_rows(view).where(F.col("source") == "race_sheet_rows")
-        write_batch(facts.select(*FACT_COLUMNS), facts_dir, batch_id)
+        write_batch(facts.select(*FACT_COLUMNS).withColumn("file_bucket", _file_bucket()), facts_dir, batch_id,
+                    partition_by=["file_bucket"])
         write_batch(rejected, f"{target}/{session}_rejected", batch_id)
         write_batch(files, f"{target}/{session}_files", batch_id)
         fresh.unpersist()
@@ -71,7 +78,14 @@ def _batch_handler(spark: SparkSession, maps: Sheets, target: str, session: str)
     return handle
 
 
+def _file_bucket():
+    """Hash bucket of a sheet file: stored facts are partitioned by it, so the
+    duplicate check of a batch reads only the buckets of its own files."""
+    return F.pmod(F.xxhash64("file_name"), F.lit(FILE_BUCKETS)).cast("int")
+
+
 def stored_incremental_facts(spark: SparkSession, target: str) -> DataFrame:
-    parts = [read_batches(spark, f"{target}/{s}_facts", FACT_SCHEMA).select(F.lit(s).alias("session"), *FACT_COLUMNS)
+    parts = [read_batches(spark, f"{target}/{s}_facts", f"{FACT_SCHEMA}, file_bucket int")
+             .select(F.lit(s).alias("session"), *FACT_COLUMNS)
              for s in _SHEETS]
     return parts[0].unionByName(parts[1])

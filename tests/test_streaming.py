@@ -161,7 +161,8 @@ def test_a_batch_cut_off_mid_write_is_replaced_on_restart(spark, small_base):
     stale = spark.createDataFrame([(2099, "X", "X", "X", "1", 1, "stale.csv", 2)],
                                   "year int, track_code string, driver_code string, constructor_code string, "
                                   "position string, starting_grid int, file_name string, line_no int")
-    stale.write.parquet(f"{target}/race_facts/batch_id=1")
+    stale.withColumn("file_bucket", F.lit(0)).write.partitionBy("file_bucket") \
+        .parquet(f"{target}/race_facts/batch_id=1")
     _land(race, f"{source}/race_sheet_rows.parquet", [1])
     streamed = run_incremental_load(spark, source, maps, target)
     expected = distinct_facts(maps)
