@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.decontaminate import contained_items
 from pitwall.llm.languages import language_of, learn_languages
+from pitwall.llm.line_dedup import drop_repeated_lines
 from pitwall.llm.mixing import mix_sources
 from pitwall.llm.quality import learn_quality, quality_of
 from pitwall.llm.simhash import fingerprint_of, near_duplicate_groups
@@ -92,3 +93,8 @@ def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
     """The training mixture of all documents: a row for each time a document is used."""
     return mix_by_domain(read_table(spark, base, "documents")).select(
         "doc_id", domain_of().alias("domain"), "lang", "source", F.octet_length("text").cast("bigint").alias("n_bytes"))
+
+
+def deduplicated_lines(spark: SparkSession, base: str) -> DataFrame:
+    """All documents without the lines that occurred earlier, up to one changed word."""
+    return drop_repeated_lines(read_table(spark, base, "documents").select("doc_id", "text"))
