@@ -21,8 +21,7 @@ from pitwall.sources.tables import read_table
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality network, trained on the labelled ones, finds poor."""
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", "quality")
-    model = learn_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = learn_quality(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(quality_of(docs, model) >= 0.5)
 
 

@@ -119,27 +119,31 @@ class QualityModel:
         return model
 
 
-def learn_quality(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
-                  per_label: int = 1_500, longest: int = 30_000) -> QualityModel | float:
+def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                  label_col: str = "quality", per_label: int = 1_500, longest: int = 30_000) -> QualityModel | float:
     """Fit a model on at most ``per_label`` texts of each label, taken in hash order of their ids.
 
-    Only texts of up to ``longest`` characters are drawn, which bounds what the driver
-    receives; scoring has no such limit. The offset is then set for the labels' shares
-    among all labelled rows. If only one label occurs, or none, there is nothing to
-    learn: the result is the share of label 1 (0.5 without labels).
+    Only the drawn ids are joined to the documents, so no text is shuffled. Texts of
+    more than ``longest`` characters are left out of the draw, which bounds what the
+    driver receives; scoring has no such limit. The offset is then set for the labels'
+    shares among all labelled rows. If only one label occurs, or none, there is nothing
+    to learn: the result is the share of label 1 (0.5 without labels).
     """
-    rows = labelled.select(F.col(label_col).cast("int").alias("label"), F.coalesce(text_col, F.lit("")).alias("text"),
-                           F.xxhash64(id_col).alias("at")).where("label in (0, 1)")
+    rows = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")) \
+        .where("label in (0, 1) and id is not null").dropDuplicates(["id"])
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(counts) < 2:
         return float(next(iter(counts), 0.5))
-    drawn = [r for label in (0, 1) for r in rows.where((F.col("label") == label) & (F.length("text") <= longest))
-             .orderBy("at", "text").limit(per_label).collect()]
-    labels = np.array([r["label"] for r in drawn], float)
-    share = labels.mean()
-    if share in (0, 1):
+    drawn = [rows.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(per_label) for label in (0, 1)]
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")) \
+        .where(F.length("text") <= longest)
+    sample = sorted(tuple(r) for r in texts.join(F.broadcast(drawn[0].unionAll(drawn[1])), "id")
+                    .select("id", "text", "label").dropDuplicates(["id"]).collect())
+    target = np.array([label for _, _, label in sample], float)
+    if len(set(target)) < 2:
         return counts[1] / (counts[0] + counts[1])
-    model = QualityModel.fit([r["text"] for r in drawn], labels)
+    model = QualityModel.fit([text for _, text, _ in sample], target)
+    share = target.mean()
     model.offset += float(np.log(counts[1] / counts[0]) - np.log(share / (1 - share)))
     return model
 

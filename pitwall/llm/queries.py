@@ -47,8 +47,7 @@ def document_token_counts(spark: SparkSession, base: str) -> DataFrame:
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """Quality of every document, learned from the labelled documents not held out."""
     docs, labels = read_table(spark, base, "documents"), read_table(spark, base, "labels")
-    labelled = docs.select("doc_id", "text").where(~held_out()).join(labels.select("doc_id", "quality"), "doc_id")
-    score = quality_of(docs, learn_quality(labelled))
+    score = quality_of(docs, learn_quality(docs, labels.where(~held_out())))
     return docs.select("doc_id", held_out().alias("held_out"), score.alias("score")) \
         .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
