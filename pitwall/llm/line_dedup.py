@@ -64,6 +64,18 @@ def _without(w: Column, i: Column, p: Column) -> Column:
     return F.array(_key(REPLACED, i, F.size(w), *rest), _key(SHORTENED, F.size(w) - 1, *rest))
 
 
+def _ends(words: str, n: Column) -> Column:
+    """Hashes of a line's first and last words, up to half of it or ``BLOCK // 2``.
+
+    One edit leaves one end untouched. The other line may have a word less, so ends of
+    half a shorter line are listed too.
+    """
+    halves = [F.least(F.floor((n - less) / 2), F.lit(BLOCK // 2)).cast("int") for less in (0, 1)]
+    return F.array_distinct(F.flatten(F.array(*[F.array(
+        F.xxhash64(F.lit("first"), half, F.slice(words, F.lit(1), half)),
+        F.xxhash64(F.lit("last"), half, F.slice(words, n - half + 1, half))) for half in halves])))
+
+
 def _one_edit(a: str, b: str) -> Column:
     """Whether two word arrays differ by at most one word replaced, added or taken out."""
     x, y = F.col(a), F.col(b)
@@ -82,26 +94,20 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """``(id, line)`` for every line, counted from 0, that has an equal or near-equal one earlier.
 
     Earlier means a smaller id, or the same document further up. Equal lines first
-    become one row. A long line goes on only if its first or its last words also occur
-    in another line, since one edit leaves one of the two untouched; this drops no pair.
+    become one row. A line goes on only if its first or its last words also begin or end
+    another line, since one edit leaves one of the two untouched; this drops no pair.
     """
     every = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("line", "text")) \
         .withColumn("words", _words("text")).withColumn("n", F.size("words")).where(F.col("n") >= MIN_WORDS)
-    half = F.lit(BLOCK // 2)
     hashed = every.select(
         F.struct("id", "line").alias("at"), F.xxhash64("words").alias("h1"), F.xxhash64(F.lit(1), "words").alias("h2"),
-        "n", F.xxhash64(F.slice("words", 1, half)).alias("head"),
-        F.xxhash64(F.slice("words", F.greatest(F.col("n") - half + 1, F.lit(1)), half)).alias("tail"))
+        _ends("words", F.col("n")).alias("ends"))
     hashed = saved(hashed, "lines")
-    kinds = saved(hashed.groupBy("h1", "h2").agg(F.min("at").alias("first"), *[F.first(c).alias(c) for c in ("n", "head", "tail")]),
-                  "line-kinds")
-
-    ends = kinds.where(F.col("n") >= BLOCK).select("first", F.explode(F.array(
-        F.struct(F.lit("head").alias("end"), F.col("head").alias("hash")),
-        F.struct(F.lit("tail").alias("end"), F.col("tail").alias("hash")))).alias("key"))
-    shared = ends.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    open_kinds = ends.join(shared, "key", "left_semi").select("first") \
-        .unionAll(kinds.where(F.col("n") <= BLOCK).select("first")).distinct()
+    kinds = saved(hashed.groupBy("h1", "h2").agg(F.min("at").alias("first"), F.min("ends").alias("ends")), "line-kinds")
+
+    ends = kinds.select("first", F.explode("ends").alias("end"))
+    shared = ends.groupBy("end").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    open_kinds = ends.join(shared, "end", "left_semi").select("first").distinct()
     wanted = open_kinds.groupBy(F.col("first.id").alias("id")).agg(F.collect_list("first.line").alias("lines"))
     texts = docs.select(F.col(id_col).alias("id"), F.split(text_col, "\n").alias("text"))
     candidates = saved(
