@@ -12,8 +12,8 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-# Words are remembered per Python worker up to this number, so its memory stays near 150 MB.
-REMEMBERED_WORDS = 500_000
+# Words are remembered per Python worker up to this number, so its memory stays near 100 MB.
+REMEMBERED_WORDS = 350_000
 LONGEST_REMEMBERED = 40
 
 # White space around a space, where a cut before the space could change the ids.
