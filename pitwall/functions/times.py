@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # A lap time: minutes, a colon, two-digit seconds and an optional fraction
 # ("1:18.512", older sheets "01:18.5").
 _LAP = r"^([0-9]{1,2}):([0-9]{2}(\.[0-9]+)?)\z"
-# A total race time: hours, minutes, seconds ("1:37:33.584").
+# A total race time: hours, minutes, seconds ("1:21:07.250").
 _TOTAL = r"^([0-9]+):([0-9]{2}):([0-9]{2}(\.[0-9]+)?)\z"
 # A gap to the winner in seconds ("+13.548").
 _GAP = r"^\+([0-9]+(\.[0-9]+)?)\z"

@@ -383,6 +383,11 @@ def replace_season_results(spark: SparkSession, base: str, year: int = 2024) ->
                         "line_no int")
 
 
+def build_one_season(spark: SparkSession, base: str, year: int = 2024) -> DataFrame:
+    """Rebuild one season from the feeds in a season store of its own."""
+    return pipelines.build_one_season(spark, _season(spark, base), work_dir(spark, "season-store"), year)
+
+
 def build_entries_from_sheets(spark: SparkSession, base: str) -> DataFrame:
     """Store the slot table derived from stored sheet facts."""
     target = work_dir(spark, "sheet-entries")

@@ -5,46 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.operators.components import connected_components
 from pitwall.plans.season import Season
-from pitwall.session import checkpoint_root
 
 
-def min_label_components(membership: DataFrame, vertices: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """Label every vertex with the smallest vertex id connected to it.
+def group_components(membership: DataFrame, vertices: DataFrame) -> DataFrame:
+    """``(vertex, label)``: every vertex with the smallest vertex linked to it.
 
-    ``membership`` holds ``(group, vertex)``: all vertices of a group are
-    linked. Labels flow vertex -> group -> vertex as two aggregations per
-    round, so no pair of group members is ever formed. Rounds repeat until no
-    label changes; each round's labels are a reliable checkpoint in the
-    session's checkpoint folder, so lineage stays one round deep and a lost
-    executor costs one round.
+    ``membership`` holds ``(group, vertex)``: all vertices of a group are linked. A
+    group becomes a star around its smallest vertex, so no pair of members is formed.
     """
-    checkpoint_root(membership.sparkSession)
-    labels = vertices.select("vertex", F.col("vertex").alias("label"))
-    for _ in range(max_iterations):
-        group_label = membership.join(labels, "vertex", "inner").groupBy("group").agg(F.min("label").alias("glabel"))
-        offered = membership.join(group_label, "group", "inner").groupBy("vertex") \
-            .agg(F.min("glabel").alias("offer"))
-        updated = labels.join(offered, "vertex", "left").select(
-            "vertex", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("_changed"))
-        updated = updated.checkpoint(eager=True)
-        changed = updated.where("_changed").count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_iterations} rounds")
+    centres = membership.groupBy("group").agg(F.min("vertex").alias("centre"))
+    found = connected_components(membership.join(centres, "group"), "vertex", "centre")
+    return vertices.join(found.withColumnRenamed("node", "vertex"), "vertex", "left") \
+        .select("vertex", F.coalesce("component", "vertex").alias("label"))
 
 
 def teammate_graph_components(season: Season) -> DataFrame:
     """Networks of drivers who shared a constructor in some race, across seasons."""
-    checkpoint_root(season.entries.sparkSession)
     race = season.entries.where(F.col("session") == "race")
     vertices = race.select(F.col("driver_id").alias("vertex")).distinct()
     membership = race.where(F.col("constructor_id").isNotNull()).select(
         F.struct("year", "race_id", "constructor_id").alias("group"), F.col("driver_id").alias("vertex")).distinct()
-    membership = membership.checkpoint(eager=True)
-    labels = min_label_components(membership, vertices.checkpoint(eager=True))
+    labels = group_components(membership, vertices)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label", "inner").select(
         F.col("vertex").alias("driver_id"), F.col("label").alias("component"), "size")

@@ -41,19 +41,17 @@ def finish_features(entries: DataFrame) -> DataFrame:
         .rangeBetween(Window.unboundedPreceding, -1)
     team_earlier = Window.partitionBy("year", "quali_constructor_id").orderBy("race_id") \
         .rangeBetween(Window.unboundedPreceding, -1)
-    field = entries.where(F.col("session") == "race").groupBy("year", "race_id") \
-        .agg(F.count(F.lit(1)).alias("field"))
-    quali = F.col("quali_position").cast("double")
+    field = entries.where(F.col("session") == "qualifying").groupBy("year", "race_id") \
+        .agg(F.count(F.lit(1)).cast("double").alias("field"))
+    in_team = pairs.where(F.col("quali_constructor_id").isNotNull()).select(
+        "year", "race_id", "driver_id", F.avg("race_position").over(team_earlier).alias("_team_form"))
     out = pairs.join(field, ["year", "race_id"], "inner").select(
-        "year", "race_id", "driver_id", "quali_constructor_id",
-        quali.alias("quali_position"),
+        "year", "race_id", "driver_id", "field",
+        F.col("quali_position").cast("double").alias("quali_position"),
         F.col("race_position").cast("double").alias("race_position"),
         F.avg("race_position").over(earlier).alias("_driver_form"),
         F.count(F.lit(1)).over(earlier).cast("double").alias("races_before"),
-        F.col("field").cast("double").alias("field"),
-    )
-    team_form = F.when(F.col("quali_constructor_id").isNotNull(), F.avg("race_position").over(team_earlier))
-    out = out.withColumn("_team_form", team_form)
+    ).join(in_team, ["year", "race_id", "driver_id"], "left")
     return out.select(
         "year", "race_id", "driver_id", "quali_position", "race_position",
         F.coalesce("_driver_form", "quali_position").alias("driver_form"),

@@ -6,9 +6,12 @@ Targets are folders passed in by the caller.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.functions.text import year_from_file_name
 from pitwall.plans.loader import (
     FACT_COLUMNS,
     Sheets,
@@ -19,6 +22,7 @@ from pitwall.plans.loader import (
     rejected_rows,
 )
 from pitwall.plans.season import (
+    DOCUMENT_SCHEMA,
     Season,
     StoredSeason,
     entries_from_documents,
@@ -32,8 +36,15 @@ from pitwall.sinks.tables import (
     append_with_unique_ids,
     insert_new_keys,
     path_exists,
-    replace_partitions,
+    replace_partition,
+    stored_max_id,
 )
+from pitwall.session import conform
+
+# Stored facts, as both result tables hold them.
+FACT_SCHEMA = ("id bigint, track_code string, driver_code string, constructor_code string, position string, "
+               "starting_grid int, file_name string, line_no int, year int")
+REJECTED_SCHEMA = "source string, file_name string, line_no bigint, reason string, value string"
 
 DIMENSIONS = ("constructors", "drivers", "tracks")
 
@@ -69,20 +80,22 @@ def stored_dimensions(spark: SparkSession, target: str) -> DataFrame:
 def load_results(spark: SparkSession, sheets: Sheets, target: str) -> DataFrame:
     """Load both sheets as coded facts with unique generated ids, partitioned by year.
 
-    Rejected rows go to ``rejected_rows`` with their reason, per-source counts of
-    loaded and rejected rows to ``load_counts``, and the code maps to the
+    Rejected rows of this load go to ``rejected_rows`` with their reason, per-source
+    counts of the rows it loaded and rejected to ``load_counts``, and the code maps to the
     dimension tables. Returns the stored facts of both sessions.
     """
     quali, race = loadable_facts(sheets)
-    for session, facts in (("qualifying", quali), ("race", race)):
-        append_with_unique_ids(spark, facts.select(*FACT_COLUMNS), f"{target}/{session}_results",
-                               partition_by=("year",))
+    loaded = spark.createDataFrame([], "source string")
+    for session, source, facts in (("qualifying", "quali_sheet_rows", quali), ("race", "race_sheet_rows", race)):
+        folder = f"{target}/{session}_results"
+        before = stored_max_id(spark, folder)
+        append_with_unique_ids(spark, facts.select(*FACT_COLUMNS), folder, partition_by=("year",))
+        loaded = loaded.unionByName(read_facts(spark, folder).where(F.col("id") > before)
+                                    .select(F.lit(source).alias("source")))
     rejected = rejected_rows(sheets)
     rejected.write.mode("overwrite").parquet(f"{target}/rejected_rows")
-    loaded = spark.read.parquet(f"{target}/qualifying_results").select(F.lit("quali_sheet_rows").alias("source")) \
-        .unionByName(spark.read.parquet(f"{target}/race_results").select(F.lit("race_sheet_rows").alias("source")))
     counts = loaded.groupBy("source").agg(F.count(F.lit(1)).alias("loaded")) \
-        .join(spark.read.parquet(f"{target}/rejected_rows").groupBy("source")
+        .join(spark.read.schema(REJECTED_SCHEMA).parquet(f"{target}/rejected_rows").groupBy("source")
               .agg(F.count(F.lit(1)).alias("rejected")), "source", "full") \
         .na.fill(0, ["loaded", "rejected"])
     counts.write.mode("overwrite").parquet(f"{target}/load_counts")
@@ -90,8 +103,13 @@ def load_results(spark: SparkSession, sheets: Sheets, target: str) -> DataFrame:
     return stored_facts(spark, target)
 
 
+def read_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """One stored result table; empty if no row of its sheets could be loaded."""
+    return spark.read.schema(FACT_SCHEMA).parquet(folder)
+
+
 def stored_facts(spark: SparkSession, target: str) -> DataFrame:
-    parts = [spark.read.parquet(f"{target}/{s}_results").select(F.lit(s).alias("session"), "id", *FACT_COLUMNS)
+    parts = [read_facts(spark, f"{target}/{s}_results").select(F.lit(s).alias("session"), "id", *FACT_COLUMNS)
              for s in ("qualifying", "race")]
     return parts[0].unionByName(parts[1])
 
@@ -110,12 +128,15 @@ def distinct_facts(sheets: Sheets) -> DataFrame:
 def replace_season(spark: SparkSession, sheets: Sheets, target: str, year: int) -> DataFrame:
     """Replace the stored facts of one season; other seasons stay untouched.
 
-    Only the ``year=Y`` partition is overwritten, so running it again gives the
-    same stored rows. Rows without a year are never written here.
+    The season's own folder is overwritten as a whole, also by no rows at all, so
+    running it again gives the same stored rows. Sheet rows of other seasons are
+    dropped before any code is looked up. Rows without a year are never written here.
     """
-    season = distinct_facts(sheets).where(F.col("year") == F.lit(year))
-    replace_partitions(season, target, ["year"])
-    return spark.read.parquet(target).where(F.col("year") == F.lit(year))
+    in_season = year_from_file_name("file_name") == F.lit(year)
+    own = replace(sheets, quali_rows=sheets.quali_rows.where(in_season), race_rows=sheets.race_rows.where(in_season))
+    replace_partition(distinct_facts(own), target, "year", year)
+    return spark.read.schema(FACT_SCHEMA.replace("id bigint", "session string")).parquet(target) \
+        .where(F.col("year") == F.lit(year))
 
 
 def load_all_seasons(sheets: Sheets, target: str) -> None:
@@ -134,12 +155,39 @@ def append_qualifying_twice(spark: SparkSession, sheets: Sheets, target: str) ->
 
 def build_season(spark: SparkSession, season: Season, target: str) -> DataFrame:
     """Write race documents, season constructors, drivers (last record each) and
-    tracks (first meeting per circuit). Returns the stored documents."""
-    season.documents.write.mode("overwrite").partitionBy("year").parquet(f"{target}/race_documents")
+    tracks (first meeting per circuit). Returns the stored documents.
+
+    The whole store is replaced: a season that the feeds no longer hold is gone.
+    """
+    season.documents.write.mode("overwrite").option("partitionOverwriteMode", "static") \
+        .partitionBy("year").parquet(f"{target}/race_documents")
     season_constructors(season.feed_drivers).write.mode("overwrite").parquet(f"{target}/season_constructors")
     season_drivers(season.feed_drivers).write.mode("overwrite").parquet(f"{target}/season_drivers")
     season_tracks(season.feed_meetings).write.mode("overwrite").parquet(f"{target}/season_tracks")
-    return spark.read.parquet(f"{target}/race_documents")
+    return spark.read.schema(DOCUMENT_SCHEMA).parquet(f"{target}/race_documents")
+
+
+SEASON_TABLES = {
+    "race_documents": DOCUMENT_SCHEMA,
+    "season_constructors": "year int, constructor_id int, constructor_name string",
+    "season_drivers": "year int, driver_id int, driver_name string, team_name string, country_code string",
+    "season_tracks": "year int, track_id int, track_name string, circuit_key string, country_name string, location string",
+}
+
+
+def build_one_season(spark: SparkSession, season: Season, target: str, year: int) -> DataFrame:
+    """Rebuild one season in a store whose four tables are partitioned by ``year``.
+
+    Only records of that year are read, and each table's folder of that year is
+    replaced as a whole, also by no rows; other seasons stay as they were. Returns
+    the season's stored documents.
+    """
+    own = Season(season.feed_meetings.where(F.col("year") == year), season.feed_sessions,
+                 season.feed_drivers.where(F.col("year") == year), season.position_samples)
+    for name, rows in (("race_documents", own.documents), ("season_constructors", own.constructors),
+                       ("season_drivers", own.drivers), ("season_tracks", own.tracks)):
+        replace_partition(conform(rows, SEASON_TABLES[name]), f"{target}/{name}", "year", year)
+    return spark.read.schema(DOCUMENT_SCHEMA).parquet(f"{target}/race_documents").where(F.col("year") == year)
 
 
 def store_season(spark: SparkSession, season: Season, target: str) -> StoredSeason:
@@ -152,13 +200,13 @@ def store_season(spark: SparkSession, season: Season, target: str) -> StoredSeas
 
 def write_entries(spark: SparkSession, entries: DataFrame, target: str) -> DataFrame:
     """Store the long table of slots partitioned by year and return it."""
-    entries.write.mode("overwrite").partitionBy("year").parquet(target)
-    return spark.read.parquet(target)
+    entries.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("year").parquet(target)
+    return spark.read.schema(entries.schema).parquet(target)
 
 
 def entries_from_sheets(spark: SparkSession, sheets: Sheets, target: str) -> DataFrame:
     """Load the sheets, then derive and store the slot table from the stored facts."""
     load_results(spark, sheets, f"{target}/facts")
-    quali = spark.read.parquet(f"{target}/facts/qualifying_results")
-    race = spark.read.parquet(f"{target}/facts/race_results")
+    quali = read_facts(spark, f"{target}/facts/qualifying_results")
+    race = read_facts(spark, f"{target}/facts/race_results")
     return write_entries(spark, entries_from_facts(quali, race), f"{target}/entries")

@@ -40,7 +40,7 @@ def _named(entries: DataFrame, season: Season, need_driver: bool = True) -> Data
 
 def _with_track(entries: DataFrame, season: Season) -> DataFrame:
     """Attach the season track of each race via the document's circuit_key."""
-    races = season.documents.select("year", "race_id", "circuit_key")
+    races = season.races.select("year", "race_id", "circuit_key")
     tracks = season.tracks.select("year", "circuit_key", "track_name", "country_name")
     return entries.join(races, ["year", "race_id"], "inner").join(tracks, ["year", "circuit_key"], "inner")
 
@@ -68,7 +68,7 @@ def list_tracks(season: Season) -> DataFrame:
 def race_calendar(season: Season) -> DataFrame:
     """Every race whose circuit has a season track, with empty classifications too."""
     tracks = season.tracks.select("year", "circuit_key", "track_name", "country_name")
-    docs = season.documents.select("year", "race_id", "circuit_key", "date")
+    docs = season.races.select("year", "race_id", "circuit_key", "date")
     return docs.join(tracks, ["year", "circuit_key"], "inner") \
         .select("year", "race_id", "track_name", "country_name", "date") \
         .orderBy(F.col("date").asc_nulls_last())
@@ -197,7 +197,7 @@ def _running_standings(season: Season, entity: str, scale: tuple[int, ...]) -> D
     race = _race_entries(season).where(F.col(entity).isNotNull()) \
         .withColumn("points", points_for("position", scale))
     per_round = race.groupBy("year", "race_id", entity).agg(F.sum("points").alias("points"))
-    rounds = season.documents.groupBy("year").agg(F.max("race_id").alias("_last_round"))
+    rounds = season.races.groupBy("year").agg(F.max("race_id").alias("_last_round"))
     first = per_round.groupBy("year", entity).agg(F.min("race_id").alias("_first_round"))
     grid = first.join(rounds, "year", "inner").select(
         "year", entity, F.explode(F.sequence(F.col("_first_round"), F.col("_last_round"))).alias("race_id"))
@@ -271,7 +271,7 @@ def track_position_change(season: Season) -> DataFrame:
     aggregate and no task holds more than one circuit's race summaries.
     """
     pairs = align_sessions(season.entries) \
-        .join(season.documents.select("year", "race_id", "circuit_key"), ["year", "race_id"], "inner")
+        .join(season.races.select("year", "race_id", "circuit_key"), ["year", "race_id"], "inner")
     per_race = pairs.groupBy("circuit_key", "year", "race_id").agg(
         F.count(F.lit(1)).alias("_pairs"),
         F.sum(F.abs("positions_gained")).alias("_abs"),

@@ -15,7 +15,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +31,10 @@ from pitwall.operators.ordering import latest_by, number_by_first
 from pitwall.operators.slots import SLOT_SCHEMA, unnest_positions
 
 
+DOCUMENT_SCHEMA = ("year int, race_id int, meeting_key string, circuit_key string, date string, "
+                   "quali_positions string, race_positions string")
+
+
 def season_driver_records(feed_drivers: DataFrame) -> DataFrame:
     """Every drivers-feed record as a season driver row, flagged ``is_last`` when
     it is the highest-seq record of its (year, driver_number)."""
@@ -217,22 +220,19 @@ class Season:
 
     @cached_property
     def documents(self) -> DataFrame:
-        """Race documents, persisted: one small row per race that every report
-        reads. Later plans over the same feeds find it in Spark's cache instead
-        of reducing the position feed again; lost cached blocks are recomputed
-        from lineage."""
-        docs = race_documents(self.feed_meetings, self.feed_sessions, self.feed_drivers,
-                              self.position_samples)
-        return docs.persist(StorageLevel.MEMORY_AND_DISK)
+        return race_documents(self.feed_meetings, self.feed_sessions, self.feed_drivers, self.position_samples)
 
     @cached_property
-    def entries(self) -> DataFrame:
-        return entries_from_documents(self.documents)
+    def races(self) -> DataFrame:
+        """``year, race_id, meeting_key, circuit_key, date`` of every race, classified or not."""
+        return season_meetings(self.feed_meetings)
 
-    def release(self) -> None:
-        """Drop the cached documents once no more reports will run."""
-        if "documents" in self.__dict__:
-            self.documents.unpersist()
+    @cached_property
+    def entries(self) -> DataFrame:
+        """The long table of held places, as the documents hold them but never packed as JSON."""
+        slots = classified_slots(self.feed_meetings, self.feed_sessions, self.feed_drivers, self.position_samples)
+        return slots.select("year", "race_id", F.col("kind").alias("session"), F.col("driver_id").cast("int"),
+                            F.col("constructor_id").cast("int"), F.col("place").cast("bigint").alias("position"))
 
     @cached_property
     def drivers(self) -> DataFrame:
@@ -266,6 +266,10 @@ class StoredSeason:
     def documents(self) -> DataFrame:
         return self._read("race_documents")
 
+    @cached_property
+    def races(self) -> DataFrame:
+        return self.documents
+
     @cached_property
     def entries(self) -> DataFrame:
         return self._read("entries")

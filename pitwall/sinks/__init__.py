@@ -7,7 +7,7 @@ from pitwall.sinks.tables import (
     insert_new_keys,
     path_exists,
     read_or_empty,
-    replace_partitions,
+    replace_partition,
 )
 
 __all__ = [
@@ -16,5 +16,5 @@ __all__ = [
     "insert_new_keys",
     "path_exists",
     "read_or_empty",
-    "replace_partitions",
+    "replace_partition",
 ]

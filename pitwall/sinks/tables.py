@@ -51,6 +51,13 @@ def read_or_empty(spark: SparkSession, path: str, schema: str | T.StructType) ->
     return spark.createDataFrame([], struct)
 
 
+def stored_max_id(spark: SparkSession, target: str, id_col: str = "id") -> int:
+    """The highest stored id, 0 in a missing or empty table."""
+    if not has_data(spark, target):
+        return 0
+    return spark.read.parquet(target).agg(F.max(id_col)).head()[0] or 0
+
+
 def append_with_ids(spark: SparkSession, rows: DataFrame, target: str, file_col: str, line_col: str,
                     id_col: str = "id", partition_by: Sequence[str] = ()) -> DataFrame:
     """Append rows with ids continuing after the stored maximum.
@@ -59,10 +66,7 @@ def append_with_ids(spark: SparkSession, rows: DataFrame, target: str, file_col:
     in both take consecutive ids. An empty load stores nothing. Returns the
     appended rows as written.
     """
-    if has_data(spark, target):
-        stored_max = spark.read.parquet(target).agg(F.max(id_col)).head()[0] or 0
-    else:
-        stored_max = 0
+    stored_max = stored_max_id(spark, target, id_col)
     numbered = sequential_ids(rows, file_col, line_col, start=F.lit(stored_max), id_col=id_col)
     writer = numbered.write.mode("append")
     if partition_by:
@@ -80,10 +84,7 @@ def append_with_unique_ids(spark: SparkSession, rows: DataFrame, target: str, id
     ids never repeat and no shuffle or global order is needed. Use
     :func:`append_with_ids` when ids must be dense and follow file order.
     """
-    if has_data(spark, target):
-        stored_max = spark.read.parquet(target).agg(F.max(id_col)).head()[0] or 0
-    else:
-        stored_max = 0
+    stored_max = stored_max_id(spark, target, id_col)
     numbered = rows.select((F.lit(stored_max + 1).cast("bigint") + F.monotonically_increasing_id()).alias(id_col),
                            *rows.columns)
     writer = numbered.write.mode("append")
@@ -120,7 +121,6 @@ def insert_new_keys(spark: SparkSession, rows: DataFrame, target: str, keys: Seq
     return fresh
 
 
-def replace_partitions(rows: DataFrame, target: str, partition_by: Sequence[str]) -> None:
-    """Overwrite only the partitions present in ``rows``; others stay untouched."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(*partition_by).parquet(target)
+def replace_partition(rows: DataFrame, target: str, column: str, value: int) -> None:
+    """Overwrite the whole folder of one partition with ``rows``, which may be none; others stay untouched."""
+    rows.drop(column).write.mode("overwrite").parquet(f"{target.rstrip('/')}/{column}={value}")

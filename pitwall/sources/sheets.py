@@ -69,16 +69,12 @@ def numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return lines.select("file_path", "file_name", line_no.cast("int").alias("line_no"), "value")
 
 
-# Widest sheet accepted: lines are parsed into this many text fields.
-MAX_FIELDS = 32
-_LINE_SCHEMA = ", ".join(f"_c{i} string" for i in range(MAX_FIELDS))
-
-
-def split_line(line: str | Column) -> Column:
-    """Cells of one CSV line as an array, honouring double-quoted fields."""
-    parsed = F.from_csv(F.col(line) if isinstance(line, str) else line, _LINE_SCHEMA,
-                        {"mode": "PERMISSIVE", "nullValue": "", "emptyValue": ""})
-    return F.array(*[parsed[f"_c{i}"] for i in range(MAX_FIELDS)])
+def split_line(line: str | Column, width: int) -> Column:
+    """The first ``width`` cells of one CSV line as an array, honouring double-quoted fields."""
+    schema = ", ".join(f"_c{i} string" for i in range(width))
+    parsed = F.from_csv(F.col(line) if isinstance(line, str) else line, schema,
+                        {"mode": "PERMISSIVE", "nullValue": "", "emptyValue": "", "maxColumns": str(width + 20_480)})
+    return F.array(*[parsed[f"_c{i}"] for i in range(width)])
 
 
 def _cell(cells: Column, header: Column, name: str) -> Column:
@@ -90,15 +86,17 @@ def _cell(cells: Column, header: Column, name: str) -> Column:
 def read_sheets(spark: SparkSession, paths: Sequence[str], kind: str) -> DataFrame:
     """Landed rows of qualifying (``kind='qualifying'``) or race sheets.
 
-    Blank cells are null; other cells keep their text exactly.
+    Blank cells are null; other cells keep their text exactly. Lines are split into as
+    many cells as the widest header has.
     """
     columns = QUALIFYING_COLUMNS if kind == "qualifying" else RACE_COLUMNS
     lines = numbered_lines(spark, paths)
-    headers = lines.where(F.col("line_no") == 1).select(
-        "file_path", split_line(F.regexp_replace("value", "^﻿", "")).alias("_header"))
+    first = lines.where(F.col("line_no") == 1)
+    width = (first.agg(F.max(F.size(F.split("value", ",")))).head()[0] or 1)
+    headers = first.select("file_path", split_line(F.regexp_replace("value", "^﻿", ""), width).alias("_header"))
     rows = lines.where((F.col("line_no") > 1) & (F.col("value") != "")) \
         .join(headers, "file_path", "inner") \
-        .withColumn("_cells", split_line("value"))
+        .withColumn("_cells", split_line("value", width))
     by_column = {col: header for header, col in SHEET_COLUMNS.items()}
     return rows.select("file_name", "line_no",
                        *[_cell(F.col("_cells"), F.col("_header"), by_column[c]).alias(c) for c in columns])

@@ -53,13 +53,16 @@ def write_batch(df: DataFrame, target: str, batch_id: int, partition_by: Sequenc
     writer.parquet(f"{target}/{BATCH_COL}={batch_id}")
 
 
-def read_batches(spark: SparkSession, target: str, schema: str | None = None) -> DataFrame:
-    """All stored batches of a changelog, with their ``batch_id``."""
+def read_batches(spark: SparkSession, target: str, schema: str) -> DataFrame:
+    """All stored batches of a changelog, with their ``batch_id``.
+
+    A folder that is missing, or that an interrupted or empty batch left without
+    data files, is an empty changelog.
+    """
+    declared = T.DataType.fromDDL(f"{schema}, {BATCH_COL} bigint")
     if not path_exists(spark, target):
-        if schema is None:
-            raise FileNotFoundError(target)
-        return spark.createDataFrame([], T.DataType.fromDDL(f"{schema}, {BATCH_COL} bigint"))
-    return spark.read.option("basePath", target).parquet(target)
+        return spark.createDataFrame([], declared)
+    return spark.read.schema(declared).option("basePath", target).parquet(target)
 
 
 def latest_rows(changes: DataFrame, keys: Sequence[str]) -> DataFrame:

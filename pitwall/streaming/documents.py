@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.plans.season import race_documents
+from pitwall.plans.season import DOCUMENT_SCHEMA, race_documents
 from pitwall.session import checkpoint_root
 from pitwall.sinks.tables import path_exists
 from pitwall.sources.tables import TABLES
@@ -17,9 +17,9 @@ from pitwall.streaming.common import (
 )
 from pitwall.streaming.positions import FINALS_SCHEMA, current_final_positions, final_positions_stream
 
-SMALL_FEEDS = ("feed_meetings", "feed_sessions", "feed_drivers")
+DOCUMENT_COLUMNS = [field.split()[0] for field in DOCUMENT_SCHEMA.split(", ")]
 
-DOCUMENT_COLUMNS = ["year", "race_id", "meeting_key", "circuit_key", "date", "quali_positions", "race_positions"]
+SMALL_FEEDS = ("feed_meetings", "feed_sessions", "feed_drivers")
 
 
 def run_document_stream(spark: SparkSession, source: str, target: str,
@@ -64,7 +64,7 @@ def refresh_documents(spark: SparkSession, target: str) -> DataFrame:
                            finals=finals).select(*DOCUMENT_COLUMNS).checkpoint(eager=True)
     store = f"{target}/documents"
     if path_exists(spark, store):
-        stored = spark.read.parquet(store).select(*DOCUMENT_COLUMNS)
+        stored = spark.read.schema(DOCUMENT_SCHEMA).parquet(store).select(*DOCUMENT_COLUMNS)
         changed = fresh.exceptAll(stored).select("year").unionByName(stored.exceptAll(fresh).select("year")) \
             .distinct()
         rewrite = fresh.join(changed, "year", "left_semi")
@@ -74,4 +74,4 @@ def refresh_documents(spark: SparkSession, target: str) -> DataFrame:
     else:
         rewrite = fresh
     rewrite.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(store)
-    return spark.read.parquet(store).select(*DOCUMENT_COLUMNS)
+    return spark.read.schema(DOCUMENT_SCHEMA).parquet(store).select(*DOCUMENT_COLUMNS)

@@ -20,6 +20,8 @@ _SHEETS = {"qualifying": "quali_sheet_rows", "race": "race_sheet_rows"}
 FACT_SCHEMA = ("year int, track_code string, driver_code string, constructor_code string, position string, "
                "starting_grid int, file_name string, line_no int")
 
+REJECTED_SCHEMA = "source string, file_name string, line_no bigint, reason string, value string"
+
 # Hash buckets of file names in the stored facts.
 FILE_BUCKETS = 64
 
@@ -57,14 +59,15 @@ def _batch_handler(spark: SparkSession, maps: Sheets, target: str, session: str)
         stored = read_batches(spark, facts_dir, f"{FACT_SCHEMA}, file_bucket int") \
             .where((F.col(BATCH_COL) != batch_id) & F.col("file_bucket").isin(buckets)) \
             .select("file_name", "line_no").join(files.select("file_name"), "file_name", "left_semi")
-        fresh = lines.join(stored, ["file_name", "line_no"], "left_anti").cache()
+        refused = read_batches(spark, f"{target}/{session}_rejected", REJECTED_SCHEMA) \
+            .where(F.col(BATCH_COL) != batch_id).select("file_name", F.col("line_no").cast("int").alias("line_no"))
+        fresh = lines.join(stored.unionByName(refused), ["file_name", "line_no"], "left_anti").cache()
         empty_quali = spark.createDataFrame([], maps.quali_rows.schema)
         empty_race = spark.createDataFrame([], maps.race_rows.schema)
         if session == "qualifying":
             view = Sheets(fresh, empty_race, maps.team_map, maps.driver_map, maps.track_map)
             facts = loadable_facts(view)[0]
-            rejected = spark.createDataFrame([], "source string, file_name string, line_no bigint, "
-                                                 "reason string, value string")
+            rejected = spark.createDataFrame([], REJECTED_SCHEMA)
         else:
             view = Sheets(empty_quali, fresh, maps.team_map, maps.driver_map, maps.track_map)
             facts = loadable_facts(view)[1]

@@ -113,7 +113,7 @@ def test_the_window_check_sees_an_unpartitioned_window(spark):
 def test_season_tables_are_built_once_per_plan(spark):
     t = Tables(spark, os.path.join(data_root(), "sf0.001"))
     season = Season(t.feed_meetings, t.feed_sessions, t.feed_drivers, t.position_samples)
-    assert season.documents is season.documents
+    assert season.races is season.races
     assert season.entries is season.entries
 
 

@@ -51,6 +51,10 @@ class FixedSeason:
     constructors: DataFrame
     tracks: DataFrame
 
+    @property
+    def races(self) -> DataFrame:
+        return self.documents
+
     @property
     def entries(self) -> DataFrame:
         return entries_from_documents(self.documents)
@@ -270,13 +274,13 @@ def test_empty_load_stores_nothing_and_uses_no_ids(spark, scratch):
 
 def test_time_cells_parse_or_give_null(spark):
     from pitwall.functions.times import finish_status, gap_seconds, lap_seconds, laps_down, race_seconds
-    cells = ["1:18.512", "01:18.5", "DNF", "", "1:18.512\n", "x1:18.5", "1:37:33.584", "+13.548", "+1 lap",
+    cells = ["1:18.512", "01:18.5", "DNF", "", "1:18.512\n", "x1:18.5", "1:21:07.250", "+13.548", "+1 lap",
              "+3 laps", None]
     df = spark.createDataFrame([(c,) for c in cells], "c string")
     got = df.select(lap_seconds("c").alias("lap"), race_seconds("c").alias("total"), gap_seconds("c").alias("gap"),
                     laps_down("c").alias("laps"), finish_status("c").alias("status")).collect()
     assert [r.lap for r in got] == [78.512, 78.5, None, None, None, None, None, None, None, None, None]
-    assert got[6].total == 5853.584 and got[7].gap == 13.548 and (got[8].laps, got[9].laps) == (1, 3)
+    assert got[6].total == 4867.25 and got[7].gap == 13.548 and (got[8].laps, got[9].laps) == (1, 3)
     assert [r.status for r in got] == [None if c is None else s for c, s in zip(cells, [
         "1:18.512", "01:18.5", "DNF", "", "1:18.512\n", "x1:18.5", "winner", "gap", "lapped", "lapped", None])]
 

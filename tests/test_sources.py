@@ -26,7 +26,7 @@ def _write(path: str, lines: list[str]) -> str:
 def test_race_sheets_bind_columns_by_header(spark, scratch):
     old = _write(os.path.join(scratch, "Formula1_2022season_raceResults.csv"), [
         RACE_2022_HEADER,
-        "Harbour,1,7,Ada Vale,Amber,2,57,1:37:33.584,26,Yes,1:34.570",
+        "Harbour,1,7,Ada Vale,Amber,5,44,1:21:07.250,31,Yes,1:48.915",
         "Harbour,NC,9,Ben Ro,Amber,,40,DNF,0,No,",
     ])
     new = _write(os.path.join(scratch, "Formula1_2025Season_RaceResults.csv"), [
@@ -37,7 +37,7 @@ def test_race_sheets_bind_columns_by_header(spark, scratch):
     got = [(r.file_name, r.line_no, r.position, r.starting_grid, r.plus_one_pt, r.fastest_lap,
             r.set_fastest_lap, r.fastest_lap_time) for r in rows]
     assert got == [
-        ("Formula1_2022season_raceResults.csv", 2, "1", "2", "Yes", "1:34.570", None, None),
+        ("Formula1_2022season_raceResults.csv", 2, "1", "5", "Yes", "1:48.915", None, None),
         ("Formula1_2022season_raceResults.csv", 3, "NC", None, "No", None, None, None),
         ("Formula1_2025Season_RaceResults.csv", 2, "1", "PL", None, None, "No", "1:20.100"),
     ]
@@ -61,7 +61,7 @@ def test_line_numbers_survive_many_splits(spark, scratch):
 
 def test_sheet_rows_feed_the_loader(spark, scratch):
     path = _write(os.path.join(scratch, "Formula1_2022season_raceResults.csv"), [
-        RACE_2022_HEADER, "Harbour,1,7,Ada Vale,Amber,2,57,1:37:33.584,26,Yes,1:34.570"])
+        RACE_2022_HEADER, "Harbour,1,7,Ada Vale,Amber,5,44,1:21:07.250,31,Yes,1:48.915"])
     race = read_sheets(spark, [path], "race").withColumn("line_no", F.col("line_no").cast("int"))
     empty_quali = spark.createDataFrame([], "file_name string, line_no int, track string, position string, "
                                             "car_no string, driver string, team string, q1 string, q2 string, "
@@ -71,7 +71,7 @@ def test_sheet_rows_feed_the_loader(spark, scratch):
     track = spark.createDataFrame([(2, "HAR", "Harbour")], "line_no bigint, unique_code string, track_name string")
     coded = normalize_race(Sheets(empty_quali, race, team, driver, track)).collect()
     assert [(r.year, r.track_code, r.driver_code, r.constructor_code, r.starting_grid) for r in coded] == [
-        (2022, "HAR", "AV7", "AMB", 2)]
+        (2022, "HAR", "AV7", "AMB", 5)]
 
 
 def test_json_feeds_with_and_without_arrival_numbers(spark, scratch):
@@ -112,3 +112,11 @@ def test_quoted_cells_keep_their_commas(spark, scratch):
     ])
     rows = read_sheets(spark, [path], "qualifying").collect()
     assert [(r.driver, r.team, r.q2, r.laps) for r in rows] == [("Vale, Ada", "Amber", None, "12")]
+
+
+def test_columns_far_to_the_right_are_read(spark, scratch):
+    spare = [f"Extra {i}" for i in range(40)]
+    path = _write(os.path.join(scratch, "Formula1_2024season_qualifyingResults.csv"), [
+        ",".join(["Track", *spare, "Position", "Driver"]), ",".join(["Harbour", *["x"] * 40, "4", "Ada Vale"])])
+    assert [(r.track, r.position, r.driver) for r in read_sheets(spark, [path], "qualifying").collect()] == [
+        ("Harbour", "4", "Ada Vale")]
