@@ -6,6 +6,7 @@ Targets are folders passed in by the caller.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,7 @@ from pitwall.sinks.tables import (
     stored_max_id,
 )
 from pitwall.session import conform
+from pitwall.sources.csv_files import read_code_map, read_sheet_files
 
 # Stored facts, as both result tables hold them.
 FACT_SCHEMA = ("id bigint, track_code string, driver_code string, constructor_code string, position string, "
@@ -103,6 +105,20 @@ def load_results(spark: SparkSession, sheets: Sheets, target: str) -> DataFrame:
     return stored_facts(spark, target)
 
 
+def load_from_files(spark: SparkSession, qualifying: Sequence[str], race: Sequence[str], team_map: str, driver_map: str,
+                    track_map: str, target: str) -> DataFrame:
+    """Load results straight from raw CSV files: lists of sheets and the three code maps.
+
+    Nothing is written if any listed file is missing.
+    """
+    require_inputs(spark, [*qualifying, *race, team_map, driver_map, track_map])
+    sheets = Sheets(read_sheet_files(spark, qualifying, "qualifying"), read_sheet_files(spark, race, "race"),
+                    read_code_map(spark, team_map, "Constructor Name", "constructor_name"),
+                    read_code_map(spark, driver_map, "Driver Name", "driver_name"),
+                    read_code_map(spark, track_map, "Track Name", "track_name"))
+    return load_results(spark, sheets, target)
+
+
 def read_facts(spark: SparkSession, folder: str) -> DataFrame:
     """One stored result table; empty if no row of its sheets could be loaded."""
     return spark.read.schema(FACT_SCHEMA).parquet(folder)

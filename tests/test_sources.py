@@ -5,10 +5,13 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from pitwall.plans.loader import Sheets, normalize_race
+from pitwall.plans.pipelines import load_from_files
 from pitwall.sinks.catalog import create_tables_if_absent
+from pitwall.sources.csv_files import read_sheet_files
 from pitwall.sources.feeds import read_feed, read_feed_arrays
 from pitwall.sources.sheets import read_sheets
 
@@ -120,3 +123,20 @@ def test_columns_far_to_the_right_are_read(spark, scratch):
         ",".join(["Track", *spare, "Position", "Driver"]), ",".join(["Harbour", *["x"] * 40, "4", "Ada Vale"])])
     assert [(r.track, r.position, r.driver) for r in read_sheets(spark, [path], "qualifying").collect()] == [
         ("Harbour", "4", "Ada Vale")]
+
+
+def test_whole_files_keep_every_cell(spark, scratch):
+    path = _write(os.path.join(scratch, "Formula1_2024 season.csv"), [
+        "Driver,Track,Spare,Position", '"Vale, ""Ada""\nNorth", Harbour ,x,1', ",,,", "Zoë,Ridge"])
+    empty = os.path.join(scratch, "empty.csv")
+    open(empty, "w").close()
+    rows = read_sheet_files(spark, [path, empty], "qualifying").orderBy("line_no").collect()
+    assert [(r.file_name, r.line_no, r.driver, r.track, r.position, r.team) for r in rows] == [
+        ("Formula1_2024 season.csv", 2, 'Vale, "Ada"\nNorth', " Harbour ", "1", None),
+        ("Formula1_2024 season.csv", 4, "Zoë", "Ridge", None, None)]
+
+
+def test_a_missing_file_stops_a_load_before_it_writes(spark, scratch):
+    with pytest.raises(FileNotFoundError):
+        load_from_files(spark, [f"{scratch}/none.csv"], [], *[f"{scratch}/{n}.csv" for n in "abc"], f"{scratch}/out")
+    assert not os.path.exists(f"{scratch}/out")
