@@ -65,12 +65,12 @@ def _without(w: Column, i: Column, p: Column) -> Column:
 
 
 def _ends(words: str, n: Column) -> Column:
-    """Hashes of a line's first and last words, up to half of it or ``BLOCK // 2``.
+    """Hashes of a line's first and of its last half.
 
-    One edit leaves one end untouched. The other line may have a word less, so ends of
-    half a shorter line are listed too.
+    One edit leaves one half untouched. The other line may have a word less, so the
+    halves of a line that much shorter are listed too.
     """
-    halves = [F.least(F.floor((n - less) / 2), F.lit(BLOCK // 2)).cast("int") for less in (0, 1)]
+    halves = [F.floor((n - less) / 2).cast("int") for less in (0, 1)]
     return F.array_distinct(F.flatten(F.array(*[F.array(
         F.xxhash64(F.lit("first"), half, F.slice(words, F.lit(1), half)),
         F.xxhash64(F.lit("last"), half, F.slice(words, n - half + 1, half))) for half in halves])))
@@ -94,7 +94,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """``(id, line)`` for every line, counted from 0, that has an equal or near-equal one earlier.
 
     Earlier means a smaller id, or the same document further up. Equal lines first
-    become one row. A line goes on only if its first or its last words also begin or end
+    become one row. A line goes on only if its first or its last half also begins or ends
     another line, since one edit leaves one of the two untouched; this drops no pair.
     """
     every = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("line", "text")) \
