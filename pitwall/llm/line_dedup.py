@@ -98,7 +98,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     another line, since one edit leaves one of the two untouched; this drops no pair.
     """
     every = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("line", "text")) \
-        .withColumn("words", _words("text")).withColumn("n", F.size("words")).where(F.col("n") >= MIN_WORDS)
+        .withColumn("words", F.transform(_words("text"), lambda w: F.xxhash64(w))) \
+        .withColumn("n", F.size("words")).where(F.col("n") >= MIN_WORDS)
     hashed = every.select(
         F.struct("id", "line").alias("at"), F.xxhash64("words").alias("h1"), F.xxhash64(F.lit(1), "words").alias("h2"),
         _ends("words", F.col("n")).alias("ends"))
@@ -117,6 +118,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     keys = candidates.select("at", F.transform("words", lambda w: F.xxhash64(w)).alias("w"), F.size("words").alias("n")) \
         .select("at", F.explode(F.array_distinct(_variant_keys(F.col("w"), F.col("n")))).alias("key")) \
         .select("at", F.col("key").bitwiseAND(F.lit(-4)).alias("key"), F.col("key").bitwiseAND(F.lit(3)).alias("kind"))
+    keys = saved(keys, "line-variants")
     first_of = [F.min(F.when(F.col("kind") == kind, F.col("at"))).alias(f"first{kind}") for kind in (REPLACED, SHORTENED, WHOLE)]
     earliest = keys.groupBy("key").agg(*first_of, F.count(F.lit(1)).alias("n")).where("n > 1")
     before = F.when(F.col("kind") == REPLACED, F.col(f"first{REPLACED}")) \
