@@ -99,11 +99,12 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     every = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("line", "text")) \
         .withColumn("words", F.transform(_words("text"), lambda w: F.xxhash64(w))) \
-        .withColumn("n", F.size("words")).where(F.col("n") >= MIN_WORDS)
+        .withColumn("n", F.size("words"))
     hashed = every.select(
         F.struct("id", "line").alias("at"), F.xxhash64("words").alias("h1"), F.xxhash64(F.lit(1), "words").alias("h2"),
-        _ends("words", F.col("n")).alias("ends"))
-    hashed = saved(hashed, "lines")
+        _ends("words", F.greatest("n", F.lit(MIN_WORDS))).alias("ends"), "n")
+    # Short lines go here and not before: a filter below the projection would split every line twice.
+    hashed = saved(hashed, "lines").where(F.col("n") >= MIN_WORDS)
     kinds = saved(hashed.groupBy("h1", "h2").agg(F.min("at").alias("first"), F.min("ends").alias("ends")), "line-kinds")
 
     ends = kinds.select("first", F.explode("ends").alias("end"))
