@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.session import checkpoint_root
+
 
 def latest_by(df: DataFrame, keys: Sequence[str], order: str, values: Sequence[str],
               first_col: str = "first_order", last_col: str = "last_order") -> DataFrame:
@@ -72,26 +74,34 @@ def sequential_ids(df: DataFrame, file_col: str, line_col: str, start: Column |
     """Dense ids ``start + 1 ..`` in order of (``file_col`` bytewise, ``line_col``).
 
     Rows equal in (file, line) are copies and take consecutive ids in any order.
-    The numbering is a two-level prefix sum, so no task sees more than one
-    block of lines:
+    The numbering is a prefix sum on three levels, so no task sees all lines or all files:
 
     1. copies collapse to one row with a count (partial aggregation),
-    2. lines are grouped into blocks of ``block_lines`` per file, and each
-       block's offset is a running sum over the block table (rows / block_lines
-       entries, not rows),
+    2. lines are grouped into blocks of ``block_lines`` per file, and the blocks into
+       ranges by file and place; a running sum over the ranges (one row each) and one
+       inside every range give each block's offset,
     3. inside a block, a window bounded by the block adds the running count,
     4. copies expand again with consecutive ids.
+
+    The ranges go through a checkpoint, so every later step sees the same ones.
     """
+    checkpoint_root(df.sparkSession)
     cols = df.columns
     others = [c for c in cols if c not in (file_col, line_col)]
     collapsed = df.groupBy(file_col, line_col).agg(
         *[F.any_value(c).alias(c) for c in others], F.count(F.lit(1)).alias("_copies")
     ).withColumn("_block", F.floor(F.col(line_col) / F.lit(block_lines)))
 
-    blocks = collapsed.groupBy(file_col, "_block").agg(F.sum("_copies").alias("_block_rows"))
-    prefix = Window.orderBy(F.col(file_col).asc_nulls_first(), F.col("_block").asc_nulls_first()) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_block_offset", F.coalesce(F.sum("_block_rows").over(prefix), F.lit(0)))
+    in_order = [F.col(file_col).asc_nulls_first(), F.col("_block").asc_nulls_first()]
+    blocks = df.groupBy(file_col, F.floor(F.col(line_col) / F.lit(block_lines)).alias("_block")) \
+        .agg(F.count(F.lit(1)).alias("_block_rows")) \
+        .repartitionByRange(*in_order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = blocks.groupBy("_range").agg(F.sum("_block_rows").alias("_range_rows")) \
+        .select("_range", F.coalesce(F.sum("_range_rows").over(earlier), F.lit(0)).alias("_range_offset"))
+    in_range = Window.partitionBy("_range").orderBy(*in_order).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_before", F.coalesce(F.sum("_block_rows").over(in_range), F.lit(0))) \
+        .join(ranges, "_range").withColumn("_block_offset", F.col("_range_offset") + F.col("_before"))
 
     inner = Window.partitionBy(file_col, "_block").orderBy(F.col(line_col).asc_nulls_first()) \
         .rowsBetween(Window.unboundedPreceding, -1)

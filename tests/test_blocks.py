@@ -55,6 +55,14 @@ def test_sequential_ids_with_small_blocks_are_dense_and_ordered(spark):
     assert [(f, line) for _, f, line in got] == expected
 
 
+def test_sequential_ids_over_many_small_files(spark):
+    rows = [(f"sheet{n:04d}.csv", line) for n in range(2_000) for line in (2, 3)] + [(None, 2), ("sheet0000.csv", None)]
+    df = spark.createDataFrame(rows, "file_name string, line_no int").repartition(7)
+    got = [(r.file_name, r.line_no) for r in sequential_ids(df, "file_name", "line_no").orderBy("id").collect()]
+    assert got == sorted(rows, key=lambda r: (r[0] is not None, r[0] or "", r[1] is not None, r[1] or 0))
+    assert sequential_ids(df.limit(0), "file_name", "line_no").count() == 0
+
+
 @settings(max_examples=12, deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 5), st.one_of(st.none(), st.integers(-1, 8))), min_size=1, max_size=30))
 def test_packing_matches_a_plain_replay(spark, moves):
