@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.plans import feeds, graph, loader, pipelines, reports, season as season_plan, sketches
+from pitwall.plans import feeds, graph, loader, pipelines, progress, reconcile, reports, season as season_plan, sketches
 from pitwall.plans.loader import Sheets
 from pitwall.plans.season import Season
 from pitwall.session import conform, work_dir
@@ -529,3 +529,39 @@ def qualifying_stage_counts(spark: SparkSession, base: str) -> DataFrame:
     return conform(stages(_sheets(spark, base)),
                    "year int, driver_code string, sessions bigint, reached_q2 bigint, reached_q3 bigint, "
                    "timed_q3 bigint")
+
+
+# --- progress, strengths and cross-checks ------------------------------------
+
+def lap_positions(spark: SparkSession, base: str) -> DataFrame:
+    """Every car's position at the end of each lap and the places gained on it."""
+    t = Tables(spark, base)
+    return conform(progress.lap_positions(t.feed_laps, t.position_samples),
+                   "session_key string, driver_number int, lap_number int, position int, places_gained int")
+
+
+def weekend_progress(spark: SparkSession, base: str) -> DataFrame:
+    """Each driver's finals through a weekend's sessions in the order they were held."""
+    t = Tables(spark, base)
+    return conform(progress.weekend_progress(t.feed_sessions, t.feed_session_times, t.position_samples),
+                   "meeting_key string, session_no int, session_key string, session_name string, "
+                   "driver_number int, position int, places_gained int")
+
+
+def driver_strengths(spark: SparkSession, base: str) -> DataFrame:
+    """Car-independent driver ratings from qualifying duels of teammates."""
+    from pitwall.plans.strengths import driver_strengths as rate
+    return conform(rate(_season(spark, base)), "driver_id int, strength double, wins bigint, losses bigint")
+
+
+def title_decided(spark: SparkSession, base: str) -> DataFrame:
+    """The round that settled each season's drivers' championship, and who won it."""
+    return conform(reports.title_decided(_season(spark, base)),
+                   "year int, champion_id int, race_id int, rounds_left int, lead bigint")
+
+
+def reconcile_sheets_with_feeds(spark: SparkSession, base: str) -> DataFrame:
+    """Race results of the sheets against those of the feeds, driver by driver."""
+    return conform(reconcile.reconcile_sheets_with_feeds(Tables(spark, base).race_sheet_rows, _season(spark, base)),
+                   "year int, track string, driver string, sheet_position bigint, feed_position bigint, "
+                   "status string")

@@ -738,6 +738,75 @@ SELECT year, driver_code, count(*) AS sessions,
 FROM qcoded WHERE year IS NOT NULL GROUP BY year, driver_code
 """)
 
+LAP_POSITIONS_SQL = """
+WITH rec AS (SELECT *, row_number() OVER (PARTITION BY session_key, driver_number, lap_number ORDER BY seq DESC) AS rn
+             FROM feed_laps),
+kept AS (SELECT session_key, driver_number, lap_number, date_start FROM rec WHERE rn = 1 AND date_start IS NOT NULL),
+ended AS (SELECT k.*, (SELECT min(o.date_start) FROM kept o WHERE o.session_key = k.session_key
+                       AND o.driver_number = k.driver_number AND o.date_start > k.date_start) AS ends FROM kept k),
+placed AS (
+  SELECT e.session_key, e.driver_number, e.lap_number, arg_max(p.position, {'d': p.date, 's': p.seq}) AS position
+  FROM ended e LEFT JOIN position_samples p ON p.session_key = e.session_key AND p.driver_number = e.driver_number
+       AND p.position >= 1 AND (e.ends IS NULL OR p.date < e.ends)
+  GROUP BY e.session_key, e.driver_number, e.lap_number)
+SELECT *, lag(position) OVER (PARTITION BY session_key, driver_number ORDER BY lap_number) - position AS places_gained
+FROM placed
+"""
+
+WEEKEND_PROGRESS_SQL = _season("""
+, named AS (SELECT session_key, arg_min(meeting_key, seq) AS meeting_key,
+                   arg_min({'n': session_name}, seq).n AS session_name FROM feed_sessions GROUP BY session_key),
+started AS (SELECT session_key, arg_max(date_start, seq) AS starts FROM feed_session_times GROUP BY session_key),
+held AS (SELECT n.*, row_number() OVER (PARTITION BY meeting_key ORDER BY starts, session_key) AS session_no
+         FROM named n JOIN started USING (session_key))
+SELECT meeting_key, session_no, session_key, session_name, driver_number, final AS position,
+       lag(final) OVER (PARTITION BY meeting_key, driver_number ORDER BY session_no) - final AS places_gained
+FROM held JOIN fin USING (session_key) WHERE final >= 1
+""")
+
+TITLE_DECIDED_SQL = _season(f"""
+, starters AS (SELECT DISTINCT year, driver_id FROM race_e),
+totals AS (
+  SELECT m.year, m.race_id, s.driver_id,
+         (SELECT coalesce(sum({_points('e.position')}), 0) FROM race_e e
+          WHERE e.year = m.year AND e.driver_id = s.driver_id AND e.race_id <= m.race_id) AS points,
+         (SELECT count(*) FROM meet o WHERE o.year = m.year AND o.race_id > m.race_id) AS rounds_left
+  FROM meet m JOIN starters s ON s.year = m.year),
+leads AS (
+  SELECT t.*, points - coalesce((SELECT max(o.points) FROM totals o WHERE o.year = t.year AND o.race_id = t.race_id
+                                 AND o.driver_id <> t.driver_id), 0) AS lead FROM totals t),
+decided AS (SELECT *, row_number() OVER (PARTITION BY year ORDER BY race_id) AS rn FROM leads
+            WHERE lead > 25 * rounds_left)
+SELECT y.year, d.driver_id, d.race_id, d.rounds_left, CAST(d.lead AS BIGINT)
+FROM (SELECT DISTINCT year FROM race_e) y LEFT JOIN decided d ON d.year = y.year AND d.rn = 1
+""")
+
+RECONCILE_SHEETS_WITH_FEEDS_SQL = _season(f"""
+, sheet AS (
+  SELECT {_YEAR.format(f='file_name')} AS year, lower(trim(track)) AS track, lower(trim(driver)) AS driver,
+         min(CASE WHEN regexp_full_match(position, '[0-9]+') AND CAST(position AS HUGEINT) >= 1
+                  THEN CAST(position AS BIGINT) END) AS sheet_position
+  FROM race_sheet_rows
+  WHERE {_YEAR.format(f='file_name')} IS NOT NULL AND trim(track) <> '' AND trim(driver) <> '' GROUP BY ALL),
+located AS (
+  SELECT m.year, m.race_id, lower(trim(f.circuit_short_name)) AS track
+  FROM meet m JOIN feed_meetings f ON f.year = m.year AND f.meeting_key = m.meeting_key
+  WHERE trim(f.circuit_short_name) <> ''
+    AND f.seq = (SELECT min(seq) FROM feed_meetings g WHERE g.year = m.year AND g.meeting_key = m.meeting_key)
+    AND EXISTS (SELECT 1 FROM race_e e WHERE e.year = m.year AND e.race_id = m.race_id)),
+feed AS (
+  SELECT l.year, l.track, lower(trim(d.driver_name)) AS driver, min(e.position) AS feed_position
+  FROM located l JOIN race_e e ON e.year = l.year AND e.race_id = l.race_id
+  JOIN sdrv d ON d.year = e.year AND d.driver_id = e.driver_id
+  WHERE trim(d.driver_name) <> ''
+    AND l.race_id = (SELECT min(o.race_id) FROM located o WHERE o.year = l.year AND o.track = l.track)
+  GROUP BY ALL)
+SELECT year, track, driver, sheet_position, feed_position,
+       CASE WHEN feed_position IS NULL THEN 'sheet_only' WHEN s.year IS NULL THEN 'feed_only'
+            WHEN sheet_position = feed_position THEN 'equal' ELSE 'different' END AS status
+FROM sheet s FULL JOIN feed f USING (year, track, driver)
+""")
+
 ORACLE_SQL: dict[str, str] = {
     "season_drivers": SEASON_DRIVERS_SQL,
     "season_tracks": SEASON_TRACKS_SQL,
@@ -798,4 +867,8 @@ ORACLE_SQL: dict[str, str] = {
     "constructor_standings_after_each_round": CONSTRUCTOR_STANDINGS_AFTER_EACH_ROUND_SQL,
     "sprint_classifications": SPRINT_CLASSIFICATIONS_SQL,
     "qualifying_stage_counts": QUALIFYING_STAGE_COUNTS_SQL,
+    "lap_positions": LAP_POSITIONS_SQL,
+    "weekend_progress": WEEKEND_PROGRESS_SQL,
+    "title_decided": TITLE_DECIDED_SQL,
+    "reconcile_sheets_with_feeds": RECONCILE_SHEETS_WITH_FEEDS_SQL,
 }

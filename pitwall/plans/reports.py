@@ -215,6 +215,26 @@ def standings_after_each_round(season: Season, scale: tuple[int, ...] = POINTS_B
     return _running_standings(season, "driver_id", scale)
 
 
+def title_decided(season: Season, scale: tuple[int, ...] = POINTS_BY_POSITION) -> DataFrame:
+    """The round after which nobody could catch the championship leader, per season with a race entry.
+
+    That is the first round whose leader is further ahead than wins in all rounds left would
+    bring; the columns are null while the title stays open, as with equal points at the end.
+    """
+    standings = standings_after_each_round(season, scale)
+    leads = standings.groupBy("year", "race_id").agg(
+        F.count_if(F.col("rank") == 1).alias("leaders"),
+        F.max_by("driver_id", "cumulative_points").alias("champion_id"),
+        (F.max("cumulative_points")
+         - F.coalesce(F.max(F.when(F.col("rank") > 1, F.col("cumulative_points"))), F.lit(0))).alias("lead"))
+    rounds = season.races.groupBy("year").agg(F.max("race_id").alias("last_round"))
+    left = (F.col("last_round") - F.col("race_id")).alias("rounds_left")
+    decided = (F.col("leaders") == 1) & (F.col("lead") > max(scale) * left)
+    first = F.min(F.when(decided, F.struct("race_id", "champion_id", left, "lead"))).alias("first")
+    return leads.join(rounds, "year").groupBy("year").agg(first) \
+        .select("year", "first.champion_id", "first.race_id", "first.rounds_left", "first.lead")
+
+
 def constructor_standings_after_each_round(season: Season,
                                            scale: tuple[int, ...] = POINTS_BY_POSITION) -> DataFrame:
     """Running points and rank of every constructor id after each round; slots

@@ -24,6 +24,11 @@ TABLES = {
         "country_name string, location string, date_start string"
     ),
     "feed_sessions": "seq bigint, meeting_key string, session_key string, session_name string",
+    "feed_session_times": "seq bigint, session_key string, date_start timestamp",
+    "feed_laps": (
+        "seq bigint, session_key string, meeting_key string, driver_number int, lap_number int, "
+        "date_start timestamp"
+    ),
     "feed_drivers": (
         "seq bigint, year int, driver_number int, full_name string, team_name string, "
         "country_code string"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pitwall.functions.text import year_from_file_name
 from pitwall.operators.classification import final_positions, pick_sessions
 from pitwall.operators.codes import lookup_code, resolve_code_map
-from pitwall.plans import reports
+from pitwall.plans import feeds, loader, progress, reports
 from pitwall.plans.feeds import pack_position_arrays
 from pitwall.plans.loader import Sheets, normalize_race
 from pitwall.plans.pipelines import load_dimensions
@@ -295,3 +295,84 @@ def test_unique_ids_stay_unique_across_loads(spark, scratch):
     assert stored.count() == 100
     assert stored.select("id").distinct().count() == 100
     assert stored.agg(F.min("id")).head()[0] >= 1
+
+
+def test_title_is_decided_when_the_lead_exceeds_what_is_left(spark):
+    s = _season(spark)
+    # Di leads by 2 after race 2 with one round left; the empty last round settles it.
+    assert _ordered(reports.title_decided(s), "year", "champion_id", "race_id", "rounds_left", "lead") == [
+        (YEAR, 21, 3, 0, 2)]
+    tied = s.documents.where("race_id = 1").withColumn("race_positions", F.lit(_slots("null null null null null null "
+                                                                                     "null null null null 10/1 20/2")))
+    level = FixedSeason(tied, s.drivers, s.constructors, s.tracks)
+    assert _ordered(reports.title_decided(level), "champion_id", "race_id", "rounds_left", "lead") == [(None,) * 4]
+
+
+def test_lap_positions_take_the_latest_sample_before_the_lap_ends(spark):
+    laps = spark.createDataFrame([
+        (1, "s", 7, 1, "2030-01-01 10:00:00"), (2, "s", 7, 2, "2030-01-01 10:02:00"),
+        (3, "s", 7, 3, "2030-01-01 10:02:00"), (4, "s", 7, 4, "2030-01-01 10:30:00"),
+        (5, "s", 7, 5, "2030-01-01 10:40:00"), (6, "s", 7, 5, None), (7, "s", 8, 1, "2030-01-01 10:00:00"),
+    ], "seq bigint, session_key string, driver_number int, lap_number int, t string") \
+        .withColumn("date_start", F.to_timestamp("t"))
+    samples = spark.createDataFrame([
+        (1, "s", 7, 5, "2030-01-01 09:00:00"), (2, "s", 7, 4, "2030-01-01 10:02:00"),
+        (3, "s", 7, 0, "2030-01-01 10:03:00"), (4, "s", 7, 2, "2030-01-01 10:31:00"),
+        (5, "s", 7, 3, "2030-01-01 10:31:00"), (6, "x", 8, 1, "2030-01-01 10:01:00"),
+    ], "seq bigint, session_key string, driver_number int, position int, t string") \
+        .withColumn("date", F.to_timestamp("t"))
+    out = progress.lap_positions(laps, samples).orderBy("driver_number", "lap_number")
+    # Laps 2 and 3 start together and end at 10:30; a sample at a lap's very end does not count for it.
+    assert _ordered(out, "driver_number", "lap_number", "position", "places_gained") == [
+        (7, 1, 5, None), (7, 2, 4, 1), (7, 3, 4, 0), (7, 4, 3, 1), (8, 1, None, None)]
+
+
+def test_weekend_sessions_follow_their_start_times(spark):
+    sessions = spark.createDataFrame([(1, "m", "a", "Race"), (2, "m", "b", "Practice"), (3, "m", "c", "Sprint")],
+                                     "seq bigint, meeting_key string, session_key string, session_name string")
+    times = spark.createDataFrame([(1, "a", "2030-01-03"), (2, "b", "2030-01-09"), (3, "b", "2030-01-01")],
+                                  "seq bigint, session_key string, t string") \
+        .withColumn("date_start", F.to_timestamp("t"))
+    samples = spark.createDataFrame([(1, "a", 7, 2), (2, "b", 7, 6), (3, "c", 7, 1), (4, "a", 9, 3), (5, "b", 9, 0)],
+                                    "seq bigint, session_key string, driver_number int, position int")
+    out = progress.weekend_progress(sessions, times, samples).orderBy("driver_number", "session_no")
+    assert _ordered(out, "driver_number", "session_no", "session_name", "position", "places_gained") == [
+        (7, 1, "Practice", 6, None), (7, 2, "Race", 2, 4), (9, 2, "Race", 3, None)]
+
+
+def test_standings_and_duels_of_a_small_season(spark):
+    s = _season(spark)
+    assert sorted(_ordered(reports.season_constructor_standings(s), "constructor_id", "points", "entries", "rank")) == [
+        (1, 63, 4, 2), (2, 72, 4, 1)]
+    assert sorted(_ordered(reports.teammate_race_h2h(s), "constructor_id", "driver1_id", "driver2_id", "races",
+                           "driver1_ahead", "driver2_ahead")) == [
+        (1, 10, 11, 1, 0, 1), (1, 10, 99, 1, 0, 1), (1, 11, 99, 1, 1, 0), (2, 20, 21, 2, 1, 1)]
+    assert sorted(_ordered(reports.track_position_change(s), "circuit_key", "races", "pairs", "avg_abs_change",
+                           "share_gained")) == [("100", 1, 4, 0.5, 0.25), ("200", 1, 4, 2.0, 0.25)]
+
+
+def test_feed_checks_on_a_small_session(spark):
+    # Cars 1 and 2 end on place 1, car 3 on 4, car 4 on none.
+    samples = _samples(spark, [(1, 9), (2, 1), (1, 1), (3, 4), (4, 0), (None, 2), (4, None)])
+    assert _ordered(feeds.position_clashes(samples), "position", "winner", "losers", "claimants") == [(1, 2, [1], 2)]
+    assert _ordered(feeds.classification_gaps(samples), "length", "filled", "gaps", "dropped") == [(4, 2, 2, 1)]
+    assert sorted(_ordered(feeds.invalid_samples(samples), "seq", "reason")) == [
+        (0, "above_field"), (4, "non_positive"), (5, "null_driver"), (6, "null_position")]
+
+
+def test_conflicting_map_lines_are_listed_from_both_sides(spark):
+    teams = spark.createDataFrame([(1, "AA", "Amber"), (2, "BB", "Blue"), (3, "AA", "Blue"), (4, None, "Coral")],
+                                  "line_no bigint, unique_code string, constructor_name string")
+    found = _ordered(loader.code_map_conflicts(_sheets_with(spark, teams)), "map", "kind", "value", "members", "n")
+    assert sorted(found) == [("constructors", "rebound_name", "Blue", ["AA", "BB"], 2),
+                             ("constructors", "shared_code", "AA", ["Amber", "Blue"], 2)]
+
+
+def test_retirements_and_bonus_points_per_driver(spark):
+    facts = spark.createDataFrame([(YEAR, "AD", "1"), (YEAR, "AD", "NC"), (YEAR, "AD", "DQ"), (YEAR, "AD", "0"),
+                                   (None, "AD", "2")], "year int, driver_code string, position string")
+    assert _ordered(loader.retirement_counts(facts), "starts", "classified", "not_classified", "disqualified") == [
+        (4, 1, 1, 1)]
+    lines = spark.createDataFrame([(YEAR, "AD", "1", "26"), (YEAR, "AD", "11", "x"), (YEAR, "AD", "NC", "3")],
+                                  "year int, driver_code string, position string, points string")
+    assert _ordered(loader.official_points_audit(lines), "official_points", "table_points", "difference") == [(29, 25, 4)]
