@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 # Words are remembered per Python worker up to this number, so its memory stays near 100 MB.
 REMEMBERED_WORDS = 350_000
 LONGEST_REMEMBERED = 40
+JOINED_WORDS = 4_000
 
 # White space around a space, where a cut before the space could change the ids.
 _TIED_SPACE = re.compile(r"\s \s|\s $")
@@ -38,10 +39,38 @@ class WordEncoder:
         split = config.get("pre_tokenizer") or {}
         self.by_word = (config.get("normalizer") is None and split.get("type") == "ByteLevel"
                         and split.get("use_regex", True) and not split.get("add_prefix_space", True))
-        self.special = ["\0", *(t["content"] for t in config.get("added_tokens") or [])]
+        added = config.get("added_tokens") or []
+        self.special = ["\0", *(t["content"] for t in added)]
+        self.separator = added[0]["content"] if self.by_word and len(added) == 1 and self._separates(added[0]) else None
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
 
+    @staticmethod
+    def _separates(token: dict) -> bool:
+        """Whether a special string leaves its neighbours as they are and can't begin inside the text before it."""
+        name = token["content"]
+        return not (token["lstrip"] or token["rstrip"] or token["single_word"]
+                    or any(name.startswith(name[i:]) for i in range(1, len(name))))
+
+    def _encode_new(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of distinct words. A call costs more than a word, so words travel together, a special string between them."""
+        alone = [w for w in words if self.separator is None or self.separator in w]
+        encoded = self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)
+        found = {w: np.array(e.ids, self.dtype).tobytes() for w, e in zip(alone, encoded)}
+        if self.separator is None:
+            return found
+        between = self.tokenizer.token_to_id(self.separator)
+        width = self.dtype.itemsize
+        joined = [w for w in words if self.separator not in w]
+        for at in range(0, len(joined), JOINED_WORDS):
+            part = joined[at:at + JOINED_WORDS]
+            [together] = self.tokenizer.encode_batch_fast([self.separator.join(part)], add_special_tokens=False)
+            ids = np.array(together.ids, self.dtype)
+            ends = [*(np.flatnonzero(ids == between) * width).tolist(), len(ids) * width]
+            packed = ids.tobytes()
+            found |= {w: packed[a:b] for w, a, b in zip(part, [0, *(e + width for e in ends)], ends)}
+        return found
+
     def _words(self, text: str) -> list[str]:
         if not self.by_word or any(s in text for s in self.special) or _TIED_SPACE.search(text):
             return [text]
@@ -51,8 +80,7 @@ class WordEncoder:
         """The ids of each text as packed little-endian numbers of ``dtype``."""
         words = [self._words(t) for t in texts]
         new = list(set().union(*words).difference(self.known))
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        found = {w: np.array(e.ids, self.dtype).tobytes() for w, e in zip(new, encoded)}
+        found = self._encode_new(new)
         self.known.update(found)
         out = [b"".join(map(self.known.__getitem__, w)) for w in words]
         full = len(self.known) > REMEMBERED_WORDS
