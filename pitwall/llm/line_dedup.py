@@ -1,5 +1,6 @@
 """Remove lines that occurred earlier in the corpus, up to one changed word.
 
+Lines are equal if their words are; each character of a script without spaces is a word.
 Built-in functions only. A line that lacks one word, or has one more or one other,
 shares a deletion variant with the line it was made from: both are equal once that
 word is taken out. Lines emit these variants as hashed keys, equal keys meet in an
@@ -11,15 +12,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.scripts import UNSPACED
 from pitwall.llm.store import saved
 
-# Lines with fewer words are left alone: short phrases recur naturally.
+# Lines with fewer words are compared whole only: one other word makes another phrase of them.
 MIN_WORDS = 5
 BLOCK = 16
 # Kinds of keys, kept in the two low bits: a word replaced, a word taken out, the whole line.
 REPLACED, SHORTENED, WHOLE = range(3)
 
 
+def _lines(text: str) -> Column:
+    """The lines of a text, with spaces around each character of a script that has none."""
+    # Most texts have no character from Thai upwards, which one range finds out faster than the many.
+    spaced = F.when(F.col(text).rlike("[\u0e00-\U0003ffff]"), F.regexp_replace(text, f"([{UNSPACED}])", " $1 "))
+    return F.split(F.coalesce(spaced, F.col(text)), "\n")
+
+
 def _words(line: Column | str) -> Column:
     return F.filter(F.split(line, r"\s+"), lambda w: w != "")
 
@@ -93,25 +102,27 @@ def _one_edit(a: str, b: str) -> Column:
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, line)`` for every line, counted from 0, that has an equal or near-equal one earlier.
 
-    Earlier means a smaller id, or the same document further up. Equal lines first
+    Earlier means a smaller id, or the same document further up. Blank lines are left
+    alone, and lines of fewer than ``MIN_WORDS`` words count only if equal. Equal lines first
     become one row. A line goes on only if its first or its last half also begins or ends
     another line, since one edit leaves one of the two untouched; this drops no pair.
     """
-    every = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("line", "text")) \
+    every = docs.select(F.col(id_col).alias("id"), F.posexplode(_lines(text_col)).alias("line", "text")) \
         .withColumn("words", F.transform(_words("text"), lambda w: F.xxhash64(w))) \
         .withColumn("n", F.size("words"))
     hashed = every.select(
         F.struct("id", "line").alias("at"), F.xxhash64("words").alias("h1"), F.xxhash64(F.lit(1), "words").alias("h2"),
-        _ends("words", F.greatest("n", F.lit(MIN_WORDS))).alias("ends"), "n")
-    # Short lines go here and not before: a filter below the projection would split every line twice.
-    hashed = saved(hashed, "lines").where(F.col("n") >= MIN_WORDS)
+        F.when(F.col("n") >= MIN_WORDS, _ends("words", F.greatest("n", F.lit(MIN_WORDS)))).alias("ends"),
+        ((F.col("n") >= MIN_WORDS) | F.col("text").rlike(r"[^\s\p{Z}]")).alias("filled"))
+    # Blank lines go here and not before: a filter below the projection would split every line twice.
+    hashed = saved(hashed, "lines").where("filled")
     kinds = saved(hashed.groupBy("h1", "h2").agg(F.min("at").alias("first"), F.min("ends").alias("ends")), "line-kinds")
 
     ends = kinds.select("first", F.explode("ends").alias("end"))
     shared = ends.groupBy("end").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     open_kinds = ends.join(shared, "end", "left_semi").select("first").distinct()
     wanted = open_kinds.groupBy(F.col("first.id").alias("id")).agg(F.collect_list("first.line").alias("lines"))
-    texts = docs.select(F.col(id_col).alias("id"), F.split(text_col, "\n").alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), _lines(text_col).alias("text"))
     candidates = saved(
         texts.join(wanted, "id").select("id", F.explode("lines").alias("line"), "text")
         .select(F.struct("id", "line").alias("at"), _words(F.get("text", F.col("line"))).alias("words")), "line-candidates")

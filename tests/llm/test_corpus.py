@@ -138,13 +138,21 @@ def test_repeated_lines_against_brute_force(spark):
             pool.append(line)
             lines.append(" ".join(line))
         texts.append("\n".join(lines))
-    known = [((d, i), line.split()) for d, t in enumerate(texts) for i, line in enumerate(t.split("\n")) if len(line.split()) >= 5]
-    expected = [at for k, (at, line) in enumerate(known) if any(near(line, other) for _, other in known[:k])]
+    known = [((d, i), line.split()) for d, t in enumerate(texts) for i, line in enumerate(t.split("\n")) if line]
+    expected = [at for k, (at, line) in enumerate(known) if any(
+        line == other or min(len(line), len(other)) >= 5 and near(line, other) for _, other in known[:k])]
     assert sorted(map(tuple, repeated_lines(table(spark, texts)).collect())) == expected
     out = drop_repeated_lines(table(spark, ODD)).orderBy("doc_id").collect()
     assert [x.text for x in out] == ODD and {x.lines_removed for x in out} == {0}
 
 
+def test_short_and_unspaced_lines_are_compared(spark):
+    # Invented lines: short ones, blank ones, and Chinese and Thai without spaces.
+    texts = ["Read more\n\n\u00a0\n今天天气很好。\nสวัสดีครับ\n谢谢", "Read more\n\n\u00a0\nRead less\n今天天气真好。\nสวัสดีครับ\n谢谢\n谢了"]
+    out = drop_repeated_lines(table(spark, texts)).orderBy("doc_id").collect()
+    assert [x.text for x in out] == [texts[0], "\n\u00a0\nRead less\n谢了"] and out[1].lines_removed == 4
+
+
 def test_budgets_pass_shortages_to_siblings_first():
     capacity = {("a", "x"): 10.0, ("a", "y"): 100.0, ("b", "x"): 100.0}
     assert leaf_budgets(100, capacity, {}) == {("a", "x"): 10.0, ("a", "y"): 40.0, ("b", "x"): 50.0}
