@@ -74,7 +74,7 @@ def mix_sources(docs: DataFrame, levels: Sequence[str | Column], tokens: Column,
     row is used more than ``max_epochs`` times. Rows that share an id stand together
     in that order, and are taken only if all of them fit. Columns come back as they were.
 
-    Token sums per leaf and order bucket locate where each prefix ends; only the rows
+    ``tokens`` is worked out once a row and stored without the documents. Token sums per leaf and order bucket locate where each prefix ends; only the rows
     of that one bucket are ranked. The documents themselves are never shuffled, however
     large a leaf is. The driver holds one row per leaf.
     """
@@ -83,7 +83,7 @@ def mix_sources(docs: DataFrame, levels: Sequence[str | Column], tokens: Column,
     rows = docs.select(F.struct("*").alias("doc"), order.alias("place"),
                        F.greatest(F.coalesce(tokens.cast("double"), F.lit(0.0)), F.lit(0.0)).alias("tokens"),
                        *[(F.col(v) if isinstance(v, str) else v).cast("string").alias(n) for n, v in zip(names, levels)])
-    keyed = rows.select("place", "tokens", *names) \
+    keyed = saved(rows.select("place", "tokens", *names), "row-tokens") \
         .withColumn("bucket", F.shiftrightunsigned("place", 64 - BUCKET_BITS))
     sums = saved(keyed.groupBy(*names, "bucket").agg(F.sum("tokens").alias("tokens")), "leaf-buckets")
     sizes = {tuple(r[n] for n in names): r["tokens"]

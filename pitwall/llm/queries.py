@@ -14,7 +14,7 @@ from pitwall.llm.mixing import mix_sources
 from pitwall.llm.quality import learn_quality, quality_of
 from pitwall.llm.simhash import fingerprint_of, near_duplicate_groups
 from pitwall.llm.store import saved
-from pitwall.llm.token_counts import count_tokens
+from pitwall.llm.token_counts import count_tokens, tokens_of
 from pitwall.llm.token_files import read_token_files, write_token_files
 from pitwall.llm.tokens import TokenizerFile
 from pitwall.session import work_dir
@@ -81,11 +81,8 @@ def domain_of(source: str = "source", domains: int = 4) -> Column:
 
 
 def mix_by_domain(docs: DataFrame) -> DataFrame:
-    """As many tokens as the input has, spread over domains, their languages and their sources by tempered size.
-
-    A token is taken to be four bytes.
-    """
-    return mix_sources(docs, [domain_of(), "lang", "source"], F.octet_length("text") / 4)
+    """As many tokens as the input has, spread over domains, their languages and their sources by tempered size."""
+    return mix_sources(docs, [domain_of(), "lang", "source"], tokens_of(byte_bpe(docs.sparkSession)))
 
 
 def mixed_documents(spark: SparkSession, base: str) -> DataFrame:

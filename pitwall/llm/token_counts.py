@@ -2,15 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.llm.tokens import TokenizerFile, text_slices
+from pitwall.llm.tokens import TokenizerFile, WordEncoder, text_slices
 
 CACHE_SCHEMA = "digest binary, n_tokens bigint"
 
 
+def _counts(encoder: WordEncoder, texts: list[str | None]) -> list[int]:
+    return [len(ids) // encoder.dtype.itemsize for part in text_slices(texts) for ids in encoder.encode(part)]
+
+
+def tokens_of(tokenizer: TokenizerFile, text_col: str = "text") -> Column:
+    """Token count of each row's whole text (null: 0), found where the row is: no text is shuffled or stored."""
+    @F.pandas_udf("bigint")
+    def count(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in texts:
+            yield pd.Series(_counts(tokenizer.encoder(), batch.tolist()), index=batch.index, dtype="int64")
+
+    return count(F.col(text_col))
+
+
 def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache: str, id_col: str = "doc_id",
                  text_col: str = "text", limit: int = 512) -> DataFrame:
     """Token count of every whole text: ``(id, n_bytes, n_tokens, over_limit)``, one row per input row.
@@ -32,9 +49,8 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache: str, id_col:
     def count(batches):
         encoder = tokenizer.encoder()
         for batch in batches:
-            counts = [len(ids) // encoder.dtype.itemsize for part in text_slices(batch["_text"].to_pylist())
-                      for ids in encoder.encode(part)]
-            yield pa.RecordBatch.from_arrays([batch["digest"], pa.array(counts, pa.int64())], ["digest", "n_tokens"])
+            counts = pa.array(_counts(encoder, batch["_text"].to_pylist()), pa.int64())
+            yield pa.RecordBatch.from_arrays([batch["digest"], counts], ["digest", "n_tokens"])
 
     stored = spark.read.schema(CACHE_SCHEMA).parquet(folder)
     missing = rows.select("digest", "_text").dropDuplicates(["digest"]).join(stored, "digest", "left_anti")

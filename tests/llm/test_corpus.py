@@ -20,8 +20,9 @@ from pitwall.llm.languages import language_of, learn_languages
 from pitwall.llm.licences import file_licences
 from pitwall.llm.line_dedup import drop_repeated_lines, repeated_lines
 from pitwall.llm.minhash import likeness, with_fingerprint
-from pitwall.llm.mixing import leaf_budgets, mix_sources
+from pitwall.llm.mixing import leaf_budgets, mix_sources, tempered_weights
 from pitwall.llm.quality import learn_quality, quality_of
+from pitwall.llm.queries import domain_of, mix_by_domain
 from pitwall.llm.simhash import fingerprint, fingerprint_of, keep_one_of_each_group, near_duplicate_groups
 from pitwall.llm.token_counts import count_tokens
 from pitwall.llm.token_files import read_token_files, write_token_files
@@ -170,6 +171,20 @@ def test_mixing_takes_epochs_and_prefixes(spark):
     assert mix_sources(docs.limit(0), ["source"], F.length("text")).count() == 0
 
 
+def test_mixing_by_domain_meets_budgets_in_real_tokens(spark):
+    # Invented texts of equal bytes: plain words, and signs that take more tokens. Each id stands for one text of either.
+    library = Tokenizer.from_file(VOCABULARY)
+    texts = ["the people of the world " * 5, "#q7&Zx!9~" * 13 + "###"] * 150
+    docs = table(spark, texts, lang=["en", "xx"] * 150, source=["s"] * 300).withColumn("doc_id", F.expr("doc_id div 2"))
+    size = {lang: len(library.encode(t, add_special_tokens=False).ids) for lang, t in zip(("en", "xx"), texts)}
+    assert len({len(t) for t in texts}) == 1 and size["xx"] > 2 * size["en"]
+    domain = docs.select(domain_of()).first()[0]
+    capacity = {(domain, lang, "s"): 150.0 * n for lang, n in size.items()}
+    budgets = leaf_budgets(sum(capacity.values()), {leaf: 4 * n for leaf, n in capacity.items()}, tempered_weights(capacity, 0.7))
+    rows = {r.lang: r["count"] for r in mix_by_domain(docs).groupBy("lang").count().collect()}
+    assert rows == {lang: int(budget / size[lang] + 1e-9) for (_, lang, _), budget in budgets.items()}
+
+
 def test_fingerprints_estimate_similarity(spark):
     words = [f"w{i}" for i in range(300)]
     rows = [(" ".join(words), " ".join(words[:k])) for k in (300, 200, 100)] + [("", ""), ("a b", ""), (None, "a b")]
