@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 from math import log, sqrt
 
 import pandas as pd
@@ -14,18 +15,67 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.store import saved
 
-# SPDX identifier and the wording of common notices.
-TEMPLATES = [
+_GNU = [("GPL-1.0", "General", "1", "February 1989"), ("GPL-2.0", "General", "2", "June 1991"),
+        ("GPL-3.0", "General", "3", "29 June 2007"), ("AGPL-3.0", "Affero General", "3", "19 November 2007"),
+        ("LGPL-2.0", "Library General", "2", "June 1991"), ("LGPL-2.1", "Lesser General", "2.1", "February 1999"),
+        ("LGPL-3.0", "Lesser General", "3", "29 June 2007")]
+Name = str | tuple[str, str]
+# SPDX identifier and the wording of common notices and of passages that mark a licence's own text. Two identifiers
+# belong to a passage that turns a text of the first licence into the second; alone it says nothing.
+TEMPLATES: list[tuple[Name, str]] = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files, to deal in the Software without restriction."),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+            "associated documentation files (the Software), to deal in the Software without restriction, including "
+            "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies "
+            "of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
+            "conditions:"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
+                   "compliance with the License."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    *[(name, f"This work is licensed under the GNU {kind} Public License, version {n}.") for name, kind, n, _ in _GNU],
+    *[(name, f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} "
+             f"Public License as published by the Free Software Foundation, either version {n} of the License, or (at your "
+             "option) any later version.") for name, kind, n, _ in _GNU],
+    *[(name, f"GNU {kind} Public License Version {n}, {date}") for name, kind, n, date in _GNU],
+    ("GPL-2.0", "The licenses for most software are designed to take away your freedom to share and change it. By contrast, "
+                "the GNU General Public License is intended to guarantee your freedom to share and change free software--to "
+                "make sure the software is free for all its users."),
+    ("GPL-3.0", "The GNU General Public License is a free, copyleft license for software and other kinds of works."),
+    ("AGPL-3.0", "The GNU Affero General Public License is a free, copyleft license for software and other kinds of works, "
+                 "specifically designed to ensure cooperation with the community in the case of network server software."),
+    ("LGPL-2.1", "This license, the Lesser General Public License, applies to some specially designated software "
+                 "packages--typically libraries--of the Free Software Foundation and other authors who decide to use it."),
+    ("LGPL-3.0", "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 "
+                 "of the GNU General Public License, supplemented by the additional permissions listed below."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL "
+                "was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("MPL-1.1", "Mozilla Public License Version 1.1"),
+    ("MPL-2.0", "Covered Software means Source Code Form to which the initial Contributor has attached the notice in "
+                "Exhibit A, the Executable Form of such Source Code Form, and Modifications of such Source Code Form, in "
+                "each case including portions thereof."),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
+                     "provided that the following conditions are met:"),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    (("BSD-2-Clause", "BSD-3-Clause"), "Neither the name of the copyright holder nor the names of its contributors may be "
+                                       "used to endorse or promote products derived from this software without specific "
+                                       "prior written permission."),
+    (("BSD-2-Clause", "BSD-3-Clause"), "The name of the author may not be used to endorse or promote products derived from "
+                                       "this software without specific prior written permission."),
+    ("ISC", "Licensed under the ISC License."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+             "granted."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Unlicense", "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source "
+                  "code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
@@ -33,19 +83,30 @@ TEMPLATES = [
 ]
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)[^/]*$"
 _TERM = re.compile(r"[^\W_]+")
+# Terms, line ends and sentence ends; the point of "v. 2.0" ends none.
+_PART = re.compile(r"[^\W_]+|\n|(?<!\bv)[.!?](?=\s)")
 
 
 def _terms(text: str) -> list[str]:
     return _TERM.findall(text.lower())
 
 
-def _passages(text: str) -> Iterator[str]:
-    """Every line, and every paragraph of several lines."""
-    for paragraph in re.split(r"\n\s*\n", text):
-        lines = paragraph.split("\n")
-        yield from lines
-        if len(lines) > 1:
-            yield paragraph
+def _passages(text: str) -> Iterator[list[str]]:
+    """The terms of every line, every sentence and every paragraph, each stretch once."""
+    for paragraph in re.split(r"\n\s*\n", text.lower()):
+        terms: list[str] = []
+        lines, sentences = [0], [0]
+        for part in _PART.findall(paragraph):
+            if part == "\n":
+                lines.append(len(terms))
+            elif part in ".!?":
+                sentences.append(len(terms))
+            else:
+                terms.append(part)
+        end = len(terms)
+        for first, last in sorted({(0, end), *pairwise([*lines, end]), *pairwise([*sentences, end])}):
+            if first < last:
+                yield terms[first:last]
 
 
 class LicenceMatcher:
@@ -55,7 +116,7 @@ class LicenceMatcher:
     template has weighs as much as one seen once, so prose around a notice lowers its match.
     """
 
-    def __init__(self, templates: list[tuple[str, str]], lines_with: dict[str, int], lines: int):
+    def __init__(self, templates: list[tuple[Name, str]], lines_with: dict[str, int], lines: int):
         self.rare = log(lines + 1) + 1
         self.idf = {t: log((lines + 1) / max(1, lines_with.get(t, 1))) + 1 for _, text in templates for t in _terms(text)}
         self.templates = []
@@ -63,23 +124,34 @@ class LicenceMatcher:
             weights = {t: n * self.idf[t] for t, n in Counter(_terms(text)).items()}
             self.templates.append((name, weights, sqrt(sum(w * w for w in weights.values()))))
 
-    def best(self, text: str | None) -> tuple[str | None, float]:
-        """The closest template's licence and its cosine, 0 to 1."""
-        found: tuple[str | None, float] = (None, 0.0)
-        for passage in _passages(text or ""):
-            terms = _terms(passage)
-            if sum(t in self.idf for t in terms) * 4 < len(terms) or not terms:
+    def best(self, text: str | None, least: float) -> tuple[str | None, float]:
+        """The closest template's licence and its cosine, from ``least`` to 1, or none and 0.
+
+        A licence gives way to the one that a further passage makes of it.
+        """
+        found: dict[Name, float] = {}
+        idf, other_terms = self.idf, self.rare * self.rare * least * least
+        for terms in _passages(text or ""):
+            known = [t for t in terms if t in idf]
+            weights = {t: n * idf[t] for t, n in Counter(known).items()}
+            square = sum(w * w for w in weights.values())
+            # No template can come closer than the share of the known terms, and repeats only add to the others.
+            if not known or square * (1 - least * least) < (len(terms) - len(known)) * other_terms - 1e-6:
                 continue
-            weights = {t: n * self.idf.get(t, self.rare) for t, n in Counter(terms).items()}
-            size = sqrt(sum(w * w for w in weights.values()))
+            others = Counter(t for t in terms if t not in idf)
+            size = sqrt(square + sum(n * n for n in others.values()) * self.rare * self.rare)
             for name, other, other_size in self.templates:
-                cosine = sum(w * weights.get(t, 0.0) for t, w in other.items()) / (size * other_size)
-                if cosine > found[1] + 1e-12:
-                    found = name, min(1.0, cosine)
-        return found
+                cosine = min(1.0, sum(w * weights.get(t, 0.0) for t, w in other.items()) / (size * other_size))
+                if cosine >= least and cosine > found.get(name, 0.0) + 1e-12:
+                    found[name] = cosine
+        name = max((k for k in found if isinstance(k, str)), key=lambda k: round(found[k], 12), default=None)
+        for key in found:
+            if isinstance(key, tuple) and key[0] == name:
+                return key[1], found[key]
+        return name, found.get(name, 0.0)
 
 
-def learn_matcher(files: DataFrame, text_col: str = "text", templates: list[tuple[str, str]] | None = None) -> LicenceMatcher:
+def learn_matcher(files: DataFrame, text_col: str = "text", templates: list[tuple[Name, str]] | None = None) -> LicenceMatcher:
     """Count, over all lines, those that hold each template term. The driver receives one count per term."""
     templates = TEMPLATES if templates is None else templates
     wanted = {t for _, text in templates for t in _terms(text)}
@@ -99,13 +171,13 @@ def learn_matcher(files: DataFrame, text_col: str = "text", templates: list[tupl
     return LicenceMatcher(templates, lines_with, lines_with.get("", 0))
 
 
-def _matched(files: DataFrame, matcher: LicenceMatcher, text_col: str) -> Column:
+def _matched(files: DataFrame, matcher: LicenceMatcher, text_col: str, least: float) -> Column:
     shared = files.sparkSession.sparkContext.broadcast(matcher)
 
     @F.pandas_udf("licence string, score double")
     def match(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
-            yield pd.DataFrame([shared.value.best(t) for t in batch], columns=["licence", "score"])
+            yield pd.DataFrame([shared.value.best(t, least) for t in batch], columns=["licence", "score"])
 
     return match(F.col(text_col))
 
@@ -126,7 +198,7 @@ def file_licences(files: DataFrame, path_col: str = "path", text_col: str = "tex
     ones, so a directory that holds much of the tree is one row there.
     """
     given = files.select(F.col(path_col).alias("path"), F.col(text_col).alias("text"))
-    match = _matched(given, learn_matcher(given, "text"), "text")
+    match = _matched(given, learn_matcher(given, "text"), "text", least)
     own = saved(given.select("path", match.alias("own")).select(
         "path", _parent(F.col("path")).alias("directory"),
         F.when(F.col("own.score") >= least, F.col("own.licence")).alias("licence"), F.col("own.score").alias("score")),

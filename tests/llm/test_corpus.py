@@ -119,6 +119,30 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
                      None: (None, None), "top.txt": (None, None)}
 
 
+def test_licence_texts_and_sentences_are_recognised(spark):
+    # Made-up holders and prose around the standard wordings.
+    bsd = ("Copyright (c) 2020, Ann Example\n\nRedistribution and use in source and binary forms, with or without\nmodification, "
+           "are permitted provided that the following conditions are met:\n\n1. Redistributions of source code must retain the "
+           "above copyright\n   notice, this list of conditions and the following disclaimer.\n")
+    files = {
+        "BSD-2-Clause": bsd,
+        "BSD-3-Clause": bsd + "\n3. Neither the name of Example nor the names of its contributors may be used to endorse\n   or promote "
+                              "products derived from this software without specific prior written permission.",
+        "ISC": "Copyright 2020 Ann Example\n\nPermission to use, copy, modify, and/or distribute this software for any\npurpose with or "
+               "without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.",
+        "GPL-2.0": "The licenses for most software are designed to take away your\nfreedom to share and change it.  By contrast, the GNU "
+                   "General Public\nLicense is intended to guarantee your freedom to share and change free\nsoftware--to make sure the "
+                   "software is free for all its users.  This\nGeneral Public License applies to most of the Free Software\nFoundation's "
+                   "software and to any other program whose authors commit to\nusing it.",
+        "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
+        "Unlicense": "This is free and unencumbered software released into the public domain.",
+        "MPL-2.0": "Mozilla Public License Version 2.0\n==================================\n\n1. Definitions",
+        "CC-BY-4.0": "The harbour was rebuilt after the storm. Licensed under CC BY 4.0. Boats have returned since the summer.",
+    }
+    rows = spark.createDataFrame([(f"{name}/LICENSE", text) for name, text in files.items()], "path string, text string")
+    assert {r.path: r.licence for r in file_licences(rows).collect()} == {f"{name}/LICENSE": name for name in files}
+
+
 def near(a, b):
     """Whether two word lists differ by one word at most."""
     return any(a[:i] == b[:i] and (a[i + 1:] == b[i + 1:] or a[i + 1:] == b[i:] or a[i:] == b[i + 1:])
