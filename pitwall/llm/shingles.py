@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 
+from pitwall.llm.scripts import UNSPACED
+
 _BASE = 0x9E3779B97F4A7C15
 _STEP = 0xD6E8FEB86659FD93
 _MASK = (1 << 64) - 1
+# A character of an unspaced script, or punctuation and spaces beyond ASCII.
+_APART = re.compile(f"([{UNSPACED}])|[\x80-\xa9\xab-\xb1\xb4\xb6-\xb8\xbb\xbf\xd7\xf7\u2000-\u206f\u3000-\u303f\uff00-\uff0f"
+                    "\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
 # Bytes of ASCII letters and digits, and all bytes of other characters, make words.
 _IN_WORD = np.array([chr(b).isalnum() if b < 128 else True for b in range(256)])
 _BLOCK = 1 << 20
@@ -24,14 +31,20 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def spaced(text: str) -> str:
+    """The lower-cased text with each character of an unspaced script as a word, and spaces for punctuation beyond ASCII."""
+    text = text.lower()
+    return text if text.isascii() else _APART.sub(r" \1 ", text)
+
+
 def word_hashes(text: str) -> np.ndarray:
-    """A 64-bit hash of each lower-cased word, in order.
+    """A 64-bit hash of each word of a text that went through ``spaced``, in order.
 
     A word's hash is its polynomial over the bytes: differences of one running sum
     give all words of a block together. Blocks end between words, unless a single
     word is longer than a block; it is then cut at the block's end.
     """
-    data = np.frombuffer(text.lower().encode("utf-8", "replace"), np.uint8)
+    data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
     out = []
     at = 0
     while at < len(data):

@@ -264,6 +264,16 @@ def test_benchmark_items_in_long_texts(spark):
     assert docs.select(F.size(contained_items(docs, bench.limit(0)))).distinct().collect()[0][0] == 0
 
 
+def test_short_and_unspaced_benchmark_items(spark):
+    # Invented questions: Chinese and Thai without spaces, and items of one to four words.
+    items = ["世界上最高的山是哪一座？", "ภูเขาที่สูงที่สุด", "Who won?", "name the old harbour", "谁？", "?!", "won"]
+    texts = ["问答：“世界上最高的山是哪一座？”答案在书后。", "abcภูเขาที่สูงที่สุดในโลก", "Say: «who WON»", "name the harbour", "Name the old harbour.", "wonder"]
+    docs = table(spark, texts)
+    found = contained_items(docs, spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string"))
+    got = {r.doc_id: {x["item"] for x in r.x} for r in docs.select("doc_id", found.alias("x")).collect()}
+    assert got == {0: {0}, 1: {1}, 2: {2, 6}, 3: set(), 4: {3}, 5: set()}
+
+
 def test_pipeline_stages_keep_the_columns(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     docs = spark.read.parquet(f"{base}/documents.parquet")
