@@ -1,0 +1,30 @@
+"""Places in a global sort order, without a task that sees a whole group."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from pitwall.llm.store import saved
+
+
+def numbered(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "position") -> DataFrame:
+    """Add each row's place, from 0, within its group in ascending ``order`` (nulls first), and its ``file``.
+
+    Rows are stored sorted over ranges of group and order, so a row's place follows from
+    its line in its file and from the rows of the group in earlier files. A large group
+    spans many files. Rows equal in ``order`` stand in any order, each with a place of
+    its own; null is a group like any other. ``file`` grows with the place.
+    """
+    keys = [*group, *order]
+    stored = saved(rows.repartitionByRange(*keys).sortWithinPartitions(*keys), f"by-{name}") \
+        .select("*", F.struct(F.lit(0), *group).alias("_group"), F.col("_metadata.file_name").alias("file"),
+                F.col("_metadata.row_index").alias("_row"))
+    earlier = Window.partitionBy("_group").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    parts = stored.groupBy("_group", "file").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_rows")) \
+        .withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+    place = F.col("_before") + F.col("_row") - F.col("_first")
+    return stored.join(saved(parts, f"{name}-files"), ["_group", "file"]) \
+        .select(*rows.columns, "file", place.alias(name))
