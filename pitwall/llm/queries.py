@@ -11,6 +11,7 @@ from pitwall.llm.decontaminate import contained_items
 from pitwall.llm.languages import language_of, learn_languages
 from pitwall.llm.line_dedup import drop_repeated_lines
 from pitwall.llm.mixing import mix_sources
+from pitwall.llm.page_text import with_article
 from pitwall.llm.quality import learn_quality, quality_of
 from pitwall.llm.simhash import fingerprint_of, near_duplicate_groups
 from pitwall.llm.store import saved
@@ -94,3 +95,9 @@ def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, base: str) -> DataFrame:
     """All documents without the lines that occurred earlier, up to one changed word."""
     return drop_repeated_lines(read_table(spark, base, "documents").select("doc_id", "text"))
+
+
+def page_articles(spark: SparkSession, base: str) -> DataFrame:
+    """The article of every web page, without its site's template."""
+    return with_article(read_table(spark, base, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
