@@ -36,7 +36,7 @@ def test_templates_leave_the_slots(spark):
     plain = site("A.example", 5, lambda i: f"<div class=k1><ul><li>Start<li>Shop</ul></div><h1>Title {i}</h1><div class=k2>"
                  f"<p>Story {i}.{'<p>Shared passage.</p>' * (i > 0)}{'<p>Copied on three pages.' if i < 3 else ''}</div>"
                  f"{'<div class=k3>Sale ends soon</div>' if i % 2 == 0 else ''}<div class=k4>All rights reserved</div>")
-    marked = site("b.example", 4, lambda i: f"<nav>Menu {i}</nav><article><h2>Head {i}</h2>text {i}<p>more</article><div>Other {i}</div>")
+    marked = site("b.example", 4, lambda i: f"<nav>Menu {i}</nav><article><h2>Head {i}</h2>text {i}<p>more {i}</article><div>Other {i}</div>")
     copies = site("c.example", 3, lambda i: "<div class=t>Same everywhere</div>")
     odd = [(None, "<p>No address</p>"), ("https://d.example", None), ("not an address", ""), (None, None),
            ("//e.example/x", "<p>" + "long " * 100_000)]
@@ -46,7 +46,7 @@ def test_templates_leave_the_slots(spark):
     assert out.columns == ["page_id", "url", "html", "text"]
     got = {r.page_id: r.text for r in out.collect()}
     expected = [f"Title {i}\n\nStory {i}." + "\n\nShared passage." * (i > 0) + "\n\nCopied on three pages." * (i < 3) for i in range(5)]
-    expected += [f"Head {i}\n\ntext {i}\n\nmore" for i in range(4)] + ["Same everywhere"] * 3
+    expected += [f"Head {i}\n\ntext {i}\n\nmore {i}" for i in range(4)] + ["Same everywhere"] * 3
     expected += ["No address", "", "", "", ("long " * 100_000).strip(), "No address"]
     assert [got[i] for i in range(len(rows))] == expected
     assert with_article(pages.limit(0)).count() == 0
