@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.plans import feeds, graph, loader, pipelines, progress, reconcile, reports, season as season_plan, sketches
+from pitwall.plans import (
+    feeds, graph, loader, pipelines, progress, proximity, ranking, reconcile, reports, season as season_plan, sketches, suggestions)
 from pitwall.plans.loader import Sheets
 from pitwall.plans.season import Season
 from pitwall.session import conform, work_dir
@@ -17,6 +18,9 @@ from pitwall.sources.tables import Tables, table_path
 
 SHEET_TABLES = ["quali_sheet_rows", "race_sheet_rows", "team_code_map", "driver_code_map", "track_code_map"]
 
+LAP_POSITION_SCHEMA = "session_key string, driver_number int, lap_number int, position int, places_gained int"
+SUGGESTION_SCHEMA = "kind string, name string, suggestion string, code string, distance int"
+
 
 def _sheets(spark: SparkSession, base: str) -> Sheets:
     t = Tables(spark, base)
@@ -536,8 +540,7 @@ def qualifying_stage_counts(spark: SparkSession, base: str) -> DataFrame:
 def lap_positions(spark: SparkSession, base: str) -> DataFrame:
     """Every car's position at the end of each lap and the places gained on it."""
     t = Tables(spark, base)
-    return conform(progress.lap_positions(t.feed_laps, t.position_samples),
-                   "session_key string, driver_number int, lap_number int, position int, places_gained int")
+    return conform(progress.lap_positions(t.feed_laps, t.position_samples), LAP_POSITION_SCHEMA)
 
 
 def weekend_progress(spark: SparkSession, base: str) -> DataFrame:
@@ -565,3 +568,61 @@ def reconcile_sheets_with_feeds(spark: SparkSession, base: str) -> DataFrame:
     return conform(reconcile.reconcile_sheets_with_feeds(Tables(spark, base).race_sheet_rows, _season(spark, base)),
                    "year int, track string, driver string, sheet_position bigint, feed_position bigint, "
                    "status string")
+
+
+# --- closer looks at feeds, laps and results -----------------------------------
+
+def suggest_codes(spark: SparkSession, base: str) -> DataFrame:
+    """The closest coded names for every sheet name that the code maps miss."""
+    sheets = _sheets(spark, base)
+    return conform(suggestions.suggest_codes(suggestions.sheet_names(sheets), sheets), SUGGESTION_SCHEMA)
+
+
+def running_nose_to_tail(spark: SparkSession, base: str) -> DataFrame:
+    """How long each pair of drivers ran directly behind one another, per session."""
+    return conform(proximity.running_nose_to_tail(_samples(spark, base)),
+                   "session_key string, driver_a int, driver_b int, adjacent_us bigint")
+
+
+def stream_lap_positions(spark: SparkSession, base: str) -> DataFrame:
+    """Every car's position at the end of each lap, kept current by a stream over laps and samples."""
+    from pitwall.streaming.laps import run_lap_positions
+    return conform(run_lap_positions(spark, base, work_dir(spark, "stream-laps")), LAP_POSITION_SCHEMA)
+
+
+def position_feed_silences(spark: SparkSession, base: str) -> DataFrame:
+    """The bursts in which each session's samples arrived, and the silences between them."""
+    return conform(feeds.position_feed_silences(_samples(spark, base)),
+                   "session_key string, burst_start timestamp, burst_end timestamp, samples bigint, silence_us bigint")
+
+
+def slow_laps(spark: SparkSession, base: str) -> DataFrame:
+    """Pit stops and other slow laps, judged against the same car's usual lap."""
+    return conform(progress.slow_laps(Tables(spark, base).feed_laps),
+                   "session_key string, driver_number int, lap_number int, lap_us bigint, lost_us double, "
+                   "deviation_us double")
+
+
+def scoring_streaks(spark: SparkSession, base: str) -> DataFrame:
+    """Every driver's longest run of races with points."""
+    return conform(reports.scoring_streaks(_season(spark, base)),
+                   "driver_id int, races bigint, first_year int, first_race_id int, last_year int, last_race_id int")
+
+
+def points_with_subtotals(spark: SparkSession, base: str) -> DataFrame:
+    """Championship points per driver with subtotals per constructor and season and a grand total."""
+    return conform(reports.points_with_subtotals(_season(spark, base)),
+                   "level string, year int, constructor_id int, driver_id int, points bigint, races bigint")
+
+
+def finish_order_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Driver scores that count beating a strong driver for more."""
+    return conform(ranking.finish_order_scores(_season(spark, base)),
+                   "driver_id int, score double, beat bigint, beaten_by bigint")
+
+
+def session_samples(spark: SparkSession, base: str) -> DataFrame:
+    """A repeatable random sample of 100 rows of every session of the position feed."""
+    return conform(feeds.session_samples(_samples(spark, base)),
+                   "seq bigint, session_key string, meeting_key string, driver_number int, position int, "
+                   "date timestamp, session_rows bigint")

@@ -7,7 +7,7 @@ or cuts the hot session into bounded blocks before any window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.operators.classification import (
@@ -115,3 +115,44 @@ def driver_team_changes(feed_drivers: DataFrame) -> DataFrame:
         F.max_by("team_name", "seq").alias("last_team"), F.count(F.lit(1)).alias("records"))
     return team_lists.where(F.size("teams") >= 2).join(summary, ["year", "driver_number"], "inner") \
         .select("year", "driver_number", "teams", "last_team", "records")
+
+
+def position_feed_silences(samples: DataFrame, seconds: int = 60) -> DataFrame:
+    """Every burst of samples of a session: first and last date, number of samples, and the silence before it.
+
+    A silence is a gap of more than ``seconds``. Samples within one span of that length belong
+    together whatever lies between them, so each span is first reduced to one row; only
+    these rows, as many as the session's length allows, are put in order.
+    """
+    gap = seconds * 1_000_000
+    at = F.unix_micros("date")
+    spans = samples.groupBy("session_key", F.floor(at / F.lit(gap)).alias("span")) \
+        .agg(F.min(at).alias("from"), F.max(at).alias("to"), F.count(F.lit(1)).alias("n"))
+    in_time = Window.partitionBy("session_key").orderBy("span")
+    silence = F.col("from") - F.lag("to").over(in_time)
+    bursts = spans.withColumn("silence", silence) \
+        .withColumn("burst", F.count_if(F.col("silence") > gap).over(in_time)) \
+        .groupBy("session_key", "burst").agg(F.min("from").alias("from"), F.max("to").alias("to"), F.sum("n").alias("samples"),
+                                             F.min_by("silence", "span").alias("silence_us"))
+    return bursts.select("session_key", F.timestamp_micros("from").alias("burst_start"),
+                         F.timestamp_micros("to").alias("burst_end"), "samples", "silence_us")
+
+
+def session_samples(samples: DataFrame, size: int = 100, seed: int = 1) -> DataFrame:
+    """``size`` random rows of every session, or all of a smaller one, with the session's row count.
+
+    Each row draws a ticket from ``seed`` and its ``seq``; the lowest tickets win, so a draw can be
+    repeated and a smaller one is part of a larger. Counts by the tickets' first digits tell
+    how low a ticket must be, so only the winners and the few rows around the last of
+    them are put in order, not the whole session.
+    """
+    drawn = samples.withColumn("_ticket", F.sha2(F.concat(F.lit(f"{seed}:"), F.col("seq").cast("string")), 256)) \
+        .withColumn("_digits", F.substring("_ticket", 1, 3))
+    counts = drawn.groupBy("session_key", "_digits").agg(F.count(F.lit(1)).alias("rows"))
+    so_far = Window.partitionBy("session_key").orderBy("_digits")
+    before = F.coalesce(F.sum("rows").over(so_far.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    limits = counts.withColumn("_before", before).groupBy("session_key") \
+        .agg(F.max(F.when(F.col("_before") < size, F.col("_digits"))).alias("_limit"), F.sum("rows").alias("session_rows"))
+    place = F.row_number().over(Window.partitionBy("session_key").orderBy("_ticket", "seq"))
+    return drawn.join(limits, "session_key").where("_digits <= _limit").withColumn("_place", place) \
+        .where(F.col("_place") <= size).select(*samples.columns, "session_rows")

@@ -807,6 +807,105 @@ SELECT year, track, driver, sheet_position, feed_position,
 FROM sheet s FULL JOIN feed f USING (year, track, driver)
 """)
 
+RUNNING_NOSE_TO_TAIL_SQL = """
+WITH valid AS (
+  SELECT session_key, driver_number, date, arg_max(position, seq) AS position FROM position_samples
+  WHERE driver_number IS NOT NULL AND position >= 1 GROUP BY ALL
+), held AS (
+  SELECT *, coalesce(lead(date) OVER (PARTITION BY session_key, driver_number ORDER BY date),
+                     max(date) OVER (PARTITION BY session_key)) AS until FROM valid
+)
+SELECT a.session_key, a.driver_number AS driver_a, b.driver_number AS driver_b,
+       CAST(sum(epoch_us(least(a.until, b.until)) - epoch_us(greatest(a.date, b.date))) AS BIGINT) AS adjacent_us
+FROM held a JOIN held b ON a.session_key = b.session_key AND a.driver_number < b.driver_number
+  AND abs(a.position - b.position) = 1 AND a.date < b.until AND b.date < a.until
+WHERE least(a.until, b.until) > greatest(a.date, b.date) GROUP BY ALL
+"""
+
+POSITION_FEED_SILENCES_SQL = """
+WITH gaps AS (
+  SELECT session_key, date, epoch_us(date) - lag(epoch_us(date)) OVER (PARTITION BY session_key ORDER BY date) AS gap
+  FROM position_samples
+), numbered AS (
+  SELECT *, count(*) FILTER (gap > 60000000) OVER (PARTITION BY session_key ORDER BY date) AS burst FROM gaps
+), bursts AS (
+  SELECT session_key, burst, min(date) AS burst_start, max(date) AS burst_end, count(*) AS samples
+  FROM numbered GROUP BY ALL
+)
+SELECT session_key, burst_start, burst_end, samples,
+       epoch_us(burst_start) - lag(epoch_us(burst_end)) OVER (PARTITION BY session_key ORDER BY burst) AS silence_us
+FROM bursts
+"""
+
+SLOW_LAPS_SQL = """
+WITH last AS (
+  SELECT session_key, driver_number, lap_number, date_start FROM feed_laps
+  QUALIFY row_number() OVER (PARTITION BY session_key, driver_number, lap_number ORDER BY seq DESC) = 1
+), timed AS (
+  SELECT a.session_key, a.driver_number, a.lap_number, epoch_us(b.date_start) - epoch_us(a.date_start) AS lap_us
+  FROM last a JOIN last b ON a.session_key = b.session_key AND a.driver_number = b.driver_number
+    AND b.lap_number = a.lap_number + 1 WHERE epoch_us(b.date_start) > epoch_us(a.date_start)
+), lost AS (
+  SELECT *, lap_us - median(lap_us) OVER (PARTITION BY session_key, driver_number) AS lost_us FROM timed
+), spread AS (
+  SELECT *, median(abs(lost_us)) OVER (PARTITION BY session_key, driver_number) AS deviation_us FROM lost
+)
+SELECT session_key, driver_number, lap_number, lap_us, lost_us, deviation_us FROM spread WHERE lost_us > 5 * deviation_us
+"""
+
+SCORING_STREAKS_SQL = _season("""
+, marked AS (
+  SELECT *, count(*) FILTER (position > 10) OVER (PARTITION BY driver_id ORDER BY year, race_id) AS before FROM race_e
+), runs AS (
+  SELECT driver_id, before, count(*) AS races, min((year, race_id)) AS first, max((year, race_id)) AS last
+  FROM marked WHERE position <= 10 GROUP BY ALL
+)
+SELECT driver_id, races, first[1], first[2], last[1], last[2] FROM runs
+QUALIFY row_number() OVER (PARTITION BY driver_id ORDER BY races DESC, first) = 1
+""")
+
+POINTS_WITH_SUBTOTALS_SQL = _season(f"""
+, scored AS (SELECT *, {_points("position")} AS points FROM race_e)
+SELECT 'driver', year, constructor_id, driver_id, CAST(sum(points) AS BIGINT), count(DISTINCT (year, race_id))
+FROM scored GROUP BY year, constructor_id, driver_id
+UNION ALL SELECT 'constructor', year, constructor_id, NULL, CAST(sum(points) AS BIGINT), count(DISTINCT (year, race_id))
+FROM scored GROUP BY year, constructor_id
+UNION ALL SELECT 'season', year, NULL, NULL, CAST(sum(points) AS BIGINT), count(DISTINCT (year, race_id))
+FROM scored GROUP BY year
+UNION ALL SELECT 'all', NULL, NULL, NULL, CAST(sum(points) AS BIGINT), count(DISTINCT (year, race_id))
+FROM scored HAVING count(*) > 0
+""")
+
+SESSION_SAMPLES_SQL = """
+SELECT seq, session_key, meeting_key, driver_number, position, date, count(*) OVER (PARTITION BY session_key) AS session_rows
+FROM position_samples
+QUALIFY row_number() OVER (PARTITION BY session_key ORDER BY sha256('1:' || seq)) <= 100
+"""
+
+SUGGEST_CODES_SQL = """
+WITH cells AS (
+  SELECT DISTINCT unnest([{'kind': 'track', 'name': track}, {'kind': 'driver', 'name': driver}, {'kind': 'team', 'name': team}]) AS c
+  FROM (SELECT track, driver, team FROM quali_sheet_rows UNION ALL SELECT track, driver, team FROM race_sheet_rows)
+), maps AS (
+  SELECT 'track' AS kind, track_name AS name, unique_code AS code, line_no FROM track_code_map
+  UNION ALL SELECT 'driver', driver_name, unique_code, line_no FROM driver_code_map
+  UNION ALL SELECT 'team', constructor_name, unique_code, line_no FROM team_code_map
+), known AS (
+  SELECT * FROM (SELECT kind, name, code FROM maps WHERE name IS NOT NULL
+                 QUALIFY row_number() OVER (PARTITION BY kind, name ORDER BY line_no DESC) = 1)
+  WHERE code <> ''
+), missed AS (
+  SELECT c.kind AS kind, c.name AS name FROM cells WHERE c.name IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM known k WHERE k.kind = c.kind AND k.name = c.name)
+), pairs AS (
+  SELECT m.kind, m.name, k.name AS suggestion, k.code,
+         levenshtein(lower(trim(m.name)), lower(trim(k.name))) AS distance
+  FROM missed m JOIN known k USING (kind)
+), best AS (SELECT *, min(distance) OVER (PARTITION BY kind, name) AS least FROM pairs)
+SELECT m.kind, m.name, b.suggestion, b.code, CAST(b.distance AS INT)
+FROM missed m LEFT JOIN (SELECT * FROM best WHERE distance = least AND distance <= 2) b USING (kind, name)
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "season_drivers": SEASON_DRIVERS_SQL,
     "season_tracks": SEASON_TRACKS_SQL,
@@ -871,4 +970,12 @@ ORACLE_SQL: dict[str, str] = {
     "weekend_progress": WEEKEND_PROGRESS_SQL,
     "title_decided": TITLE_DECIDED_SQL,
     "reconcile_sheets_with_feeds": RECONCILE_SHEETS_WITH_FEEDS_SQL,
+    "running_nose_to_tail": RUNNING_NOSE_TO_TAIL_SQL,
+    "position_feed_silences": POSITION_FEED_SILENCES_SQL,
+    "slow_laps": SLOW_LAPS_SQL,
+    "scoring_streaks": SCORING_STREAKS_SQL,
+    "points_with_subtotals": POINTS_WITH_SUBTOTALS_SQL,
+    "session_samples": SESSION_SAMPLES_SQL,
+    "stream_lap_positions": LAP_POSITIONS_SQL,
+    "suggest_codes": SUGGEST_CODES_SQL,
 }

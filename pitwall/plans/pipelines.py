@@ -23,13 +23,10 @@ from pitwall.plans.loader import (
     rejected_rows,
 )
 from pitwall.plans.season import (
-    DOCUMENT_SCHEMA,
+    SEASON_TABLES,
     Season,
     StoredSeason,
     entries_from_documents,
-    season_constructors,
-    season_drivers,
-    season_tracks,
 )
 from pitwall.operators.codes import rejected_map_lines
 from pitwall.sinks.tables import (
@@ -169,30 +166,27 @@ def append_qualifying_twice(spark: SparkSession, sheets: Sheets, target: str) ->
     return spark.read.parquet(target)
 
 
+def _season_tables(season: Season) -> dict[str, DataFrame]:
+    """The rows of every stored season table, with the columns that the store declares."""
+    rows = {"race_documents": season.documents, "season_constructors": season.constructors,
+            "season_drivers": season.drivers, "season_tracks": season.tracks}
+    return {name: conform(rows[name], schema) for name, schema in SEASON_TABLES.items()}
+
+
 def build_season(spark: SparkSession, season: Season, target: str) -> DataFrame:
     """Write race documents, season constructors, drivers (last record each) and
-    tracks (first meeting per circuit). Returns the stored documents.
+    tracks (first meeting per circuit), each partitioned by year. Returns the stored documents.
 
     The whole store is replaced: a season that the feeds no longer hold is gone.
     """
-    season.documents.write.mode("overwrite").option("partitionOverwriteMode", "static") \
-        .partitionBy("year").parquet(f"{target}/race_documents")
-    season_constructors(season.feed_drivers).write.mode("overwrite").parquet(f"{target}/season_constructors")
-    season_drivers(season.feed_drivers).write.mode("overwrite").parquet(f"{target}/season_drivers")
-    season_tracks(season.feed_meetings).write.mode("overwrite").parquet(f"{target}/season_tracks")
-    return spark.read.schema(DOCUMENT_SCHEMA).parquet(f"{target}/race_documents")
-
-
-SEASON_TABLES = {
-    "race_documents": DOCUMENT_SCHEMA,
-    "season_constructors": "year int, constructor_id int, constructor_name string",
-    "season_drivers": "year int, driver_id int, driver_name string, team_name string, country_code string",
-    "season_tracks": "year int, track_id int, track_name string, circuit_key string, country_name string, location string",
-}
+    for name, rows in _season_tables(season).items():
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("year") \
+            .parquet(f"{target}/{name}")
+    return StoredSeason(spark, target).documents
 
 
 def build_one_season(spark: SparkSession, season: Season, target: str, year: int) -> DataFrame:
-    """Rebuild one season in a store whose four tables are partitioned by ``year``.
+    """Rebuild one season in a new store or in one that :func:`build_season` wrote.
 
     Only records of that year are read, and each table's folder of that year is
     replaced as a whole, also by no rows; other seasons stay as they were. Returns
@@ -200,10 +194,9 @@ def build_one_season(spark: SparkSession, season: Season, target: str, year: int
     """
     own = Season(season.feed_meetings.where(F.col("year") == year), season.feed_sessions,
                  season.feed_drivers.where(F.col("year") == year), season.position_samples)
-    for name, rows in (("race_documents", own.documents), ("season_constructors", own.constructors),
-                       ("season_drivers", own.drivers), ("season_tracks", own.tracks)):
-        replace_partition(conform(rows, SEASON_TABLES[name]), f"{target}/{name}", "year", year)
-    return spark.read.schema(DOCUMENT_SCHEMA).parquet(f"{target}/race_documents").where(F.col("year") == year)
+    for name, rows in _season_tables(own).items():
+        replace_partition(rows, f"{target}/{name}", "year", year)
+    return StoredSeason(spark, target).documents.where(F.col("year") == year)
 
 
 def store_season(spark: SparkSession, season: Season, target: str) -> StoredSeason:

@@ -68,3 +68,22 @@ def weekend_progress(sessions: DataFrame, times: DataFrame, samples: DataFrame)
     placed = held_sessions(sessions, times).join(finals, "session_key")
     previous = F.lag("position").over(Window.partitionBy("meeting_key", "driver_number").orderBy("session_no"))
     return placed.withColumn("places_gained", previous - F.col("position"))
+
+
+def slow_laps(laps: DataFrame, tolerance: float = 5) -> DataFrame:
+    """Laps on which a car lost more than ``tolerance`` times its usual deviation against its usual lap.
+
+    Usual lap and usual deviation are medians over one car's laps of a session, so the slow laps
+    themselves hardly move them. A lap without a known start, or whose next lap has none,
+    has no time.
+    """
+    starts = laps.groupBy("session_key", "driver_number", "lap_number").agg(F.max_by("date_start", "seq").alias("starts"))
+    in_order = Window.partitionBy("session_key", "driver_number").orderBy("lap_number")
+    ends = F.when(F.lead("lap_number").over(in_order) == F.col("lap_number") + 1, F.lead("starts").over(in_order))
+    car = Window.partitionBy("session_key", "driver_number")
+    timed = starts.withColumn("ends", ends) \
+        .withColumn("lap_us", F.unix_micros("ends") - F.unix_micros("starts")).where("lap_us > 0") \
+        .withColumn("lost_us", F.col("lap_us") - F.median("lap_us").over(car)) \
+        .withColumn("deviation_us", F.median(F.abs("lost_us")).over(car))
+    return timed.where(F.col("lost_us") > tolerance * F.col("deviation_us")) \
+        .select("session_key", "driver_number", "lap_number", "lap_us", "lost_us", "deviation_us")

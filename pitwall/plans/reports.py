@@ -303,3 +303,36 @@ def track_position_change(season: Season) -> DataFrame:
         (F.sum("_abs") / F.sum("_pairs")).cast("double").alias("avg_abs_change"),
         (F.sum("_gained") / F.sum("_pairs")).cast("double").alias("share_gained"),
     )
+
+
+def scoring_streaks(season: Season, scale: tuple[int, ...] = POINTS_BY_POSITION) -> DataFrame:
+    """Each driver's longest run of own races with points, the earliest of equally long ones.
+
+    A run goes on over the end of a season and over races without the driver.
+    """
+    career = Window.partitionBy("driver_id").orderBy("year", "race_id")
+    race = F.struct("year", "race_id")
+    runs = _race_entries(season).withColumn("points", points_for("position", scale)) \
+        .withColumn("pointless", F.count_if(F.col("points") == 0).over(career)).where("points > 0") \
+        .groupBy("driver_id", "pointless").agg(F.count(F.lit(1)).alias("races"), F.min(race).alias("first"), F.max(race).alias("last"))
+    best = runs.groupBy("driver_id").agg(
+        F.min(F.struct((-F.col("races")).alias("rank"), "first", "last", "races")).alias("run"))
+    return best.select("driver_id", "run.races", F.col("run.first.year").alias("first_year"),
+                       F.col("run.first.race_id").alias("first_race_id"), F.col("run.last.year").alias("last_year"),
+                       F.col("run.last.race_id").alias("last_race_id"))
+
+
+def points_with_subtotals(season: Season, scale: tuple[int, ...] = POINTS_BY_POSITION) -> DataFrame:
+    """Points and races per driver, constructor and season, and over everything, in one pass.
+
+    ``level`` tells a subtotal from a driver whose constructor is unknown: both have a null there.
+    """
+    scored = _race_entries(season).withColumn("points", points_for("position", scale))
+    year, constructor, driver = F.col("year"), F.col("constructor_id"), F.col("driver_id")
+    totals = scored.groupingSets([[year, constructor, driver], [year, constructor], [year], []], year, constructor, driver) \
+        .agg(F.grouping_id().alias("left_out"), F.sum("points").alias("points"),
+             F.count_distinct(F.struct(F.col("year"), F.col("race_id"))).alias("races"))
+    # One bit for each column that a level leaves out.
+    level = F.when(F.col("left_out") == 0, "driver").when(F.col("left_out") == 1, "constructor") \
+        .when(F.col("left_out") == 3, "season").otherwise("all")
+    return totals.select(level.alias("level"), "year", "constructor_id", "driver_id", "points", "races")

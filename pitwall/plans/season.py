@@ -34,6 +34,14 @@ from pitwall.operators.slots import SLOT_SCHEMA, unnest_positions
 DOCUMENT_SCHEMA = ("year int, race_id int, meeting_key string, circuit_key string, date string, "
                    "quali_positions string, race_positions string")
 
+# Tables of a season store, each partitioned by year.
+SEASON_TABLES = {
+    "race_documents": DOCUMENT_SCHEMA,
+    "season_constructors": "year int, constructor_id int, constructor_name string",
+    "season_drivers": "year int, driver_id int, driver_name string, team_name string, country_code string",
+    "season_tracks": "year int, track_id int, track_name string, circuit_key string, country_name string, location string",
+}
+
 
 def season_driver_records(feed_drivers: DataFrame) -> DataFrame:
     """Every drivers-feed record as a season driver row, flagged ``is_last`` when
@@ -260,7 +268,8 @@ class StoredSeason:
     folder: str
 
     def _read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}")
+        reader = self.spark.read.schema(SEASON_TABLES[name]) if name in SEASON_TABLES else self.spark.read
+        return reader.parquet(f"{self.folder.rstrip('/')}/{name}")
 
     @cached_property
     def documents(self) -> DataFrame:

@@ -13,7 +13,7 @@ from pitwall.plans import pipelines
 from pitwall.plans.graph import group_components
 from pitwall.plans.loader import Sheets
 from pitwall.plans.model import finish_features
-from pitwall.plans.season import Season
+from pitwall.plans.season import Season, StoredSeason
 from pitwall.sources.tables import TABLES, Tables
 from pitwall.streaming.documents import run_document_stream
 from pitwall.streaming.sheets import run_incremental_load
@@ -83,6 +83,28 @@ def test_building_one_season_leaves_the_others(spark, scratch):
     assert [r.meeting_key for r in spark.read.parquet(f"{scratch}/race_documents").collect()] == ["a"]
 
 
+def test_one_season_is_rebuilt_inside_a_full_store(spark, scratch):
+    pipelines.build_season(spark, _season(spark, [(2022, "x"), (2023, "a"), (2024, "b")]), scratch)
+    before = _stored(spark, scratch)
+    for _ in range(2):
+        pipelines.build_one_season(spark, _season(spark, [(2023, "z"), (2024, "c"), (2024, "d")], drivers=3), scratch, 2024)
+        after = _stored(spark, scratch)
+        for name, rows in after.items():
+            assert [r for r in rows if r["year"] != 2024] == [r for r in before[name] if r["year"] != 2024], name
+        assert [r["meeting_key"] for r in after["race_documents"] if r["year"] == 2024] == ["c", "d"]
+        assert len([r for r in after["season_drivers"] if r["year"] == 2024]) == 3
+    pipelines.build_one_season(spark, _season(spark, []), scratch, 2024)
+    assert {name: {r["year"] for r in rows} for name, rows in _stored(spark, scratch).items()} == \
+        dict.fromkeys(before, {2022, 2023})
+
+
+def _stored(spark, folder):
+    store = StoredSeason(spark, folder)
+    tables = {"race_documents": store.documents, "season_constructors": store.constructors,
+              "season_drivers": store.drivers, "season_tracks": store.tracks}
+    return {name: sorted((r.asDict() for r in t.collect()), key=str) for name, t in tables.items()}
+
+
 def test_reports_follow_a_replaced_feed_file(spark, scratch):
     base = f"{scratch}/tables"
     shutil.copytree(os.path.join(data_root(), "sf0.001"), base)
