@@ -39,14 +39,21 @@ def _padded(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return _PLAIN[np.frombuffer(b"".join(d.ljust(n * SEGMENT) for d, n in zip(data, sizes.tolist())), np.uint8)], sizes
 
 
-def _bins(data: np.ndarray) -> Iterator[np.ndarray]:
-    """The bin of the n-gram that starts at each byte, a block of whole segments at a time."""
+def _bins(data: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """The bin of the n-gram that starts at each byte, a block of whole segments at a time.
+
+    N-grams that start in a text's last blanks would reach into the next text and count as blank.
+    """
+    tails = (np.cumsum(sizes)[:, None] * SEGMENT - np.arange(_GRAM - 1, 0, -1)).ravel()
     for at in range(0, len(data), _BLOCK):
         part = data[at:at + _BLOCK + _GRAM - 1].astype(np.uint32)
         part = np.pad(part, (0, max(0, min(_BLOCK, len(data) - at) + _GRAM - 1 - len(part))), constant_values=32)
         n = len(part) - _GRAM + 1
-        yield (part[:n] * np.uint32(0x9E3779B1) + part[1:n + 1] * np.uint32(0x85EBCA77)
-               + part[2:n + 2] * np.uint32(0xC2B2AE3D) + part[3:n + 3] * np.uint32(0x27D4EB2F)) >> np.uint32(16)
+        bins = (part[:n] * np.uint32(0x9E3779B1) + part[1:n + 1] * np.uint32(0x85EBCA77)
+                + part[2:n + 2] * np.uint32(0xC2B2AE3D) + part[3:n + 3] * np.uint32(0x27D4EB2F)) >> np.uint32(16)
+        first, last = np.searchsorted(tails, [at, at + n])
+        bins[tails[first:last] - at] = _BLANK
+        yield bins
 
 
 @dataclass
@@ -56,8 +63,8 @@ class LanguageModel:
     languages: list[str]
     log_prob: np.ndarray
 
-    def _segment_likelihoods(self, data: np.ndarray) -> np.ndarray:
-        logs = [self.log_prob[b].reshape(-1, SEGMENT, len(self.languages)).sum(axis=1) for b in _bins(data)]
+    def _segment_likelihoods(self, data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        logs = [self.log_prob[b].reshape(-1, SEGMENT, len(self.languages)).sum(axis=1) for b in _bins(data, sizes)]
         logs = np.concatenate(logs).astype(np.float64)
         return logs - logs.max(axis=1, keepdims=True)
 
@@ -69,7 +76,7 @@ class LanguageModel:
         log of the segment count per language, is chosen.
         """
         data, sizes = _padded(texts)
-        logs = self._segment_likelihoods(data)
+        logs = self._segment_likelihoods(data, sizes)
         likely = np.exp(np.maximum(logs, -60))
         starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
         of = np.repeat(np.arange(len(texts)), sizes)
@@ -106,7 +113,7 @@ def learn_languages(docs: DataFrame, lang_col: str = "lang", text_col: str = "te
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
                 if has_letter(text):
                     own = counts.setdefault(lang, np.zeros(BINS, np.int64))
-                    for bins in _bins(_padded([text])[0]):
+                    for bins in _bins(*_padded([text])):
                         np.add(own, np.bincount(bins, minlength=BINS), out=own) if len(bins) > BINS // 8 \
                             else np.add.at(own, bins, 1)
         for lang, own in counts.items():

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pitwall.llm.store import saved
 
 BUCKET_BITS = 12
+# So many leaves at most are sent to every executor; with more, documents are shuffled by leaf.
+SMALL = 100_000
 Path = tuple[str | None, ...]
 
 
@@ -74,9 +76,10 @@ def mix_sources(docs: DataFrame, levels: Sequence[str | Column], tokens: Column,
     row is used more than ``max_epochs`` times. Rows that share an id stand together
     in that order, and are taken only if all of them fit. Columns come back as they were.
 
-    ``tokens`` is worked out once a row and stored without the documents. Token sums per leaf and order bucket locate where each prefix ends; only the rows
-    of that one bucket are ranked. The documents themselves are never shuffled, however
-    large a leaf is. The driver holds one row per leaf.
+    ``tokens`` is worked out once a row and stored without the documents. Token sums per leaf
+    and order bucket locate where each prefix ends; only the rows of that one bucket are
+    ranked. The driver holds one row per leaf. Up to ``SMALL`` leaves, documents stay where
+    they are, however large a leaf is.
     """
     names = [f"level{i}" for i in range(len(levels))]
     order = F.xxhash64(F.lit(seed), id_col)
@@ -119,6 +122,8 @@ def mix_sources(docs: DataFrame, levels: Sequence[str | Column], tokens: Column,
         {tuple(r[n] for n in names): r["last"] for r in fits.collect()}
     ends = spark.createDataFrame([(*p[:-1], cut_of.get(p[:-2]), fits.get(p[:-2])) for p in plan],
                                  ", ".join([f"{n} string" for n in names] + ["epochs int", "bucket bigint", "last bigint"]))
+    if len(plan) <= SMALL:
+        ends = F.broadcast(ends)
     bucket = F.shiftrightunsigned("place", 64 - BUCKET_BITS)
     partial = (bucket < ends["bucket"]) | ((bucket == ends["bucket"]) & (F.col("place") <= F.col("last")))
     times = F.col("epochs") + F.coalesce(partial, F.lit(False)).cast("int")

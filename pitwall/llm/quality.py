@@ -19,9 +19,12 @@ _SYMBOLS = 512
 
 
 def _symbols(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes of all texts (plus 256 where repeated), each text filled up with zeros to whole blocks; block counts."""
+    """Bytes of all texts (plus 256 where repeated), each text filled up with zeros to whole blocks; block counts.
+
+    The zeros are more than ``REACH`` and ``RUN`` together, so no byte counts as a repetition of another text's.
+    """
     data = [t.encode("utf-8", "replace") for t in texts]
-    blocks = np.array([(len(d) + WIDTH) // BLOCK + 1 for d in data])
+    blocks = np.array([(len(d) + REACH + RUN) // BLOCK + 1 for d in data])
     joined = np.frombuffer(b"".join(d.ljust(n * BLOCK, b"\0") for d, n in zip(data, blocks.tolist())), np.uint8)
     repeated = np.zeros(len(joined), bool)
     for gap in range(2, min(REACH, len(joined) - 1) + 1):
@@ -46,9 +49,13 @@ class QualityModel:
     weights: np.ndarray  # 2 * filters
     offset: float
 
-    def _peaks(self, symbols: np.ndarray, places: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
-        """The largest response of each filter in each block and, if asked, where it is."""
+    def _peaks(self, symbols: np.ndarray, blocks: np.ndarray, places: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
+        """The largest response of each filter in each block and, if asked, where it is.
+
+        Windows that would reach into the next text are left out; they start in zeros, as others do.
+        """
         peaks, where = [], []
+        tails = (np.cumsum(blocks)[:, None] * BLOCK - np.arange(WIDTH - 1, 0, -1)).ravel()
         step = BLOCK * 2048
         for at in range(0, len(symbols), step):
             part = symbols[at:at + step + WIDTH - 1]
@@ -57,6 +64,8 @@ class QualityModel:
             response = self.table[0][part[:n]]
             for k in range(1, WIDTH):
                 response += self.table[k][part[k:n + k]]
+            first, last = np.searchsorted(tails, [at, at + n])
+            response[tails[first:last] - at] = -np.inf
             response = response.reshape(-1, BLOCK, FILTERS)
             if places:
                 where.append(response.argmax(axis=1) + np.arange(at, at + n, BLOCK)[:, None])
@@ -74,7 +83,7 @@ class QualityModel:
 
     def score(self, texts: list[str]) -> np.ndarray:
         symbols, blocks = _symbols(texts)
-        chunks, _, starts = self._pool(self._peaks(symbols)[0], blocks)
+        chunks, _, starts = self._pool(self._peaks(symbols, blocks)[0], blocks)
         pooled = np.hstack([np.add.reduceat(chunks, starts) / blocks[:, None], np.maximum.reduceat(chunks, starts)])
         return 1 / (1 + np.exp(-np.clip(pooled @ self.weights + self.offset, -30, 30)))
 
@@ -94,7 +103,7 @@ class QualityModel:
             for at in range(0, len(order), batch):
                 pick = order[at:at + batch]
                 symbols, blocks = _symbols([texts[i] for i in pick])
-                peaks, places = model._peaks(symbols, places=True)
+                peaks, places = model._peaks(symbols, blocks, places=True)
                 chunks, source, starts = model._pool(peaks, blocks)
                 top = np.maximum.reduceat(chunks, starts)
                 pooled = np.hstack([np.add.reduceat(chunks, starts) / blocks[:, None], top])
@@ -120,29 +129,41 @@ class QualityModel:
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  label_col: str = "quality", per_label: int = 1_500, longest: int = 30_000) -> QualityModel | float:
-    """Fit a model on at most ``per_label`` texts of each label, taken in hash order of their ids.
-
-    Only the drawn ids are joined to the documents, so no text is shuffled. Texts of
-    more than ``longest`` characters are left out of the draw, which bounds what the
-    driver receives; scoring has no such limit. The offset is then set for the labels'
-    shares among all labelled rows. If only one label occurs, or none, there is nothing
-    to learn: the result is the share of label 1 (0.5 without labels).
+                  label_col: str = "quality", per_label: int = 1_500, characters: int = 20_000_000) -> QualityModel | float:
+    """Fit a model on at most ``per_label`` texts of each label, with ``characters`` in all, in hash order of their ids.
+
+    A text that would exceed ``characters`` is passed over for later ones; if none fits, the
+    shortest is taken. This bounds what the driver receives, whatever the texts' length.
+    Only the drawn ids are joined to the texts, so no text is shuffled. The offset is then
+    set for the labels' shares among all labelled rows. An id with both labels counts as 0,
+    one with several texts by the shortest. If only one label occurs, or none, there is
+    nothing to learn: the result is the share of label 1 (0.5 without labels).
     """
     rows = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")) \
-        .where("label in (0, 1) and id is not null").dropDuplicates(["id"])
+        .where("label in (0, 1) and id is not null").groupBy("id").agg(F.min("label").alias("label"))
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(counts) < 2:
         return float(next(iter(counts), 0.5))
-    drawn = [rows.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(per_label) for label in (0, 1)]
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")) \
-        .where(F.length("text") <= longest)
-    sample = sorted(tuple(r) for r in texts.join(F.broadcast(drawn[0].unionAll(drawn[1])), "id")
-                    .select("id", "text", "label").dropDuplicates(["id"]).collect())
-    target = np.array([label for _, _, label in sample], float)
-    if len(set(target)) < 2:
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    sizes = texts.select("id", F.length("text").alias("size")).join(rows, "id") \
+        .groupBy("id", "label").agg(F.min("size").alias("size"))
+    drawn = []
+    for label in (0, 1):
+        left, fitting = characters, []
+        found = sizes.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(per_label).collect()
+        for row in found:
+            if row["size"] <= left:
+                left -= row["size"]
+                fitting.append(row)
+        drawn += fitting or sorted(found, key=lambda r: r["size"])[:1]
+    if len({r["label"] for r in drawn}) < 2:
         return counts[1] / (counts[0] + counts[1])
-    model = QualityModel.fit([text for _, text, _ in sample], target)
+    chosen = docs.sparkSession.createDataFrame([tuple(r) for r in drawn], sizes.schema)
+    sample = {r["id"]: r for r in sorted(texts.join(F.broadcast(chosen), "id").where(F.length("text") == F.col("size"))
+                                         .select("id", "text", "label").distinct().collect(), reverse=True)}
+    picked = [sample[i] for i in sorted(sample)]
+    target = np.array([r["label"] for r in picked], float)
+    model = QualityModel.fit([r["text"] for r in picked], target)
     share = target.mean()
     model.offset += float(np.log(counts[1] / counts[0]) - np.log(share / (1 - share)))
     return model

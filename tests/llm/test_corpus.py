@@ -106,6 +106,10 @@ def test_quality_on_held_out_texts(spark):
     assert np.mean([(s[0] >= 0.5) == i % 2 for i, s in enumerate(scores)][300:]) > 0.95
     odd = table(spark, ODD)
     assert all(0 <= s[0] <= 1 for s in odd.select(quality_of(odd, learn_quality(docs, labels))).collect())
+    # Texts that all exceed the budget: the shortest of each label still teaches.
+    twice = labels.unionAll(labels.selectExpr("doc_id", "1 - quality").limit(1))
+    one_each = learn_quality(docs.unionAll(docs), twice, characters=50)
+    assert {round(s[0], 3) for s in docs.select(quality_of(docs, one_each)).collect()} != {0.5}
     assert learn_quality(docs, labels.where("quality = 1")) == 1.0 and learn_quality(docs, labels.limit(0)) == 0.5
 
 
