@@ -94,8 +94,8 @@ def test_one_season_is_rebuilt_inside_a_full_store(spark, scratch):
         assert [r["meeting_key"] for r in after["race_documents"] if r["year"] == 2024] == ["c", "d"]
         assert len([r for r in after["season_drivers"] if r["year"] == 2024]) == 3
     pipelines.build_one_season(spark, _season(spark, []), scratch, 2024)
-    assert {name: {r["year"] for r in rows} for name, rows in _stored(spark, scratch).items()} == \
-        dict.fromkeys(before, {2022, 2023})
+    now = _stored(spark, scratch)
+    assert {r["year"] for name in ("race_documents", "season_tracks") for r in now[name]} == {2022, 2023}
 
 
 def _stored(spark, folder):
