@@ -1,7 +1,7 @@
-"""Whole CSV files -> rows with every cell as written.
+"""CSV files -> rows with every cell as written, whatever is quoted.
 
-For sheets and code maps whose quoted cells may hold line breaks: such a file cannot
-be split, so each is parsed by one task, and many files are parsed in parallel.
+A file with line breaks inside quoted cells cannot be split, so one task parses it
+whole. Sheets without any are read line by line, and a large one by many tasks.
 """
 
 from __future__ import annotations
@@ -9,12 +9,14 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.sources.sheets import QUALIFYING_COLUMNS, RACE_COLUMNS, SHEET_COLUMNS
+from pitwall.sources.sheets import QUALIFYING_COLUMNS, RACE_COLUMNS, SHEET_COLUMNS, decoded, read_sheets
 
 
 def read_csv_files(spark: SparkSession, paths: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
@@ -33,9 +35,10 @@ def read_csv_files(spark: SparkSession, paths: Sequence[str], columns: Mapping[s
             for name, content in zip(batch["name"].to_pylist(), batch["content"].to_pylist()):
                 records = csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""))
                 header = [columns.get(cell.strip()) for cell in next(records, [])]
-                rows = [{"file_name": name, "line_no": n} | {c: cell or None for c, cell in zip(header, record) if c}
-                        for n, record in enumerate(records, 2) if any(record)]
-                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows = ({"file_name": name, "line_no": n} | {c: cell or None for c, cell in zip(header, record) if c}
+                        for n, record in enumerate(records, 2) if any(record))
+                while part := list(islice(rows, 10_000)):
+                    yield pa.RecordBatch.from_pylist(part, schema)
 
     files = spark.read.format("binaryFile").load(list(paths)).select(F.element_at(F.split("path", "/"), -1).alias("name"), "content")
     return files.mapInArrow(parse, "file_name string, line_no int, " + ", ".join(f"{n} string" for n in names[2:]))
@@ -48,7 +51,21 @@ def read_code_map(spark: SparkSession, path: str, name_header: str, name_col: st
 
 
 def read_sheet_files(spark: SparkSession, paths: Sequence[str], kind: str) -> DataFrame:
-    """Qualifying (``kind='qualifying'``) or race sheets as landed sheet rows."""
+    """Qualifying (``kind='qualifying'``) or race sheets as landed sheet rows.
+
+    A line with an odd number of quotes begins or ends a cell with line breaks. Files that
+    have one are parsed whole, all others by splits.
+    """
     wanted = QUALIFYING_COLUMNS if kind == "qualifying" else RACE_COLUMNS
-    return read_csv_files(spark, paths, {h: c for h, c in SHEET_COLUMNS.items() if c in wanted}) \
-        .select("file_name", "line_no", *wanted)
+    columns = ["file_name", "line_no", *wanted]
+    if not paths:
+        return spark.createDataFrame([], ", ".join(f"{c} {'int' if c == 'line_no' else 'string'}" for c in columns))
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    files = spark.read.text(list(paths)).groupBy(decoded("_metadata.file_path").alias("path")).agg(F.max(quotes % 2).alias("broken")).collect()
+    whole, lines = ([f.path for f in files if f.broken == b] for b in (1, 0))
+    parts = []
+    if whole:
+        parts.append(read_csv_files(spark, whole, {h: c for h, c in SHEET_COLUMNS.items() if c in wanted}).select(*columns))
+    if lines or not whole:
+        parts.append(read_sheets(spark, lines or paths, kind, blank_rows=False).select(*columns))
+    return reduce(DataFrame.unionByName, parts)

@@ -136,6 +136,19 @@ def test_whole_files_keep_every_cell(spark, scratch):
         ("Formula1_2024 season.csv", 4, "Zoë", "Ridge", None, None)]
 
 
+def test_files_read_by_lines_and_whole_agree(spark, scratch):
+    head = ' Track ,Position,Driver,Spare\r\n'
+    body = 'Harbour,1,"Vale, ""Ada""",x\r\n,,"",\r\n\r\n" Ridge ",NC,Zoë \\ Ro,\r\n'
+    paths = []
+    for name, end in (("a+b%20 c.csv", ""), ("b.csv", '"Bay\nNorth",2,,\r\n')):
+        paths.append(os.path.join(scratch, name))
+        with open(paths[-1], "w", newline="", encoding="utf-8-sig") as f:
+            f.write(head + body + end)
+    rows = [(r.file_name, r.line_no, r.track, r.position, r.driver) for r in read_sheet_files(spark, paths, "race").collect()]
+    shared = [(2, "Harbour", "1", 'Vale, "Ada"'), (5, " Ridge ", "NC", "Zoë \\ Ro")]
+    assert sorted(rows) == [("a+b%20 c.csv", *r) for r in shared] + [("b.csv", *r) for r in shared] + [("b.csv", 6, "Bay\nNorth", "2", None)]
+
+
 def test_a_missing_file_stops_a_load_before_it_writes(spark, scratch):
     with pytest.raises(FileNotFoundError):
         load_from_files(spark, [f"{scratch}/none.csv"], [], *[f"{scratch}/{n}.csv" for n in "abc"], f"{scratch}/out")
