@@ -626,3 +626,19 @@ def session_samples(spark: SparkSession, base: str) -> DataFrame:
     return conform(feeds.session_samples(_samples(spark, base)),
                    "seq bigint, session_key string, meeting_key string, driver_number int, position int, "
                    "date timestamp, session_rows bigint")
+
+
+def late_data_effect(spark: SparkSession, base: str) -> DataFrame:
+    """Championship points and ranks by order of arrival and by time of measurement."""
+    return conform(reports.late_data_effect(_season(spark, base)),
+                   "year int, driver_id int, points bigint, rank int, measured_points bigint, measured_rank int")
+
+
+def merge_result_sources(spark: SparkSession, base: str) -> DataFrame:
+    """Store one results table of all sessions, from the sheets or else from the feeds."""
+    target = work_dir(spark, "merged-results")
+    out = conform(reconcile.merge_result_sources(_sheets(spark, base), _season(spark, base)),
+                  "year int, track string, session string, driver string, constructor_code string, position bigint, "
+                  "source string")
+    out.write.partitionBy("year").parquet(target)
+    return spark.read.schema(out.schema).parquet(target).select(*out.columns)

@@ -18,17 +18,17 @@ QUALIFYING_MARK = "Qualifying"
 RACE_MARK = "Race"
 
 
-def final_positions(samples: DataFrame) -> DataFrame:
+def final_positions(samples: DataFrame, latest: str | Column = "seq") -> DataFrame:
     """One row per (session_key, driver_number), null driver numbers skipped:
-    ``final`` (position of the highest-seq sample, possibly null), ``last_seq``,
-    ``first_seq`` and ``samples``.
+    ``final`` (position of the sample with the highest ``latest``, possibly null),
+    ``last_seq``, ``first_seq`` and ``samples``.
 
     Partial aggregation runs map-side, so the hot session of the feed shrinks
     to one row per driver per input partition before the shuffle.
     """
     return samples.where(F.col("driver_number").isNotNull()) \
         .groupBy("session_key", "driver_number").agg(
-            F.max_by("position", "seq").alias("final"),
+            F.max_by("position", latest).alias("final"),
             F.max("seq").alias("last_seq"),
             F.min("seq").alias("first_seq"),
             F.count(F.lit(1)).alias("samples"),

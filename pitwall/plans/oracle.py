@@ -906,6 +906,43 @@ SELECT m.kind, m.name, b.suggestion, b.code, CAST(b.distance AS INT)
 FROM missed m LEFT JOIN (SELECT * FROM best WHERE distance = least AND distance <= 2) b USING (kind, name)
 """
 
+# The same standings with finals by time of measurement.
+_MEASURED_STANDINGS_SQL = SEASON_DRIVER_STANDINGS_SQL.replace(
+    "PARTITION BY session_key, driver_number ORDER BY seq DESC", "PARTITION BY session_key, driver_number ORDER BY date DESC, seq DESC")
+
+LATE_DATA_EFFECT_SQL = f"""
+SELECT year, driver_id, a.points, a.rank, b.points AS measured_points, b.rank AS measured_rank
+FROM ({SEASON_DRIVER_STANDINGS_SQL}) a FULL JOIN ({_MEASURED_STANDINGS_SQL}) b USING (year, driver_id)
+"""
+
+MERGE_RESULT_SOURCES_SQL = _season("," + SHEET_CTES + f"""
+, lines AS (
+  SELECT 'qualifying' AS session, file_name, track, driver, team, position FROM quali_sheet_rows
+  UNION ALL SELECT 'race', file_name, track, driver, team, position FROM race_sheet_rows
+), official AS (
+  SELECT {_YEAR.format(f="file_name")} AS year, lower(trim(track)) AS track, session, lower(trim(driver)) AS driver, team,
+         TRY_CAST(position AS BIGINT) AS position, 'sheets' AS source FROM lines
+  WHERE regexp_full_match(position, '[0-9]+') AND TRY_CAST(position AS BIGINT) >= 1
+    AND trim(track) <> '' AND trim(driver) <> '' AND {_YEAR.format(f="file_name")} IS NOT NULL
+), circuits AS (
+  SELECT year, race_id, (SELECT lower(trim(arg_min(f.circuit_short_name, f.seq) FILTER (TRUE))) FROM feed_meetings f
+                         WHERE f.year = m.year AND f.meeting_key = m.meeting_key) AS track FROM meet m
+), first AS (
+  SELECT e.year, c.track, e.session, min(e.race_id) AS race_id FROM entries e JOIN circuits c USING (year, race_id)
+  WHERE c.track <> '' GROUP BY ALL
+), fed AS (
+  SELECT e.year, f.track, e.session, lower(trim(d.driver_name)) AS driver, d.team_name AS team, e.position, 'feeds' AS source
+  FROM entries e JOIN first f USING (year, race_id, session) JOIN sdrv d ON d.year = e.year AND d.driver_id = e.driver_id
+  WHERE trim(d.driver_name) <> ''
+    AND NOT EXISTS (SELECT 1 FROM official o WHERE o.year = e.year AND o.track = f.track AND o.session = e.session)
+), results AS (
+  SELECT r.*, coalesce(k.code, 'UNKNOWN') AS constructor_code FROM (SELECT * FROM official UNION ALL SELECT * FROM fed) r
+  LEFT JOIN ok_code k ON k.kind = 'team' AND k.name = r.team
+)
+SELECT year, track, session, driver, constructor_code, position, source FROM results
+QUALIFY row_number() OVER (PARTITION BY year, track, session, driver ORDER BY position, constructor_code) = 1
+""")
+
 ORACLE_SQL: dict[str, str] = {
     "season_drivers": SEASON_DRIVERS_SQL,
     "season_tracks": SEASON_TRACKS_SQL,
@@ -978,4 +1015,6 @@ ORACLE_SQL: dict[str, str] = {
     "session_samples": SESSION_SAMPLES_SQL,
     "stream_lap_positions": LAP_POSITIONS_SQL,
     "suggest_codes": SUGGEST_CODES_SQL,
+    "late_data_effect": LATE_DATA_EFFECT_SQL,
+    "merge_result_sources": MERGE_RESULT_SOURCES_SQL,
 }

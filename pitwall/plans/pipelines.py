@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.text import year_from_file_name
@@ -37,7 +38,7 @@ from pitwall.sinks.tables import (
     replace_partition,
     stored_max_id,
 )
-from pitwall.session import conform
+from pitwall.session import conform, work_dir
 from pitwall.sources.csv_files import read_code_map, read_sheet_files
 
 # Stored facts, as both result tables hold them.
@@ -152,6 +153,38 @@ def replace_season(spark: SparkSession, sheets: Sheets, target: str, year: int)
         .where(F.col("year") == F.lit(year))
 
 
+CODES = ("track_code", "driver_code", "constructor_code")
+
+
+def recode_facts(spark: SparkSession, sheets: Sheets, target: str) -> DataFrame:
+    """Correct the codes of facts that :func:`load_results` stored, after the code maps have changed.
+
+    A fact finds its names again through its file and line. Only years with a changed fact are
+    written anew; every fact keeps its id, and one whose line is gone keeps its codes. New
+    codes also enter the dimensions. Returns the changed facts with old and new codes,
+    none if nothing was out of date.
+    """
+    changes = []
+    for session, facts in zip(("qualifying", "race"), loadable_facts(sheets)):
+        folder, scratch = f"{target}/{session}_results", work_dir(spark, f"recoded-{session}")
+        codes = facts.groupBy("file_name", "line_no").agg(*[F.any_value(c).alias(f"new_{c}") for c in CODES])
+        recoded = read_facts(spark, folder).join(codes, ["file_name", "line_no"], "left") \
+            .withColumns({f"new_{c}": F.coalesce(f"new_{c}", c) for c in CODES}) \
+            .withColumn("season", F.struct("year"))
+        recoded.write.parquet(f"{scratch}/all")
+        recoded = spark.read.schema(recoded.schema).parquet(f"{scratch}/all")
+        differs = reduce(Column.__or__, [~F.col(c).eqNullSafe(F.col(f"new_{c}")) for c in CODES])
+        changed = recoded.where(differs)
+        recoded.join(changed.select("season").distinct(), "season", "left_semi") \
+            .select("id", *[F.col(f"new_{c}").alias(c) if c in CODES else F.col(c) for c in FACT_COLUMNS]) \
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(folder)
+        changes.append(changed.select(F.lit(session).alias("session"), "file_name", "line_no", "year",
+                                      *[F.col(c).alias(f"old_{c}") for c in CODES],
+                                      *[F.col(f"new_{c}").alias(c) for c in CODES]))
+    load_dimensions(spark, sheets, f"{target}/dimensions")
+    return changes[0].unionByName(changes[1])
+
+
 def load_all_seasons(sheets: Sheets, target: str) -> None:
     """A full load of every season with a year into a season-partitioned table."""
     distinct_facts(sheets).where(F.col("year").isNotNull()) \

@@ -9,10 +9,13 @@ when their measured size is under the broadcast threshold.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.points import POINTS_BY_POSITION, points_for
+from pitwall.operators.classification import final_positions
 from pitwall.operators.ordering import rank_desc
 from pitwall.operators.slots import align_sessions, pair_within
 from pitwall.plans.season import Season
@@ -336,3 +339,15 @@ def points_with_subtotals(season: Season, scale: tuple[int, ...] = POINTS_BY_POS
     level = F.when(F.col("left_out") == 0, "driver").when(F.col("left_out") == 1, "constructor") \
         .when(F.col("left_out") == 3, "season").otherwise("all")
     return totals.select(level.alias("level"), "year", "constructor_id", "driver_id", "points", "races")
+
+
+def late_data_effect(season: Season) -> DataFrame:
+    """Championship points and ranks as they stand, and as they would be by time of measurement.
+
+    Classifications take each driver's last sample to arrive. If it was delayed, another one
+    may have been measured later.
+    """
+    by_time = replace(season, finals=final_positions(season.position_samples, F.struct("date", "seq")))
+    standing, measured = (season_driver_standings(s).select("year", "driver_id", "points", "rank") for s in (season, by_time))
+    return standing.join(measured.withColumnsRenamed({"points": "measured_points", "rank": "measured_rank"}),
+                         ["year", "driver_id"], "full")

@@ -219,16 +219,20 @@ def entries_from_documents(documents: DataFrame) -> DataFrame:
 
 @dataclass
 class Season:
-    """All season tables built from the four feeds, computed lazily."""
+    """All season tables built from the four feeds, computed lazily.
+
+    Precomputed ``finals`` take the place of those by order of arrival.
+    """
 
     feed_meetings: DataFrame
     feed_sessions: DataFrame
     feed_drivers: DataFrame
     position_samples: DataFrame
+    finals: DataFrame | None = None
 
     @cached_property
     def documents(self) -> DataFrame:
-        return race_documents(self.feed_meetings, self.feed_sessions, self.feed_drivers, self.position_samples)
+        return race_documents(self.feed_meetings, self.feed_sessions, self.feed_drivers, self.position_samples, self.finals)
 
     @cached_property
     def races(self) -> DataFrame:
@@ -238,7 +242,7 @@ class Season:
     @cached_property
     def entries(self) -> DataFrame:
         """The long table of held places, as the documents hold them but never packed as JSON."""
-        slots = classified_slots(self.feed_meetings, self.feed_sessions, self.feed_drivers, self.position_samples)
+        slots = classified_slots(self.feed_meetings, self.feed_sessions, self.feed_drivers, self.position_samples, self.finals)
         return slots.select("year", "race_id", F.col("kind").alias("session"), F.col("driver_id").cast("int"),
                             F.col("constructor_id").cast("int"), F.col("place").cast("bigint").alias("position"))
 

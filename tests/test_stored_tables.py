@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import shutil
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -57,6 +58,22 @@ def test_replacing_a_season_takes_new_rows_and_clears_old_ones(spark, scratch):
     assert [r.year for r in spark.read.parquet(scratch).collect()] == [2023]
 
 
+def test_new_maps_correct_stored_facts_once(spark, scratch):
+    other = RACE.replace("2024", "2023")
+    sheets = _sheets(spark, [(QUALI, 2, "Ada Vale"), (QUALI, 2, "Ada Vale"), ("no season.csv", 2, "Ben Ro")],
+                     [(RACE, 2, "Ben Ro", "3"), (other, 2, "Ada Vale", "1")])
+    pipelines.load_results(spark, replace(sheets, driver_map=sheets.driver_map.where("line_no = 2")), scratch)
+    before = {(r.session, r.id) for r in pipelines.stored_facts(spark, scratch).collect()}
+    changed = pipelines.recode_facts(spark, sheets, scratch)
+    assert sorted((r.session, r.file_name, r.old_driver_code, r.driver_code) for r in changed.collect()) == [
+        ("qualifying", "no season.csv", "UNKNOWN", "BR9"), ("race", RACE, "UNKNOWN", "BR9")]
+    facts = pipelines.stored_facts(spark, scratch)
+    assert {(r.session, r.id) for r in facts.collect()} == before
+    fresh = pipelines.load_results(spark, sheets, f"{scratch}/fresh")
+    assert sorted(map(str, facts.drop("id").collect())) == sorted(map(str, fresh.drop("id").collect()))
+    assert pipelines.recode_facts(spark, sheets, scratch).count() == 0
+
+
 def _season(spark, meetings: list[tuple[int, str]], drivers: int = 2) -> Season:
     rows = {
         "feed_meetings": [(i, y, m, "c1", "Harbour", None, None, "2030-01-01") for i, (y, m) in enumerate(meetings)],
