@@ -7,10 +7,12 @@ import random
 
 import numpy as np
 import pytest
+import xxhash
 
 from pitwall.llm import languages, quality
 from pitwall.llm.languages import BINS, LanguageModel
 from pitwall.llm.quality import BLOCK, FILTERS, QualityModel
+from pitwall.llm.simhash import fingerprint
 
 R = random.Random(4)
 LETTERS = "abcdefgh é\n.1"
@@ -68,3 +70,16 @@ def test_quality_score_by_plain_loops():
         chunks = [[max(0, *pair) for pair in zip(peaks[b], peaks[min(b + 1, blocks - 1)])] for b in range(blocks)]
         pooled = [sum(c) / blocks for c in zip(*chunks)] + [max(c) for c in zip(*chunks)]
         assert abs(got - 1 / (1 + math.exp(-sum(p * w for p, w in zip(pooled, model.weights)) - model.offset))) < 1e-4
+
+
+def test_fingerprint_bits_by_plain_counts():
+    for text in [*TEXTS, "a b c", "A\u00a0B  c\x0bd \x1c e", "one two three four " * 9, "É É é e f"]:
+        words, word = [], ""
+        for c in text + " ":
+            if c in " \t\n\x0b\x0c\r":
+                words, word = words + [word] * bool(word), ""
+            else:
+                word += c.lower() if c < "\x80" else c
+        shingles = [" ".join(words[i:i + 4]) for i in range(max(1, len(words) - 3))] if words else []
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        assert fingerprint(text) == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
