@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitwall.plans.season import DOCUMENT_SCHEMA, race_documents
 from pitwall.session import checkpoint_root
-from pitwall.sinks.tables import path_exists
+from pitwall.sinks.tables import has_data, path_exists
 from pitwall.sources.tables import TABLES
 from pitwall.streaming.common import (
+    BATCH_COL,
     read_batches,
     run_to_end,
     start_available_now,
@@ -20,6 +24,7 @@ from pitwall.streaming.positions import FINALS_SCHEMA, current_final_positions,
 DOCUMENT_COLUMNS = [field.split()[0] for field in DOCUMENT_SCHEMA.split(", ")]
 
 SMALL_FEEDS = ("feed_meetings", "feed_sessions", "feed_drivers")
+REFRESHED_SCHEMA = "feed string, through bigint"
 
 
 def run_document_stream(spark: SparkSession, source: str, target: str,
@@ -30,9 +35,9 @@ def run_document_stream(spark: SparkSession, source: str, target: str,
       state; only changed finals are written, per batch.
     * The meetings, sessions and drivers feeds land unchanged, per batch.
     * Documents are assembled from the current finals and the landed feeds,
-      so a record may arrive before the meeting it refers to. Seasons whose
-      documents differ from the stored ones are rewritten (one ``year``
-      partition each); unchanged seasons are left alone. Race ids renumber
+      so a record may arrive before the meeting it refers to. Only seasons that
+      new records touch are assembled and rewritten (one ``year`` partition
+      each); the others are neither read nor compared. Race ids renumber
       within a season when an earlier meeting arrives, which is why the
       season is the unit of the upsert.
     """
@@ -54,24 +59,39 @@ def _land(folder: str):
 
 
 def refresh_documents(spark: SparkSession, target: str) -> DataFrame:
-    """Rebuild documents from the stream state and rewrite changed seasons."""
-    checkpoint_root(spark)
-    landed = {f: read_batches(spark, f"{target}/landed/{f}", TABLES[f]).drop("batch_id") for f in SMALL_FEEDS}
-    finals = current_final_positions(spark, target + "/finals") if path_exists(spark, f"{target}/finals/changes") \
-        else spark.createDataFrame([], FINALS_SCHEMA)
-    finals = finals.withColumnRenamed("position", "final")
-    fresh = race_documents(landed["feed_meetings"], landed["feed_sessions"], landed["feed_drivers"], None,
-                           finals=finals).select(*DOCUMENT_COLUMNS).checkpoint(eager=True)
-    store = f"{target}/documents"
-    if path_exists(spark, store):
-        stored = spark.read.schema(DOCUMENT_SCHEMA).parquet(store).select(*DOCUMENT_COLUMNS)
-        changed = fresh.exceptAll(stored).select("year").unionByName(stored.exceptAll(fresh).select("year")) \
-            .distinct()
-        rewrite = fresh.join(changed, "year", "left_semi")
-        removed = changed.join(fresh.select("year").distinct(), "year", "left_anti")
-        if removed.head(1):
-            raise RuntimeError("a season vanished from the feeds; stored documents are kept")
-    else:
-        rewrite = fresh
-    rewrite.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(store)
+    """Rebuild the seasons that new batches touch; return all stored documents.
+
+    ``refreshed`` names the last batch of each feed that the documents include. It
+    is appended once they are written, so a refresh that dies is done again.
+    """
+    changelogs = {f: read_batches(spark, f"{target}/landed/{f}", TABLES[f]) for f in SMALL_FEEDS}
+    changelogs["finals"] = read_batches(spark, f"{target}/finals/changes", FINALS_SCHEMA)
+    store, log = f"{target}/documents", f"{target}/refreshed"
+    included = {}
+    if has_data(spark, log):
+        included = {r["feed"]: r["through"] for r in
+                    spark.read.schema(REFRESHED_SCHEMA).parquet(log).groupBy("feed").agg(F.max("through").alias("through")).collect()}
+    new = {name: rows.where(F.col(BATCH_COL) > included.get(name, -1)) for name, rows in changelogs.items()}
+    newest = reduce(DataFrame.unionAll, [rows.select(F.lit(name).alias("feed"), BATCH_COL) for name, rows in new.items()]) \
+        .groupBy("feed").agg(F.max(BATCH_COL).alias("through")).collect()
+    if newest or not path_exists(spark, store):
+        checkpoint_root(spark)
+        touched = _touched_seasons(changelogs, new).checkpoint(eager=True)
+        finals = current_final_positions(spark, f"{target}/finals").withColumnRenamed("position", "final")
+        meetings, drivers = (changelogs[f].join(touched, F.col("year").eqNullSafe(F.col("season")), "left_semi")
+                             for f in ("feed_meetings", "feed_drivers"))
+        race_documents(meetings, changelogs["feed_sessions"], drivers, None, finals=finals).select(*DOCUMENT_COLUMNS) \
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(store)
+        spark.createDataFrame(newest, REFRESHED_SCHEMA).write.mode("append").parquet(log)
     return spark.read.schema(DOCUMENT_SCHEMA).parquet(store).select(*DOCUMENT_COLUMNS)
+
+
+def _touched_seasons(changelogs: dict[str, DataFrame], new: dict[str, DataFrame]) -> DataFrame:
+    """Each ``season`` with a new meeting or driver record, or a meeting with a new session or final."""
+    sessions = changelogs["feed_sessions"].join(new["finals"], "session_key", "left_semi").select("meeting_key") \
+        .unionAll(new["feed_sessions"].select("meeting_key"))
+    # A record may name another year than earlier ones of its meeting; both seasons count.
+    keys = sessions.unionAll(new["feed_meetings"].select("meeting_key"))
+    return changelogs["feed_meetings"].join(keys, "meeting_key", "left_semi").select("year") \
+        .unionAll(new["feed_meetings"].select("year")).unionAll(new["feed_drivers"].select("year")) \
+        .select(F.col("year").alias("season")).distinct()

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import os
+import pathlib
 import tempfile
 
 import pyarrow.parquet as pq
@@ -10,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall.jobs import _sheets
-from pitwall.operators.classification import final_positions
+from pitwall.operators.classification import final_positions, pick_sessions
 from pitwall.plans.pipelines import distinct_facts
 from pitwall.plans.season import race_documents
 from pitwall.sources.tables import Tables
@@ -119,6 +121,33 @@ def test_race_documents_stream_matches_batch_build(spark, small_base):
     assert_same_rows(spark_rows(streamed), spark_rows(batch))
 
 
+def test_new_samples_rewrite_only_their_season(spark, small_base):
+    source = tempfile.mkdtemp(prefix="src-")
+    target = tempfile.mkdtemp(prefix="out-")
+    for feed in ["feed_meetings", "feed_sessions", "feed_drivers", "position_samples"]:
+        _land(_split(feed, small_base, 1), f"{source}/{feed}.parquet", [0])
+    first = run_document_stream(spark, source, target)
+    race = next(r for r in first.orderBy("year", "race_id").collect() if all((json.loads(r.race_positions) + [None])[:2]))
+    t = Tables(spark, small_base)
+    session = pick_sessions(t.feed_meetings, t.feed_sessions).where(F.col("meeting_key") == race.meeting_key).first()
+
+    def files():
+        return {(p.parent.name, p.name) for p in pathlib.Path(target, "documents").glob("year=*/*.parquet")}
+
+    before = files()
+    assert spark_rows(run_document_stream(spark, source, target)) and files() == before
+    # Made-up late samples: the first two cars swap places after the last known sample.
+    samples = t.position_samples
+    last = samples.orderBy(F.desc("seq")).first().asDict() | {"session_key": session.race_session_key, "meeting_key": race.meeting_key}
+    late = spark.createDataFrame([last | {"seq": last["seq"] + place, "driver_number": slot["driver_id"], "position": 3 - place}
+                                  for place, slot in enumerate(json.loads(race.race_positions)[:2], 1)], samples.schema)
+    late.coalesce(1).write.mode("append").parquet(f"{source}/position_samples.parquet")
+    streamed = run_document_stream(spark, source, target)
+    assert {year for year, _ in files() ^ before} == {f"year={race.year}"}
+    batch = race_documents(t.feed_meetings, t.feed_sessions, t.feed_drivers, samples.unionAll(late))
+    assert_same_rows(spark_rows(streamed), spark_rows(batch))
+
+
 def test_late_arrival_windows_match_a_replay_of_the_watermark_rule(spark, small_base):
     from collections import Counter
     from datetime import timedelta
