@@ -99,20 +99,26 @@ def _one_edit(a: str, b: str) -> Column:
         .when(F.size(x) + 1 == F.size(y), tail(x, at) == tail(y, at + 1)).otherwise(False)
 
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, line)`` for every line, counted from 0, that has an equal or near-equal one earlier.
+def _row(id_col: str, text_col: str) -> list[Column]:
+    """What tells rows apart: the id and, where several texts share it, the text."""
+    return [F.col(id_col).alias("id"), F.xxhash64(text_col).alias("body")]
 
-    Earlier means a smaller id, or the same document further up. Blank lines are left
-    alone, and lines of fewer than ``MIN_WORDS`` words count only if equal. Equal lines first
+
+def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
+    """``(id, body, line)`` for every line, counted from 0, that has an equal or near-equal one earlier.
+
+    Earlier means a smaller id, or the same document further up. ``body`` is the text's
+    hash, which tells apart and orders rows that share an id; rows equal in both are one. Blank lines are left
+    alone, and lines of fewer than ``min_words`` words count only if equal. Equal lines first
     become one row. A line goes on only if its first or its last half also begins or ends
     another line, since one edit leaves one of the two untouched; this drops no pair.
     """
-    every = docs.select(F.col(id_col).alias("id"), F.posexplode(_lines(text_col)).alias("line", "text")) \
+    every = docs.select(*_row(id_col, text_col), F.posexplode(_lines(text_col)).alias("line", "text")) \
         .withColumn("words", F.transform(_words("text"), lambda w: F.xxhash64(w))) \
         .withColumn("n", F.size("words"))
     hashed = every.select(
-        F.struct("id", "line").alias("at"), F.xxhash64("words").alias("h1"), F.xxhash64(F.lit(1), "words").alias("h2"),
-        F.when(F.col("n") >= MIN_WORDS, _ends("words", F.greatest("n", F.lit(MIN_WORDS)))).alias("ends"),
+        F.struct("id", "body", "line").alias("at"), F.xxhash64("words").alias("h1"), F.xxhash64(F.lit(1), "words").alias("h2"),
+        F.when(F.col("n") >= min_words, _ends("words", F.greatest("n", F.lit(min_words)))).alias("ends"),
         ((F.col("n") >= MIN_WORDS) | F.col("text").rlike(r"[^\s\p{Z}]")).alias("filled"))
     # Blank lines go here and not before: a filter below the projection would split every line twice.
     hashed = saved(hashed, "lines").where("filled")
@@ -121,11 +127,11 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ends = kinds.select("first", F.explode("ends").alias("end"))
     shared = ends.groupBy("end").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     open_kinds = ends.join(shared, "end", "left_semi").select("first").distinct()
-    wanted = open_kinds.groupBy(F.col("first.id").alias("id")).agg(F.collect_list("first.line").alias("lines"))
-    texts = docs.select(F.col(id_col).alias("id"), _lines(text_col).alias("text"))
+    wanted = open_kinds.groupBy("first.id", "first.body").agg(F.collect_list("first.line").alias("lines"))
+    texts = docs.select(*_row(id_col, text_col), _lines(text_col).alias("text"))
     candidates = saved(
-        texts.join(wanted, "id").select("id", F.explode("lines").alias("line"), "text")
-        .select(F.struct("id", "line").alias("at"), _words(F.get("text", F.col("line"))).alias("words")), "line-candidates")
+        texts.join(wanted, ["id", "body"]).select("id", "body", F.explode("lines").alias("line"), "text")
+        .select(F.struct("id", "body", "line").alias("at"), _words(F.get("text", F.col("line"))).alias("words")), "line-candidates")
 
     keys = candidates.select("at", F.transform("words", lambda w: F.xxhash64(w)).alias("w"), F.size("words").alias("n")) \
         .select("at", F.explode(F.array_distinct(_variant_keys(F.col("w"), F.col("n")))).alias("key")) \
@@ -141,20 +147,22 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .where(_one_edit("words", "other")).select(F.col("at").alias("first")).distinct().withColumn("near", F.lit(True))
     decided = saved(kinds.select("h1", "h2", "first").join(near, "first", "left"), "line-decisions")
     return hashed.select("at", "h1", "h2").join(decided, ["h1", "h2"]) \
-        .where(F.col("near") | (F.col("at") != F.col("first"))).select("at.id", "at.line")
+        .where(F.col("near") | (F.col("at") != F.col("first"))).select("at.*")
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without their repeated lines, and the number taken out as ``lines_removed``.
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS,
+                        count_col: str = "lines_removed") -> DataFrame:
+    """The documents without their repeated lines, and the number taken out as ``count_col``.
 
-    A null text stays null, rows without an id stay as they are, and rows that share an
-    id lose the lines that are repeated in any of them.
+    A null text stays null, and rows without an id stay as they are. Of rows that share an
+    id, each loses its own repeated lines; those that also share the text stay alike. A
+    column ``count_col`` of the input is replaced.
     """
-    gone = repeated_lines(docs.where(F.col(id_col).isNotNull()), id_col, text_col) \
-        .groupBy(F.col("id").alias("_id")).agg(F.collect_set("line").alias("_gone"))
+    gone = repeated_lines(docs.where(F.col(id_col).isNotNull()), id_col, text_col, min_words) \
+        .groupBy(F.col("id").alias("_id"), F.col("body").alias("_body")).agg(F.collect_set("line").alias("_gone"))
     lines = F.split(text_col, "\n")
     left = F.filter(lines, lambda text, i: ~F.array_contains("_gone", i))
-    out = docs.join(gone, docs[id_col] == gone["_id"], "left")
-    return out.withColumn("lines_removed", F.coalesce(F.size("_gone"), F.lit(0))) \
+    out = docs.join(gone, (docs[id_col] == gone["_id"]) & (F.xxhash64(docs[text_col]) == gone["_body"]), "left")
+    return out.withColumn(count_col, F.coalesce(F.size("_gone"), F.lit(0))) \
         .withColumn(text_col, F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(left, "\n"))) \
-        .drop("_id", "_gone")
+        .drop("_id", "_body", "_gone")

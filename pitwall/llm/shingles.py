@@ -42,22 +42,33 @@ def word_hashes(text: str) -> np.ndarray:
 
     A word's hash is its polynomial over the bytes: differences of one running sum
     give all words of a block together. Blocks end between words, unless a single
-    word is longer than a block; it is then cut at the block's end.
+    word fills a whole block; its sum is then carried into the next one.
     """
     data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
     out = []
     at = 0
+    carried, length = 0, 0
     while at < len(data):
         part = data[at:at + _BLOCK]
         inside = _IN_WORD[part]
-        if at + len(part) < len(data) and inside[-1]:
+        last = at + len(part) == len(data)
+        if not last and inside[-1]:
             gaps = np.flatnonzero(~inside)
             if len(gaps):
                 part, inside = part[:gaps[-1] + 1], inside[:gaps[-1] + 1]
         edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]])))
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum((part.astype(np.uint64) + np.uint64(1)) * _UP[:len(part)])])
         starts, ends = edges[::2], edges[1::2]
-        out.append(_mixed((total[ends] - total[starts]) * _DOWN[starts]))
+        words = (total[ends] - total[starts]) * _DOWN[starts]
+        if length:
+            if not inside[0]:
+                words = np.concatenate([np.zeros(1, np.uint64), words])
+            words[0] = (carried + int(words[0]) * pow(_BASE, length, 1 << 64)) & _MASK
+        if inside.all() and not last:
+            carried, length = int(words[0]), length + len(part)
+        else:
+            out.append(_mixed(words))
+            length = 0
         at += len(part)
     return np.concatenate(out) if out else np.zeros(0, np.uint64)
 

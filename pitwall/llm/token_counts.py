@@ -36,8 +36,8 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache: str, id_col:
     Texts are joined to it by the SHA-256 of their content (null: empty; nothing
     else is normalised, since any change to a text can change its count). Only
     distinct texts that it lacks are encoded, then appended; a stopped run leaves
-    at most uncommitted files, which readers never see. One job at a time may
-    append to a folder. Copies meet map-side before the shuffle, so a text that
+    at most uncommitted files, which readers never see. Jobs that overlap may both
+    store a digest; readers take one of its equal counts. Copies meet map-side before the shuffle, so a text that
     fills a third of the table moves once per task.
     """
     spark = docs.sparkSession
@@ -56,7 +56,7 @@ def count_tokens(docs: DataFrame, tokenizer: TokenizerFile, cache: str, id_col:
     missing = rows.select("digest", "_text").dropDuplicates(["digest"]).join(stored, "digest", "left_anti")
     missing.mapInArrow(count, CACHE_SCHEMA).write.mode("append").parquet(folder)
 
-    counts = spark.read.schema(CACHE_SCHEMA).parquet(folder)
+    counts = spark.read.schema(CACHE_SCHEMA).parquet(folder).groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
     return rows.select("_id", "digest", F.octet_length("_text").cast("bigint").alias("n_bytes")) \
         .join(counts, "digest") \
         .select(F.col("_id").alias(id_col), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))

@@ -1,18 +1,19 @@
 """Token-id files for training: concatenated ids with Elias-Fano document boundaries.
 
 A data set is a folder of numbered shard files plus a ``manifest`` table. A shard
-holds documents in ascending id order::
+holds documents in ascending id order, or in one made for training::
 
     ids of all documents, packed little-endian (2 bytes each for vocabularies up to 65,536, else 4)
     Elias-Fano structure of the documents' end offsets in the shard
-    Elias-Fano structure of the document ids, less the smallest
-    trailer: bytes per id, smallest document id, documents without an id, sizes of both structures, magic
+    Elias-Fano structure of the document ids, less the smallest; plain 64-bit ids if they do not ascend
+    trailer: bytes per id, whether ids ascend, smallest document id, documents without an id, sizes of both structures, magic
 
 so a reader finds any document's ids with two ``select`` calls and one range read.
 """
 
 from __future__ import annotations
 
+import re
 import struct
 import uuid
 import zlib
@@ -21,37 +22,51 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.elias_fano import EliasFano
 from pitwall.llm.tokens import TokenizerFile, text_slices
 
-MAGIC = b"TOKIDS01"
-_TRAILER = struct.Struct("<BqQQQ8s")
+MAGIC = b"TOKIDS02"
+_TRAILER = struct.Struct("<B?qQQQ8s")
 MANIFEST_SCHEMA = "shard int, file string, documents bigint, tokens bigint"
 DOCUMENT_SCHEMA = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
 
 
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system and plain path of a shared folder given as a path or URI."""
+    folder = re.sub("^s3[an]:", "s3:", folder)
     return fs.FileSystem.from_uri(folder) if ":" in folder else (fs.LocalFileSystem(), folder)
 
 
-def trailer(width: int, first: int, unnamed: int, ends: bytes, keys: bytes) -> bytes:
-    return _TRAILER.pack(width, first, unnamed, len(ends), len(keys), MAGIC)
+def trailer(width: int, ascending: bool, first: int, unnamed: int, ends: bytes, keys: bytes) -> bytes:
+    return _TRAILER.pack(width, ascending, first, unnamed, len(ends), len(keys), MAGIC)
+
+
+def shuffled(seed: int = 5) -> Column:
+    """An order for ``write_token_files`` that scatters the documents, repeated rows included.
+
+    It is drawn from each row's place in the input, so a stored table comes out the same every time it is cut into the same splits.
+    """
+    return F.xxhash64(F.lit(seed), F.monotonically_increasing_id())
 
 
 def write_token_files(docs: DataFrame, tokenizer: TokenizerFile, folder: str, id_col: str = "doc_id",
-                      text_col: str = "text", end_id: int = 0) -> None:
+                      text_col: str = "text", end_id: int = 0, order: Column | None = None) -> None:
     """Encode every whole text (null: empty), append ``end_id`` to each and write the shards.
 
     Documents are range-partitioned and sorted by id, so shard order is id order;
     documents without an id come first, and rows that share an id stay neighbours.
+    With ``order``, they are dealt to shards and sorted by that column instead, and only
+    within a shard do documents without an id come first.
     A shard is written as it is encoded, under a name of its own per attempt, and
     counts only once the manifest names it: a lost or repeated task leaves at most
     an unnamed file.
     """
+    ascending = order is None
+    _open(folder)  # An unknown kind of store fails here, before any work.
+
     def write(batches):
         encoder = tokenizer.encoder()
         end = np.array([end_id], encoder.dtype).tobytes()
@@ -71,18 +86,23 @@ def write_token_files(docs: DataFrame, tokenizer: TokenizerFile, folder: str, id
                 out.write(end.join([*encoded, b""]))
         if out is None:
             return
-        known = np.array([i for i in ids if i is not None], np.int64)
+        known = np.array([i for i in ids if i is not None], "<i8")
         first = int(known[0]) if len(known) else 0
-        ends, keys = EliasFano.encode(np.cumsum(lengths)), EliasFano.encode((known - first).view(np.uint64))
-        structures = [ends.to_bytes(), keys.to_bytes()]
-        out.write(b"".join(structures) + trailer(encoder.dtype.itemsize, first, len(ids) - len(known), *structures))
+        keys = EliasFano.encode((known - first).view(np.uint64)).to_bytes() if ascending else known.tobytes()
+        structures = [EliasFano.encode(np.cumsum(lengths)).to_bytes(), keys]
+        out.write(b"".join(structures) + trailer(encoder.dtype.itemsize, ascending, first, len(ids) - len(known), *structures))
         out.close()
         yield pa.RecordBatch.from_pylist(
             [{"shard": TaskContext.get().partitionId(), "file": name, "documents": len(ids), "tokens": sum(lengths)}],
             pa.schema([("shard", pa.int32()), ("file", pa.string()), ("documents", pa.int64()), ("tokens", pa.int64())]))
 
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    rows.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(write, MANIFEST_SCHEMA) \
+    if ascending:
+        placed = rows.repartitionByRange("id").sortWithinPartitions("id")
+    else:
+        placed = rows.withColumn("order", order).repartitionByRange("order") \
+            .sortWithinPartitions(F.col("id").isNotNull(), "order").select("id", "text")
+    placed.mapInArrow(write, MANIFEST_SCHEMA) \
         .write.parquet(f"{folder.rstrip('/')}/manifest")
 
 
@@ -93,7 +113,7 @@ class Shard:
         store, path = _open(folder)
         self._file = store.open_input_file(f"{path}/{name}")
         size = self._file.size()
-        width, first, unnamed, ends, keys, magic = _TRAILER.unpack(
+        width, self._ascending, first, unnamed, ends, keys, magic = _TRAILER.unpack(
             self._file.read_at(_TRAILER.size, size - _TRAILER.size))
         if magic != MAGIC:
             raise ValueError(f"{name} is not a token-id file")
@@ -113,7 +133,10 @@ class Shard:
         return np.frombuffer(self._file.read_at((end - start) * width, start * width), self.dtype)
 
     def doc_ids(self) -> list[int | None]:
-        keys = EliasFano.from_bytes(self._keys).values().view(np.int64) + self._first
+        if self._ascending:
+            keys = EliasFano.from_bytes(self._keys).values().view(np.int64) + self._first
+        else:
+            keys = np.frombuffer(self._keys, "<i8")
         return [None] * self._unnamed + keys.tolist()
 
 

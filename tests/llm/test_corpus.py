@@ -25,7 +25,7 @@ from pitwall.llm.quality import learn_quality, quality_of
 from pitwall.llm.queries import domain_of, mix_by_domain
 from pitwall.llm.simhash import fingerprint, fingerprint_of, keep_one_of_each_group, near_duplicate_groups
 from pitwall.llm.token_counts import count_tokens
-from pitwall.llm.token_files import read_token_files, write_token_files
+from pitwall.llm.token_files import read_token_files, shuffled, write_token_files
 from pitwall.llm.tokens import TokenizerFile
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -69,6 +69,10 @@ def test_token_counts_come_from_the_cache(spark, scratch):
     assert [r.n_bytes for r in rows] == [len((t or "").encode()) for t in ODD + ODD]
     stored = spark.read.parquet(scratch)
     assert stored.count() == len({t or "" for t in ODD})
+    # Two jobs that overlap store the same digests twice.
+    stored.limit(3).drop("tokenizer").write.mode("append").parquet(f"{scratch}/tokenizer={tokenizer.digest}")
+    assert count_tokens(docs, tokenizer, scratch).count() == docs.count()
+    stored = spark.read.parquet(scratch)
     count_tokens(table(spark, [*ODD, "new"]), tokenizer, scratch).collect()
     assert spark.read.parquet(scratch).count() == stored.count() + 1
     assert count_tokens(docs.limit(0), tokenizer, scratch).count() == 0
@@ -90,6 +94,22 @@ def test_token_files_round_trip(spark, scratch):
     assert read_token_files(spark, f"{scratch}/b").count() == 0
 
 
+def test_token_files_in_shuffled_order(spark, scratch):
+    docs = table(spark, ODD * 3).withColumn("doc_id", F.expr("if(doc_id % 11 = 3, null, doc_id % 11)")).repartition(1)
+    for name, order in (("sorted", None), ("shuffled", shuffled()), ("again", shuffled())):
+        write_token_files(docs, TokenizerFile(spark, VOCABULARY), f"{scratch}/{name}", order=order)
+    rows = {name: sorted(read_token_files(spark, f"{scratch}/{name}").collect(), key=lambda r: r.start)
+            for name in ("sorted", "shuffled", "again")}
+    held = {name: sorted((r.doc_id is None, r.doc_id, r.n_tokens, r.ids_crc32) for r in found) for name, found in rows.items()}
+    assert rows["shuffled"] == rows["again"] and held["shuffled"] == held["sorted"]
+    named = [r.doc_id for r in rows["shuffled"] if r.doc_id is not None]
+    assert sum(a == b for a, b in zip(named, named[1:])) < len(named) / 3 and named != sorted(named)
+    ends = [r.start + r.n_tokens for r in rows["shuffled"]]
+    assert [r.start for r in rows["shuffled"]] == [0, *ends[:-1]]
+    with pytest.raises(Exception, match="nostore"):
+        write_token_files(docs, TokenizerFile(spark, VOCABULARY), "nostore://folder")
+
+
 @pytest.mark.parametrize(("n", "top"), [(0, 1), (1, 0), (7, 1), (2_000, 50), (2_000, 10**12)])
 def test_elias_fano_round_trip(n, top):
     values = np.sort(np.random.default_rng(n).integers(0, top + 1, n)).astype(np.uint64)
@@ -168,13 +188,22 @@ def test_repeated_lines_against_brute_force(spark):
             lines.append(" ".join(line))
         texts.append("\n".join(lines))
     known = [((d, i), line.split()) for d, t in enumerate(texts) for i, line in enumerate(t.split("\n")) if line]
-    expected = [at for k, (at, line) in enumerate(known) if any(
-        line == other or min(len(line), len(other)) >= 5 and near(line, other) for _, other in known[:k])]
-    assert sorted(map(tuple, repeated_lines(table(spark, texts)).collect())) == expected
+    for least in (5, 2):
+        expected = [at for k, (at, line) in enumerate(known) if any(
+            line == other or min(len(line), len(other)) >= least and near(line, other) for _, other in known[:k])]
+        assert sorted((r.id, r.line) for r in repeated_lines(table(spark, texts), min_words=least).collect()) == expected
     out = drop_repeated_lines(table(spark, ODD)).orderBy("doc_id").collect()
     assert [x.text for x in out] == ODD and {x.lines_removed for x in out} == {0}
 
 
+def test_rows_that_share_an_id_keep_their_own_lines(spark):
+    texts = ["seen before\nonly here", "seen before\nonly here", "new one\nseen before", None]
+    docs = spark.createDataFrame([(0, "seen before", 7), *((1, t, 7) for t in texts)], "doc_id bigint, text string, lines_removed int")
+    out = sorted(((r.doc_id, r.text or "", r.lines_removed) for r in drop_repeated_lines(docs).collect()))
+    assert out == [(0, "seen before", 0), (1, "", 0), (1, "new one", 1), (1, "only here", 1), (1, "only here", 1)]
+    assert drop_repeated_lines(docs.limit(0)).count() == 0
+
+
 def test_short_and_unspaced_lines_are_compared(spark):
     # Invented lines: short ones, blank ones, and Chinese and Thai without spaces.
     texts = ["Read more\n\n\u00a0\n今天天气很好。\nสวัสดีครับ\n谢谢", "Read more\n\n\u00a0\nRead less\n今天天气真好。\nสวัสดีครับ\n谢谢\n谢了"]
