@@ -14,7 +14,7 @@ from pitwall.llm.quality import learn_quality, quality_of
 from pitwall.llm.queries import byte_bpe, mix_by_domain
 from pitwall.llm.simhash import keep_one_of_each_group
 from pitwall.llm.store import saved
-from pitwall.llm.token_files import read_token_files, write_token_files
+from pitwall.llm.token_files import read_token_files, shuffled, write_token_files
 from pitwall.session import work_dir
 from pitwall.sources.tables import read_table
 
@@ -41,9 +41,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token-id files to a new shared folder and list the documents they hold."""
+    """Write token-id files to a new shared folder and list the documents they hold.
+
+    Documents are shuffled, so that a trainer does not meet a document's copies in a row.
+    """
     folder = work_dir(spark, "corpus-tokens")
-    write_token_files(docs, byte_bpe(spark), folder)
+    write_token_files(docs, byte_bpe(spark), folder, order=shuffled())
     return read_token_files(spark, folder)
 
 
