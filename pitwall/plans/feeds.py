@@ -18,6 +18,7 @@ from pitwall.operators.classification import (
     pick_sessions,
 )
 from pitwall.operators.ordering import running_max_before
+from pitwall.session import stored
 
 
 def pack_position_arrays(samples: DataFrame) -> DataFrame:
@@ -142,17 +143,18 @@ def session_samples(samples: DataFrame, size: int = 100, seed: int = 1) -> DataF
     """``size`` random rows of every session, or all of a smaller one, with the session's row count.
 
     Each row draws a ticket from ``seed`` and its ``seq``; the lowest tickets win, so a draw can be
-    repeated and a smaller one is part of a larger. Counts by the tickets' first digits tell
-    how low a ticket must be, so only the winners and the few rows around the last of
-    them are put in order, not the whole session.
+    repeated and a smaller one is part of a larger. Counts by the tickets' leading zeros and
+    next digit tell how low a ticket must be, so only the winners and about as many rows
+    around the last of them are shuffled and put in order, not the whole session.
     """
     drawn = samples.withColumn("_ticket", F.sha2(F.concat(F.lit(f"{seed}:"), F.col("seq").cast("string")), 256)) \
-        .withColumn("_digits", F.substring("_ticket", 1, 3))
+        .withColumn("_digits", F.left("_ticket", 65 - F.length(F.ltrim("_ticket", F.lit("0")))))
     counts = drawn.groupBy("session_key", "_digits").agg(F.count(F.lit(1)).alias("rows"))
     so_far = Window.partitionBy("session_key").orderBy("_digits")
     before = F.coalesce(F.sum("rows").over(so_far.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     limits = counts.withColumn("_before", before).groupBy("session_key") \
         .agg(F.max(F.when(F.col("_before") < size, F.col("_digits"))).alias("_limit"), F.sum("rows").alias("session_rows"))
     place = F.row_number().over(Window.partitionBy("session_key").orderBy("_ticket", "seq"))
-    return drawn.join(limits, "session_key").where("_digits <= _limit").withColumn("_place", place) \
+    return drawn.join(stored(limits, "ticket-limits"), "session_key").where("_digits <= _limit") \
+        .repartition("session_key").withColumn("_place", place) \
         .where(F.col("_place") <= size).select(*samples.columns, "session_rows")

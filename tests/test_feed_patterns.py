@@ -139,6 +139,13 @@ def test_samples_do_not_depend_on_partitions_and_nest(spark):
     assert {(r.session_key, r["count"]) for r in once.groupBy("session_key").count().collect()} == {("big", 300), ("small", 100)}
 
 
+def test_sampling_shuffles_no_whole_session(spark):
+    rows = spark.range(500_000).select(F.col("id").alias("seq"), F.when(F.col("id") > 9, "big").otherwise("small").alias("session_key"))
+    drawn = session_samples(rows)
+    assert "SortMergeJoin" not in drawn._jdf.queryExecution().executedPlan().toString()
+    assert [r.session_rows for r in drawn.collect()] .count(499_990) == 100
+
+
 def test_lap_stream_corrects_earlier_laps_after_restarts(spark, scratch):
     r = random.Random(3)
     laps = [(i, s, "m", car, lap, at(90 * lap + car)) for i, (s, car, lap) in
