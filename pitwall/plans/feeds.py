@@ -92,11 +92,15 @@ def classification_gaps(samples: DataFrame) -> DataFrame:
 
 
 def invalid_samples(samples: DataFrame) -> DataFrame:
-    """Samples that cannot place a driver, with the first rule each breaks."""
+    """Samples that cannot place a driver, with the first rule each breaks.
+
+    Sizes of the fields are stored as a small table, so samples are judged where they are read.
+    """
     field = samples.where(F.col("driver_number").isNotNull()) \
         .select("session_key", "driver_number").distinct() \
         .groupBy("session_key").agg(F.count(F.lit(1)).alias("_field"))
-    rows = samples.select("seq", "session_key", "driver_number", "position").join(field, "session_key", "left")
+    rows = samples.select("seq", "session_key", "driver_number", "position") \
+        .join(stored(field, "field-sizes"), "session_key", "left")
     reason = F.when(F.col("driver_number").isNull(), F.lit("null_driver")) \
         .when(F.col("position").isNull(), F.lit("null_position")) \
         .when(F.col("position") < 1, F.lit("non_positive")) \

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pitwall.plans.feeds import position_feed_silences, session_samples
+from pitwall.plans.feeds import invalid_samples, position_feed_silences, session_samples
 from pitwall.plans.loader import Sheets
 from pitwall.plans.progress import lap_positions, slow_laps
 from pitwall.plans.proximity import running_nose_to_tail
@@ -146,6 +146,15 @@ def test_sampling_shuffles_no_whole_session(spark):
     assert [r.session_rows for r in drawn.collect()] .count(499_990) == 100
 
 
+def test_checking_samples_sorts_no_whole_session(spark):
+    rows = spark.range(1_000_000).select(F.col("id").alias("seq"), F.when(F.col("id") > 6, "big").otherwise("small").alias("session_key"),
+                                         (F.col("id") % 20).cast("int").alias("driver_number"),
+                                         F.when(F.col("id") == 7, 21).otherwise(20).alias("position"))
+    flagged = invalid_samples(rows)
+    assert "SortMergeJoin" not in flagged._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r) for r in flagged.collect()) == [*[(i, "small", "above_field") for i in range(7)], (7, "big", "above_field")]
+
+
 def test_lap_stream_corrects_earlier_laps_after_restarts(spark, scratch):
     r = random.Random(3)
     laps = [(i, s, "m", car, lap, at(90 * lap + car)) for i, (s, car, lap) in
