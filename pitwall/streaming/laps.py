@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.plans.progress import lap_positions
+from pitwall.session import stored
 from pitwall.streaming.common import BATCH_COL, read_batches, run_to_end, start_available_now, table_stream, write_batch
 from pitwall.streaming.compaction import fold_changes
 
 CAR = ["session_key", "driver_number"]
+# Tasks sort the landed records that they read, so this bounds their memory, however many there are.
+SPLIT = "32m"
 LANDED_SCHEMA = ("session_key string, driver_number int, lap struct<lap_number: int, seq: bigint, date_start: timestamp>, "
                  "sample struct<position: int, seq: bigint, date: timestamp>, bucket int")
 CARS_SCHEMA = ("session_key string, driver_number int, "
@@ -22,9 +25,9 @@ def run_lap_positions(spark: SparkSession, source: str, target: str, max_files_p
 
     Either feed may be ahead, and a late sample or a corrected lap can change laps that were
     reported long ago, so no record may expire. Each batch lands its records by
-    session, then works out anew the cars that it touches, from all of their records so far, and
-    writes a car's laps as one row that replaces the earlier one. Other cars are not
-    read: ``buckets`` folders keep the sessions apart. A batch that runs again after a stop
+    session, then works out anew the sessions that it touches, from all of their records so far, and
+    writes the laps of each car that it touches as one row that replaces the earlier one. Other
+    sessions are not shuffled, and ``buckets`` folders keep the sessions apart. A batch that runs again after a stop
     replaces its own files, and ignores those of later batches.
     """
     laps = table_stream(spark, source, "feed_laps", max_files_per_trigger) \
@@ -37,11 +40,15 @@ def run_lap_positions(spark: SparkSession, source: str, target: str, max_files_p
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         own = batch.sparkSession
+        own.conf.set("spark.sql.files.maxPartitionBytes", SPLIT)
+        # With a file open for every bucket, a batch is landed without a sort.
+        own.conf.set("spark.sql.maxConcurrentOutputFileWriters", buckets)
         write_batch(batch, f"{target}/landed", batch_id, partition_by=["bucket"])
         landed = read_batches(own, f"{target}/landed", LANDED_SCHEMA)
         cars = landed.where(F.col(BATCH_COL) == batch_id).select("bucket", *CAR).distinct()
         touched = [r.bucket for r in cars.select("bucket").distinct().collect()]
-        known = landed.where((F.col(BATCH_COL) <= batch_id) & F.col("bucket").isin(touched)).join(cars, CAR, "left_semi")
+        known = landed.where((F.col(BATCH_COL) <= batch_id) & F.col("bucket").isin(touched)) \
+            .join(stored(cars.select("session_key").distinct(), "touched-sessions"), "session_key", "left_semi")
         found = lap_positions(known.where("lap is not null").select(*CAR, "lap.*"),
                               known.where("sample is not null").select(*CAR, "sample.*"))
         laps_of = found.groupBy(*CAR).agg(F.collect_list(F.struct("lap_number", "position", "places_gained")).alias("laps"))

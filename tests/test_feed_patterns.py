@@ -17,6 +17,7 @@ from pitwall.plans.proximity import running_nose_to_tail
 from pitwall.plans.ranking import order_scores
 from pitwall.plans.suggestions import close_names, suggest_codes
 from pitwall.sources.tables import TABLES
+from pitwall.streaming.common import write_batch
 from pitwall.streaming.laps import run_lap_positions
 from tests.conftest import spark_rows
 
@@ -175,3 +176,20 @@ def test_lap_stream_corrects_earlier_laps_after_restarts(spark, scratch):
     assert spark_rows(got.select("session_key", "driver_number", "lap_number", "position", "places_gained")) == \
         spark_rows(lap_positions(whole["feed_laps"], whole["position_samples"])
                    .select("session_key", "driver_number", "lap_number", "position", "places_gained"))
+
+
+def test_memory_for_laps_does_not_grow_with_the_batch(spark, scratch, monkeypatch):
+    settings = []
+
+    def spy(rows, *args, **kwargs):
+        get = rows.sparkSession.conf.get
+        settings.append((get("spark.sql.maxConcurrentOutputFileWriters"), get("spark.sql.files.maxPartitionBytes")))
+        write_batch(rows, *args, **kwargs)
+
+    monkeypatch.setattr("pitwall.streaming.laps.write_batch", spy)
+    rows = {"feed_laps": (0, "a", "m", 1, 1, at(0)), "position_samples": (0, "a", "m", 1, 2, at(5))}
+    for name, row in rows.items():
+        spark.createDataFrame([row], TABLES[name]).write.parquet(f"{scratch}/in/{name}.parquet")
+    got = run_lap_positions(spark, f"{scratch}/in", f"{scratch}/out", buckets=3)
+    assert [(r.lap_number, r.position) for r in got.collect()] == [(1, 2)]
+    assert set(settings) == {("3", "32m")}
