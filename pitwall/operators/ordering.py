@@ -141,19 +141,21 @@ def running_max_before(df: DataFrame, partition: str, order: str, value: str, ou
         .drop("_blk", "_before_block", "_before_in_block")
 
 
-def numbered(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "position") -> DataFrame:
+def numbered(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "position",
+             unkept: Sequence[str] = ()) -> DataFrame:
     """Add each row's place, from 0, within its group in ascending ``order`` (nulls first), and its ``file``.
 
     Rows are stored sorted over ranges of group and order, so a row's place follows from
     its line in its file and from the rows of the group in earlier files. A large group
     spans many files, so no task sees all of it. Rows equal in ``order`` stand in any
     order, each with a place of its own; null is a group like any other. ``file`` grows
-    with the place.
+    with the place. Columns in ``unkept`` only order the rows and are not stored.
     """
     spark = rows.sparkSession
     keys, path = [*group, *order], work_dir(spark, f"by-{name}")
-    rows.repartitionByRange(*keys).sortWithinPartitions(*keys).write.parquet(path)
-    stored = spark.read.schema(rows.schema).parquet(path).select(
+    placed = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).drop(*unkept)
+    placed.write.parquet(path)
+    stored = spark.read.schema(placed.schema).parquet(path).select(
         "*", F.struct(F.lit(0), *group).alias("_group"), F.col("_metadata.file_name").alias("file"),
         F.col("_metadata.row_index").alias("_row"))
     earlier = Window.partitionBy("_group").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
@@ -162,4 +164,4 @@ def numbered(rows: DataFrame, group: Sequence[str], order: Sequence[str], name:
     # Stored, so that Spark knows how small it is and need not shuffle the rows again.
     parts.write.parquet(f"{path}-files")
     shifts = spark.read.schema(parts.schema).parquet(f"{path}-files")
-    return stored.join(shifts, ["_group", "file"]).select(*rows.columns, "file", (F.col("_row") + F.col("_shift")).alias(name))
+    return stored.join(shifts, ["_group", "file"]).select(*placed.columns, "file", (F.col("_row") + F.col("_shift")).alias(name))

@@ -8,48 +8,56 @@ from pyspark.sql import functions as F
 from pitwall.operators.ordering import numbered
 
 # Samples of a session in one slice of its time.
-SLICE = 64
+SLICE = 256
 
 
 def held_positions(samples: DataFrame) -> DataFrame:
-    """``session_key, driver_number, position, starts, ends``: how long each position was held, in microseconds.
+    """``session_key, slice, driver_number, position, starts, ends``: how long each position was held, in microseconds.
 
     A position holds until the driver's next sample, the last one until the session's last
-    sample. ``first`` and ``last`` number the slices of the session's time that it touches;
-    a slice has ``SLICE`` samples, so a crowded session only has more slices.
+    sample. A session's time is cut into slices of ``SLICE`` samples, so a crowded session only
+    has more slices, and a position held over several of them has a row in each. The rows of a
+    slice are in one partition.
     """
-    valid = samples.where(F.col("driver_number").isNotNull() & (F.col("position") >= 1)) \
-        .groupBy("session_key", "driver_number", F.unix_micros("date").alias("starts")) \
-        .agg(F.max_by("position", "seq").alias("position"))
-    sliced = numbered(valid, ["session_key"], ["starts", "driver_number"], "place") \
-        .withColumn("spell", F.struct("starts", F.floor(F.col("place") / SLICE).alias("slice")))
-    # A driver's next sample is in the same file of the sorted samples, or opens a later one.
-    car = ["session_key", "driver_number"]
-    openings = sliced.groupBy(*car, "file").agg(F.min("spell").alias("opening")) \
-        .select(*car, "file", F.lead("opening").over(Window.partitionBy(*car).orderBy("file")).alias("later"))
-    following = F.lead("spell").over(Window.partitionBy(*car, "file").orderBy("starts"))
-    close = sliced.groupBy("session_key").agg(F.max("spell").alias("close"))
-    return sliced.withColumn("following", following).join(openings, [*car, "file"]).join(close, "session_key") \
-        .withColumn("until", F.coalesce("following", "later", "close")) \
-        .select(*car, "position", "starts", F.col("until.starts").alias("ends"),
-                F.col("spell.slice").alias("first"), F.col("until.slice").alias("last"))
+    valid = samples.where("session_key IS NOT NULL AND date IS NOT NULL AND driver_number IS NOT NULL AND position >= 1") \
+        .select("session_key", "driver_number", "position", F.unix_micros("date").alias("starts"), "seq")
+    # Of samples with the same date, all but the last hold for no time at all.
+    placed = numbered(valid, ["session_key"], ["starts", "seq"], "place", unkept=["seq"]).drop("file")
+    # The first sample of a slice also ends the slice before.
+    sliced = placed.withColumn("slice", F.explode(F.sequence(F.floor((F.col("place") - 1) / SLICE), F.floor(F.col("place") / SLICE))))
+
+    last = sliced.groupBy("session_key", "driver_number", "slice").agg(F.max_by("position", "place").alias("position"))
+    close = last.groupBy("session_key").agg(F.max("slice").alias("close"))
+    later = F.lead("slice").over(Window.partitionBy("session_key", "driver_number").orderBy("slice"))
+    carried = last.withColumn("later", later).join(close, "session_key") \
+        .withColumn("until", F.coalesce("later", "close")).where("until > slice") \
+        .select("session_key", "driver_number", "position", F.explode(F.sequence(F.col("slice") + 1, "until")).alias("slice"))
+
+    # Positions carried into a slice have no place and no date there: they come first and start with it.
+    # Ordering the whole slice by car lets both windows share one sort.
+    whole = Window.partitionBy("session_key", "slice").orderBy("driver_number", "place") \
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    following = F.lead("starts").over(Window.partitionBy("session_key", "slice", "driver_number").orderBy("place"))
+    return sliced.unionByName(carried, allowMissingColumns=True).repartition("session_key", "slice") \
+        .select("session_key", "slice", "driver_number", "position",
+                F.coalesce("starts", F.min("starts").over(whole)).alias("starts"),
+                F.coalesce(following, F.max("starts").over(whole)).alias("ends")) \
+        .where("ends > starts")
 
 
 def running_nose_to_tail(samples: DataFrame) -> DataFrame:
     """``session_key, driver_a, driver_b, adjacent_us``: how long two drivers held neighbouring positions.
 
-    Two spells can only overlap from the slice on in which the later one starts. So each spell
-    is listed under all slices that it touches, neighbours meet on session, slice and
-    position, and a pair counts in the slice where its overlap starts.
+    Within a slice of the session's time, those who held a position meet those who held the
+    one ahead of it; what they share is summed over the slices.
     """
-    spells = held_positions(samples).where("ends > starts") \
-        .withColumn("slice", F.explode(F.sequence("first", "last")))
-    ahead = spells.select("session_key", "slice", (F.col("position") + 1).alias("position"),
-                          *[F.col(c).alias(f"ahead_{c}") for c in ("driver_number", "starts", "ends", "first")])
-    overlap = F.least("ends", "ahead_ends") - F.greatest("starts", "ahead_starts")
-    return spells.join(ahead, ["session_key", "slice", "position"]) \
-        .where((F.col("slice") == F.greatest("first", "ahead_first")) & (overlap > 0)) \
-        .where("driver_number <> ahead_driver_number") \
-        .groupBy("session_key", F.least("driver_number", "ahead_driver_number").alias("driver_a"),
-                 F.greatest("driver_number", "ahead_driver_number").alias("driver_b")) \
+    places = held_positions(samples).groupBy("session_key", "slice", "position") \
+        .agg(F.collect_list(F.struct("driver_number", "starts", "ends")).alias("held"))
+    ahead = F.lag(F.struct("position", "held")).over(Window.partitionBy("session_key", "slice").orderBy("position"))
+    overlap = F.least("own.ends", "other.ends") - F.greatest("own.starts", "other.starts")
+    return places.withColumn("ahead", ahead).where("ahead.position = position - 1") \
+        .select("session_key", F.explode("held").alias("own"), "ahead.held") \
+        .select("session_key", "own", F.explode("held").alias("other")).where(overlap > 0) \
+        .groupBy("session_key", F.least("own.driver_number", "other.driver_number").alias("driver_a"),
+                 F.greatest("own.driver_number", "other.driver_number").alias("driver_b")) \
         .agg(F.sum(overlap).alias("adjacent_us"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import defaultdict
 from datetime import datetime, timedelta
 
@@ -90,6 +91,23 @@ def test_time_spent_nose_to_tail(spark):
     assert running_nose_to_tail(samples.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", [1, 3, 50])
+def test_slices_of_time_do_not_change_who_ran_nose_to_tail(spark, monkeypatch, size):
+    r = random.Random(size)
+    samples = spark.createDataFrame(
+        [(i, r.choice("ab"), "m", r.randrange(1, 7), r.randrange(1, 5), at(r.randrange(60))) for i in range(300)],
+        TABLES["position_samples"])
+    expected = spark_rows(running_nose_to_tail(samples))
+    monkeypatch.setattr("pitwall.plans.proximity.SLICE", size)
+    assert spark_rows(running_nose_to_tail(samples)) == expected and len(expected) == 30
+
+
+def test_held_positions_are_shuffled_once_by_slice(spark):
+    samples = spark.createDataFrame([(i, "a", "m", i % 3 + 1, i % 3 + 1, at(i)) for i in range(9)], TABLES["position_samples"])
+    plan = running_nose_to_tail(samples)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(session_key#\d+, slice#", plan)) == 1
+
+
 def test_a_gap_of_exactly_a_minute_is_no_silence(spark):
     seconds = [0, 60, 120.000001, 120.000001, 400, 100_000]
     samples = spark.createDataFrame([(i, "a", "m", None, None, at(s)) for i, s in enumerate(seconds)], TABLES["position_samples"])
