@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 # Words are remembered per Python worker up to this number, so its memory stays near 100 MB.
 REMEMBERED_WORDS = 350_000
 LONGEST_REMEMBERED = 40
-JOINED_WORDS = 4_000
+JOINED_WORDS = 400
 
 # White space around a space, where a cut before the space could change the ids.
 _TIED_SPACE = re.compile(r"\s \s|\s $")
@@ -43,34 +43,59 @@ class WordEncoder:
         self.special = ["\0", *(t["content"] for t in added)]
         self.separator = added[0]["content"] if self.by_word and len(added) == 1 and self._separates(added[0]) else None
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        vocabulary = self.tokenizer.get_vocab()
+        # A byte-level token has a character for each of its bytes.
+        self.n_bytes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        self.n_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self.known: dict[str, bytes] = {}
 
     @staticmethod
     def _separates(token: dict) -> bool:
-        """Whether a special string leaves its neighbours as they are and can't begin inside the text before it."""
+        """Whether a special string leaves its neighbours as they are, can't begin inside the text before it and spans no words."""
         name = token["content"]
-        return not (token["lstrip"] or token["rstrip"] or token["single_word"]
+        return not (token["lstrip"] or token["rstrip"] or token["single_word"] or " " in name
                     or any(name.startswith(name[i:]) for i in range(1, len(name))))
 
     def _encode_new(self, words: list[str]) -> dict[str, bytes]:
-        """The ids of distinct words. A call costs more than a word, so words travel together, a special string between them."""
+        """The ids of distinct words. A call costs more than a word, so words travel together.
+
+        Words led by a single space need nothing between them: their lengths tell where each one's
+        ids end. Others have a special string between them.
+        """
         alone = [w for w in words if self.separator is None or self.separator in w]
         encoded = self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)
         found = {w: np.array(e.ids, self.dtype).tobytes() for w, e in zip(alone, encoded)}
         if self.separator is None:
             return found
+        led, others = [], []
+        for w in words:
+            if self.separator not in w:
+                (led if w[:1] == " " and not w[1:2].isspace() and len(w) > 1 else others).append(w)
+        for at in range(0, len(led), JOINED_WORDS):
+            part = led[at:at + JOINED_WORDS]
+            ids = self._ids("".join(part))
+            written, wanted = np.cumsum(self.n_bytes[ids]), np.cumsum([len(w.encode()) for w in part])
+            if np.isin(wanted, written).all():
+                found |= self._cut(part, ids, np.searchsorted(written, wanted) + 1, 0)
+            else:  # The vocabulary lacks some of these bytes.
+                others += part
         between = self.tokenizer.token_to_id(self.separator)
-        width = self.dtype.itemsize
-        joined = [w for w in words if self.separator not in w]
-        for at in range(0, len(joined), JOINED_WORDS):
-            part = joined[at:at + JOINED_WORDS]
-            [together] = self.tokenizer.encode_batch_fast([self.separator.join(part)], add_special_tokens=False)
-            ids = np.array(together.ids, self.dtype)
-            ends = [*(np.flatnonzero(ids == between) * width).tolist(), len(ids) * width]
-            packed = ids.tobytes()
-            found |= {w: packed[a:b] for w, a, b in zip(part, [0, *(e + width for e in ends)], ends)}
+        for at in range(0, len(others), JOINED_WORDS):
+            part = others[at:at + JOINED_WORDS]
+            ids = self._ids(self.separator.join(part))
+            found |= self._cut(part, ids, np.append(np.flatnonzero(ids == between), len(ids)), 1)
         return found
 
+    def _ids(self, text: str) -> np.ndarray:
+        [encoded] = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, self.dtype)
+
+    def _cut(self, words: list[str], ids: np.ndarray, ends: np.ndarray, gap: int) -> dict[str, bytes]:
+        """Each word's ids, which stop before its place in ``ends``; ``gap`` ids stand between two words."""
+        width, packed = self.dtype.itemsize, ids.tobytes()
+        starts = [0, *((ends[:-1] + gap) * width).tolist()]
+        return {w: packed[a:b] for w, a, b in zip(words, starts, (ends * width).tolist())}
+
     def _words(self, text: str) -> list[str]:
         if not self.by_word or any(s in text for s in self.special) or _TIED_SPACE.search(text):
             return [text]

@@ -8,6 +8,7 @@ from pathlib import Path
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from pitwall.llm.tokens import WordEncoder
 
@@ -21,3 +22,31 @@ ENCODER = WordEncoder((Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json").
 def test_words_encoded_together_keep_their_ids(texts):
     got = [np.frombuffer(ids, ENCODER.dtype).tolist() for ids in ENCODER.encode(texts)]
     assert got == [ENCODER.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_words_led_by_a_space_travel_without_special_strings():
+    class Recorder:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.asked = tokenizer, []
+
+        def __getattr__(self, name):
+            return getattr(self.tokenizer, name)
+
+        def encode_batch_fast(self, texts, **options):
+            self.asked += texts
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    encoder = WordEncoder(ENCODER.tokenizer.to_str())
+    encoder.tokenizer = Recorder(encoder.tokenizer)
+    encoder.encode([" one two", " three"])
+    assert [sorted(t.split()) for t in encoder.tokenizer.asked if t] == [["one", "three", "two"]]
+
+
+def test_a_vocabulary_without_some_letters_keeps_words_apart():
+    small = Tokenizer(models.BPE({"a": 0, "b": 1, "\u0120": 2, "\u0120a": 3}, [("\u0120", "a")]))
+    small.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    small.add_special_tokens(["<|endoftext|>"])
+    encoder = WordEncoder(small.to_str())
+    texts = ["a ab axb", " x", " xx xa", "", " a b a"]
+    assert [np.frombuffer(ids, encoder.dtype).tolist() for ids in encoder.encode(texts)] == \
+        [small.encode(t, add_special_tokens=False).ids for t in texts]
