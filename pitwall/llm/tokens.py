@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 import hashlib
 import json
 import re
@@ -19,6 +20,19 @@ JOINED_WORDS = 400
 
 # White space around a space, where a cut before the space could change the ids.
 _TIED_SPACE = re.compile(r"\s \s|\s $")
+# A word of letters and the marks after it, which the usual split pattern parts. These are letters in every version of Unicode.
+_MARKS = ".,;:!?)"
+_PLAIN = re.compile(f" ?[A-Za-zÀ-ÖØ-öø-ʯΑ-ΡΣ-ώЀ-ҁ一-龥가-힣]+[{_MARKS}]*")
+
+
+def _byte_letters() -> str:
+    """The letter that stands for each byte in a byte-level vocabulary: its own in Latin-1 if that can be seen."""
+    shown = {*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)}
+    hidden = [b for b in range(256) if b not in shown]
+    return "".join(chr(b if b in shown else 256 + hidden.index(b)) for b in range(256))
+
+
+_BYTE_LETTERS = _byte_letters()
 
 
 class WordEncoder:
@@ -29,6 +43,9 @@ class WordEncoder:
     words in order. Texts where that does not hold (runs of white space, special
     strings, NUL) go to the library whole, as do all texts when the tokenizer is of
     another kind.
+
+    New words of letters go straight to the library's model, which spares the rest of its
+    way, once the first of them had the same ids on both.
     """
 
     def __init__(self, definition: str):
@@ -48,6 +65,10 @@ class WordEncoder:
         self.n_bytes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
         self.n_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self.known: dict[str, bytes] = {}
+        # Whether the model alone gives the ids of plain words; None until it was tried. Special strings could hide in such words.
+        hidden = any(all(c.isalpha() or c in f" {_MARKS}" for c in t["content"]) for t in added)
+        self.direct: bool | None = None if self.by_word and not hidden else False
+        self.marks = {m: np.array(self.tokenizer.encode(m, add_special_tokens=False).ids, self.dtype).tobytes() for m in _MARKS}
 
     @staticmethod
     def _separates(token: dict) -> bool:
@@ -57,6 +78,38 @@ class WordEncoder:
                     or any(name.startswith(name[i:]) for i in range(1, len(name))))
 
     def _encode_new(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of distinct words: of plain ones from the model, if that is known to be right."""
+        if self.direct is False:
+            return self._encode_together(words)
+        plain = list(filter(_PLAIN.fullmatch, words))
+        found = {}
+        if self.direct is None and plain:
+            found = self._encode_together(plain[:JOINED_WORDS])
+            self.direct = found == self._merge(plain[:JOINED_WORDS])
+        if self.direct:
+            plain = plain[len(found):]
+            found |= {w: self.known[w[:-1]] + self.marks[w[-1]] for w in plain
+                      if w[-1] in self.marks and w[-2] not in self.marks and w[:-1] in self.known}
+            found |= self._merge([w for w in plain if w not in found])
+        return found | self._encode_together([w for w in words if w not in found])
+
+    def _merge(self, plain: list[str]) -> dict[str, bytes]:
+        """The ids of plain words as the model merges their bytes."""
+        if not plain:
+            return {}
+        merge = self.tokenizer.model.tokenize
+        ids: list[int] = []
+        ends = []
+        for word in codecs.charmap_decode("\0".join(plain).encode(), "strict", _BYTE_LETTERS)[0].split(_BYTE_LETTERS[0]):
+            if word[-1] in _MARKS:
+                letters = word.rstrip(_MARKS)
+                ids += [t.id for t in merge(letters)]
+                word = word[len(letters):]
+            ids += [t.id for t in merge(word)]
+            ends.append(len(ids))
+        return self._cut(plain, np.array(ids, self.dtype), np.array(ends), 0)
+
+    def _encode_together(self, words: list[str]) -> dict[str, bytes]:
         """The ids of distinct words. A call costs more than a word, so words travel together.
 
         Words led by a single space need nothing between them: their lengths tell where each one's

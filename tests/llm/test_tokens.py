@@ -24,18 +24,19 @@ def test_words_encoded_together_keep_their_ids(texts):
     assert got == [ENCODER.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
 
 
-def test_words_led_by_a_space_travel_without_special_strings():
-    class Recorder:
-        def __init__(self, tokenizer):
-            self.tokenizer, self.asked = tokenizer, []
+class Recorder:
+    def __init__(self, tokenizer):
+        self.tokenizer, self.asked = tokenizer, []
+
+    def __getattr__(self, name):
+        return getattr(self.tokenizer, name)
 
-        def __getattr__(self, name):
-            return getattr(self.tokenizer, name)
+    def encode_batch_fast(self, texts, **options):
+        self.asked += texts
+        return self.tokenizer.encode_batch_fast(texts, **options)
 
-        def encode_batch_fast(self, texts, **options):
-            self.asked += texts
-            return self.tokenizer.encode_batch_fast(texts, **options)
 
+def test_words_led_by_a_space_travel_without_special_strings():
     encoder = WordEncoder(ENCODER.tokenizer.to_str())
     encoder.tokenizer = Recorder(encoder.tokenizer)
     encoder.encode([" one two", " three"])
@@ -50,3 +51,22 @@ def test_a_vocabulary_without_some_letters_keeps_words_apart():
     texts = ["a ab axb", " x", " xx xa", "", " a b a"]
     assert [np.frombuffer(ids, encoder.dtype).tolist() for ids in encoder.encode(texts)] == \
         [small.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_later_words_of_letters_go_straight_to_the_model():
+    encoder = WordEncoder(ENCODER.tokenizer.to_str())
+    encoder.encode([" one two"])
+    encoder.tokenizer = Recorder(encoder.tokenizer)
+    texts = ["Où three, four... cinquième été!", " one, two.. дом 漢字; naïveté)", "three four,"]
+    got = [np.frombuffer(ids, encoder.dtype).tolist() for ids in encoder.encode(texts)]
+    assert got == [ENCODER.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert not any(encoder.tokenizer.asked)
+
+
+def test_special_strings_of_letters_are_found():
+    tokenizer = Tokenizer.from_str(ENCODER.tokenizer.to_str())
+    tokenizer.add_special_tokens(["END"])
+    encoder = WordEncoder(tokenizer.to_str())
+    for texts in (["one two"], [" END", "three END."]):
+        assert [np.frombuffer(ids, encoder.dtype).tolist() for ids in encoder.encode(texts)] == \
+            [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
